@@ -2,13 +2,15 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task. When one account holds a large share of all rows (a bot, a busy
-driver), that task becomes the whole job. ``keyed_scan`` instead computes a
-blocked prefix scan:
+driver, a burst of re-delivered copies), that task becomes the whole job.
+``keyed_scan`` instead computes a blocked prefix scan:
 
-1. range-partition the rows by ``(key, order)`` into blocks of about equal
-   size, so a hot key is spread over many consecutive blocks;
+1. cut the sort order ``(key, order, tie)`` into blocks of about equal size,
+   using bounds picked from a small deterministic sample (collected once, a
+   few thousand values at most) and a binary-search expression; a hot key
+   spans many consecutive blocks;
 2. compute positions and running values inside each ``(block, key)`` slice
-   with an ordinary window (bounded by the block size);
+   with an ordinary window, one hash shuffle on ``(block, key)``;
 3. aggregate one total per ``(block, key)``, a table with at most
    ``#keys + #blocks`` rows, and turn it into per-block offsets with a window
    over blocks;
@@ -16,24 +18,86 @@ blocked prefix scan:
 
 The result is exact. Positions let callers replace "previous / next event"
 logic by equi-joins on ``(key, pos)``, which hash-partition evenly too.
+Order expressions are ascending; negate or invert a column for descending order.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.columns import col
 
 BLOCK = "_blk"
+ROWS_PER_BLOCK = 1_000_000
+MAX_BLOCKS = 8192
+SAMPLE_PER_BLOCK = 32
 
 
 def _sort_exprs(order: Sequence[str | Column]) -> list[Column]:
     return [col(c) for c in order]
 
 
+def _comparable(c: Column, dtype: T.DataType) -> Column:
+    """Timestamps and dates as numbers, so bounds survive a round trip through Python literals."""
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c)
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c)
+    return c
+
+
+def _sort_key(df: DataFrame, parts: Sequence[Column]) -> Column:
+    typed = df.select(*[p.alias(f"_s{i}") for i, p in enumerate(parts)]).schema
+    return F.struct(*[_comparable(p, f.dataType).alias(f"_s{i}") for i, (p, f) in enumerate(zip(parts, typed.fields))])
+
+
+def _block_bounds(df: DataFrame, key: Column, blocks: int | None) -> list[Column]:
+    """Sorted struct literals cutting ``key`` order into about ``blocks`` equal blocks."""
+    spark = df.sparkSession
+    total = df.count()
+    if total == 0:
+        return []
+    n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / ROWS_PER_BLOCK))
+    n = min(n, MAX_BLOCKS)
+    if n <= 1:
+        return []
+    frac = min(1.0, SAMPLE_PER_BLOCK * n / total)
+    sample = df.select(key.alias("k")).sample(withReplacement=False, fraction=frac, seed=20240301)
+    ranked = sample.select(
+        "k",
+        F.row_number().over(Window.orderBy("k")).alias("_rn"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("_m"),
+    )
+    # The i-th bound is the sample row at rank ceil(i * m / n), for i = 1 .. n - 1.
+    cut = F.floor(F.col("_rn") * n / F.col("_m")) > F.floor((F.col("_rn") - 1) * n / F.col("_m"))
+    rows = ranked.where(cut & (F.col("_rn") < F.col("_m"))).orderBy("_rn").select("k").collect()
+    key_type = df.select(key.alias("k")).schema["k"].dataType
+    return [F.lit(None).cast(key_type) if r.k is None else _literal(r.k, key_type) for r in rows]
+
+
+def _literal(value, dtype: T.StructType) -> Column:
+    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(value, dtype.fields)])
+
+
+def _block_of(key: Column, bounds: list[Column]) -> Column:
+    """Number of bounds <= key, as a balanced tree of comparisons (depth log2 of the bound count)."""
+
+    def build(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key < bounds[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
+
+    return build(0, len(bounds))
+
+
 def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -44,14 +108,18 @@ def keyed_scan(
     maxes: Mapping[str, Column] | None = None,
     pos: str = "pos",
     blocks: int | None = None,
+    ties: bool = True,
     skew_safe: bool = True,
 ) -> DataFrame:
     """Add ``pos`` (1-based position per key in ``order``) and running aggregates.
 
     ``sums``, ``mins`` and ``maxes`` map an output column name to an expression;
     each output holds the aggregate over the key's rows up to and including the
-    current row. ``order`` must make rows of a key distinct, except for rows
-    that are identical copies. Keys must be non-null: filter or fill them first.
+    current row. ``order`` must make rows of a key distinct, except for rows that
+    are identical copies; with ``ties=True`` such copies get a tie-breaker taken
+    from their input position, so even a huge group of copies is split across
+    blocks (``df`` should then come straight from a file scan, whose row order is
+    stable). Keys must be non-null: filter or fill them first.
     """
     sums, mins, maxes = dict(sums or {}), dict(mins or {}), dict(maxes or {})
     order_exprs = _sort_exprs(order)
@@ -67,18 +135,19 @@ def keyed_scan(
             out = out.withColumn(name, F.max(e).over(run))
         return out
 
-    spark = df.sparkSession
-    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     value_cols = {f"_v_{name}": e for name, e in {**sums, **mins, **maxes}.items()}
-    ranged = (
-        df.withColumns(value_cols)
-        .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order_exprs)
-        .withColumn(BLOCK, F.spark_partition_id())
-    )
-
-    slice_w = Window.partitionBy(BLOCK, *keys).orderBy(*order_exprs)
+    base = df.withColumns(value_cols)
+    tie = []
+    if ties:
+        base = base.withColumn("_tie", F.monotonically_increasing_id())
+        tie = [F.col("_tie")]
+    key = _sort_key(base, [F.col(k) for k in keys] + order_exprs + tie)
+    bounds = _block_bounds(base, key, blocks)
+    blocked = base.withColumn(BLOCK, _block_of(key, bounds) if bounds else F.lit(0))
+
+    slice_w = Window.partitionBy(BLOCK, *keys).orderBy(*order_exprs, *tie)
     run = slice_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_lpos", F.row_number().over(slice_w).cast("long"))
+    local = blocked.withColumn("_lpos", F.row_number().over(slice_w).cast("long"))
     for name in sums:
         local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(run))
     for name in mins:
@@ -87,7 +156,7 @@ def keyed_scan(
         local = local.withColumn(f"_l_{name}", F.max(f"_v_{name}").over(run))
 
     # One row per (block, key): slice totals, then offsets from earlier blocks of the key.
-    totals = ranged.groupBy(BLOCK, *keys).agg(
+    totals = blocked.groupBy(BLOCK, *keys).agg(
         F.count(F.lit(1)).alias("_t_cnt"),
         *[F.sum(f"_v_{n_}").alias(f"_t_{n_}") for n_ in sums],
         *[F.min(f"_v_{n_}").alias(f"_t_{n_}") for n_ in mins],
@@ -125,13 +194,16 @@ def neighbour(
     step: int = 1,
     pos: str = "pos",
     prefix: str = "next_",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Attach columns of the row ``step`` positions later (negative: earlier) of the same key.
 
     An equi-join on ``(key, pos)``: unlike ``lead``/``lag`` over a key window it
     spreads one hot key over all partitions. Rows without such a neighbour get nulls.
+    ``source`` holds the numbered rows to look up (default: ``numbered`` itself), so
+    a filtered subset can be matched against all rows.
     """
-    other = numbered.select(
+    other = (source if source is not None else numbered).select(
         *[F.col(k).alias(f"_n_k_{i}") for i, k in enumerate(keys)],
         (F.col(pos) - F.lit(step)).alias("_n_pos"),
         *[F.col(c).alias(f"{prefix}{c}") for c in cols],

@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import tables
-from eventlens.functions.columns import utc8_day
+from eventlens.functions.columns import floor_ms, ms_to_ts, norm_action, utc8_day
+from eventlens.operators import evictors as evict
 from eventlens.operators import traffic
+from eventlens.operators.dedup import dedup_first
+from eventlens.operators.ranking import top_n
+from eventlens.operators.transform import route_by_rules
+from eventlens.operators.windows import sessions, sliding_sum, tumbling
+from eventlens.sinks.files import read_routes, write_routes
 from eventlens.session import run_folder
 from eventlens.streaming import traffic as traffic_stream
 from eventlens.streaming.runner import drain
@@ -62,3 +68,342 @@ def hll_daily_uv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact and HyperLogLog-estimated unique visitors per UTC+8 day."""
     actions = tables.load(spark, base_dir, "user_actions")
     return traffic.hll_daily_uv(actions, utc8_day("ts_ms"), "user_id").select("day", "uv_exact", "uv_approx")
+
+
+def _actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.load(spark, base_dir, "user_actions")
+
+
+def _purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase rows with a time, category and amount (copies count)."""
+    return _actions(spark, base_dir).where(
+        (norm_action() == "purchase")
+        & F.col("ts_ms").isNotNull()
+        & F.col("category").isNotNull()
+        & F.col("amount").isNotNull()
+    )
+
+
+PURCHASE_ROWS_SQL = """
+SELECT action_id, user_id, epoch_ms(ts_ms) AS event_time, category, amount
+FROM user_actions
+WHERE lower(trim(action)) = 'purchase' AND amount > 0
+"""
+
+
+def purchase_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positive purchases with a readable UTC event time (projection and filter)."""
+    return _actions(spark, base_dir).where((norm_action() == "purchase") & (F.col("amount") > 0)).select(
+        "action_id", "user_id", ms_to_ts("ts_ms").alias("event_time"), "category", "amount"
+    )
+
+
+DISTINCT_USER_CATEGORIES_SQL = "SELECT DISTINCT user_id, category FROM user_actions"
+
+
+def distinct_user_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (user, category) pairs; null is a value of its own."""
+    return _actions(spark, base_dir).select("user_id", "category").distinct()
+
+
+BUSY_PURCHASERS_SQL = """
+SELECT user_id, count(*) AS purchases, CAST(sum(amount) AS DECIMAL(20,2)) AS total
+FROM user_actions
+WHERE user_id IS NOT NULL AND lower(trim(action)) = 'purchase'
+GROUP BY user_id
+HAVING count(*) >= 5
+"""
+
+
+def busy_purchasers(spark: SparkSession, base_dir: str, min_purchases: int = 5) -> DataFrame:
+    """Users with at least ``min_purchases`` purchase rows, their count and total (group with a filter)."""
+    rows = _actions(spark, base_dir).where(F.col("user_id").isNotNull() & (norm_action() == "purchase"))
+    return (
+        rows.groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("decimal(20,2)").alias("total"))
+        .where(F.col("purchases") >= min_purchases)
+    )
+
+
+ROUTE_ACTIONS_BY_TYPE_SQL = """
+SELECT action_id, arrival_ms, lower(trim(action)) AS route
+FROM user_actions
+WHERE lower(trim(action)) IN ('view', 'click', 'cart', 'purchase')
+"""
+
+
+def route_actions_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Route each action to the view, click, cart or purchase output; others go nowhere.
+
+    Each route is written as its own output folder; the rows are read back from them.
+    """
+    t = norm_action()
+    routed = route_by_rules(
+        _actions(spark, base_dir).select("action_id", "arrival_ms", "action"),
+        [(name, t == name) for name in ("view", "click", "cart", "purchase")],
+    ).select("action_id", "arrival_ms", "route")
+    folder = run_folder(spark, "route_actions_by_type")
+    write_routes(routed, folder, "route")
+    return read_routes(spark, folder, "route").select("action_id", "arrival_ms", "route")
+
+
+ACTION_DEDUP_FIRST_SQL = """
+SELECT action_id, user_id, ts_ms, action, category, product_id, amount, referrer, arrival_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY action_id ORDER BY arrival_ms) AS rn FROM user_actions)
+WHERE rn = 1
+"""
+
+
+def action_dedup_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per action id: the first delivery (smallest arrival time)."""
+    return dedup_first(_actions(spark, base_dir), ["action_id"], F.col("arrival_ms"))
+
+
+FN_DATETIME_SQL = """
+SELECT action_id, arrival_ms,
+       epoch_ms(ts_ms) AS event_time,
+       strftime(DATE '1970-01-01' + CAST(floor((ts_ms + 28800000) / 86400000) AS INTEGER), '%Y-%m-%d') AS day_cn,
+       CAST(floor(ts_ms / 1000) AS BIGINT) AS epoch_s,
+       ts_ms + 5000 AS plus_5s_ms,
+       CAST((floor(ts_ms / 3600000) % 24 + 24) % 24 AS INTEGER) AS hour_utc
+FROM user_actions
+"""
+
+
+def fn_datetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date and time functions: epoch ms to timestamp, UTC+8 day text, epoch seconds, +5 s, UTC hour."""
+    a = _actions(spark, base_dir)
+    return a.select(
+        "action_id",
+        "arrival_ms",
+        ms_to_ts("ts_ms").alias("event_time"),
+        F.date_format(utc8_day("ts_ms"), "yyyy-MM-dd").alias("day_cn"),
+        F.floor(F.col("ts_ms") / 1000).cast("long").alias("epoch_s"),
+        (F.col("ts_ms") + 5000).alias("plus_5s_ms"),
+        F.pmod(F.floor(F.col("ts_ms") / 3_600_000), F.lit(24)).cast("int").alias("hour_utc"),
+    )
+
+
+FN_ARRAY_MAP_SQL = """
+WITH u AS (SELECT DISTINCT user_id FROM user_actions WHERE user_id IS NOT NULL),
+cats AS (
+  SELECT user_id, list_sort(list(DISTINCT category) FILTER (WHERE category IS NOT NULL)) AS categories
+  FROM user_actions WHERE user_id IS NOT NULL GROUP BY user_id),
+acts AS (
+  SELECT user_id, map_from_entries(list({'k': a, 'v': n})) AS action_counts, list_sort(list(a)) AS action_keys
+  FROM (SELECT user_id, lower(trim(action)) AS a, count(*) AS n FROM user_actions
+        WHERE user_id IS NOT NULL AND action IS NOT NULL GROUP BY 1, 2)
+  GROUP BY user_id)
+SELECT u.user_id, coalesce(categories, []) AS categories, CAST(len(coalesce(categories, [])) AS INTEGER) AS n_categories,
+       coalesce(categories, [])[1] AS first_category,
+       coalesce(action_counts, MAP {}) AS action_counts, coalesce(action_keys, []) AS action_keys
+FROM u LEFT JOIN cats USING (user_id) LEFT JOIN acts USING (user_id)
+"""
+
+
+def fn_array_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: sorted distinct categories, their count and first, and a map of action counts.
+
+    Both lists are bounded per user (categories and action names), and each is built
+    from a pre-aggregated table, so a very active user adds no work to one task.
+    """
+    rows = _actions(spark, base_dir).where(F.col("user_id").isNotNull())
+    cats = rows.groupBy("user_id").agg(F.array_sort(F.collect_set("category")).alias("categories"))
+    counts = (
+        rows.where(F.col("action").isNotNull())
+        .groupBy("user_id", norm_action().alias("a"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("a", "n"))).alias("action_counts"))
+    )
+    empty_map = F.create_map().cast("map<string,bigint>")
+    return cats.join(counts, "user_id", "left").select(
+        "user_id",
+        "categories",
+        F.size("categories").alias("n_categories"),
+        F.get("categories", 0).alias("first_category"),
+        F.coalesce("action_counts", empty_map).alias("action_counts"),
+        F.array_sort(F.map_keys(F.coalesce("action_counts", empty_map))).alias("action_keys"),
+    )
+
+
+_HOUR_MS = 3_600_000
+_EVICT_BASE_SQL = """
+WITH p AS (
+  SELECT action_id, ts_ms, arrival_ms, category, amount,
+         CAST(floor(ts_ms / 3600000) AS BIGINT) * 3600000 AS ws
+  FROM user_actions
+  WHERE lower(trim(action)) = 'purchase' AND ts_ms IS NOT NULL AND category IS NOT NULL AND amount IS NOT NULL)
+"""
+
+EVICT_BY_COUNT_SQL = _EVICT_BASE_SQL + """
+SELECT epoch_ms(ws) AS window_start, category, action_id, ts_ms, amount
+FROM (SELECT *, row_number() OVER (PARTITION BY ws, category ORDER BY ts_ms DESC, arrival_ms DESC, action_id DESC) AS rn FROM p)
+WHERE rn <= 3
+"""
+
+EVICT_BY_TIME_SQL = _EVICT_BASE_SQL + """
+SELECT epoch_ms(ws) AS window_start, category, action_id, ts_ms, amount
+FROM (SELECT *, max(ts_ms) OVER (PARTITION BY ws, category) AS m FROM p)
+WHERE ts_ms > m - 600000
+"""
+
+EVICT_BY_DELTA_SQL = _EVICT_BASE_SQL + """
+SELECT epoch_ms(ws) AS window_start, category, action_id, ts_ms, amount
+FROM (SELECT *, last_value(amount) OVER (PARTITION BY ws, category ORDER BY ts_ms, arrival_ms, action_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_amount FROM p)
+WHERE abs(amount - last_amount) < 100.00
+"""
+
+_EVICT_COLS = ["window_start", "category", "action_id", "ts_ms", "amount"]
+
+
+def _hourly_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _purchases(spark, base_dir).withColumn("window_start_ms", floor_ms("ts_ms", _HOUR_MS))
+
+
+def _evict_out(df: DataFrame) -> DataFrame:
+    return df.select(ms_to_ts("window_start_ms").alias("window_start"), *_EVICT_COLS[1:])
+
+
+def _event_order() -> list:
+    return [F.col("ts_ms"), F.col("arrival_ms"), F.col("action_id")]
+
+
+def evict_by_count(spark: SparkSession, base_dir: str, keep: int = 3) -> DataFrame:
+    """In each hourly window per category, keep the last ``keep`` purchases."""
+    return _evict_out(evict.evict_by_count(_hourly_purchases(spark, base_dir), ["window_start_ms", "category"], _event_order(), keep))
+
+
+def evict_by_time(spark: SparkSession, base_dir: str, keep_ms: int = 600_000) -> DataFrame:
+    """In each hourly window per category, keep purchases from the window's last ``keep_ms`` of event time."""
+    return _evict_out(evict.evict_by_time(_hourly_purchases(spark, base_dir), ["window_start_ms", "category"], "ts_ms", keep_ms))
+
+
+def evict_by_delta(spark: SparkSession, base_dir: str, limit: str = "100.00") -> DataFrame:
+    """In each hourly window per category, drop purchases 100.00 or more away from the last purchase's amount."""
+    from decimal import Decimal
+
+    return _evict_out(
+        evict.evict_by_delta(
+            _hourly_purchases(spark, base_dir),
+            ["window_start_ms", "category"],
+            F.struct(*_event_order()),
+            "amount",
+            F.lit(Decimal(limit)),
+        )
+    )
+
+
+TUMBLING_CATEGORY_STATS_SQL = """
+SELECT epoch_ms(CAST(floor(ts_ms / 5000) AS BIGINT) * 5000) AS window_start, category,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total, count(*) AS cnt, CAST(sum(amount) AS DOUBLE) / count(*) AS mean
+FROM user_actions
+WHERE lower(trim(action)) = 'purchase' AND ts_ms IS NOT NULL AND category IS NOT NULL AND amount IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def tumbling_category_stats(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
+    """Per 5-second tumbling window and category: purchase sum, count and mean."""
+    p = tumbling(_purchases(spark, base_dir), "ts_ms", size_ms)
+    agg = p.groupBy("window_start_ms", "category").agg(
+        F.sum("amount").cast("decimal(20,2)").alias("total"), F.count(F.lit(1)).alias("cnt")
+    )
+    return agg.select(
+        ms_to_ts("window_start_ms").alias("window_start"),
+        "category",
+        "total",
+        "cnt",
+        (F.col("total").cast("double") / F.col("cnt")).alias("mean"),
+    )
+
+
+CATEGORY_SLIDING_REVENUE_SQL = """
+WITH p AS (
+  SELECT ts_ms, category, amount FROM user_actions
+  WHERE lower(trim(action)) = 'purchase' AND ts_ms IS NOT NULL AND category IS NOT NULL AND amount IS NOT NULL),
+w AS (
+  SELECT CAST(floor(ts_ms / 10000) AS BIGINT) * 10000 - k * 10000 AS ws, category, amount
+  FROM p, range(0, 6) t(k))
+SELECT epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end, category,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS revenue, count(*) AS purchases
+FROM w GROUP BY ws, category
+"""
+
+
+def _sliding_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sliding_sum(_purchases(spark, base_dir), ["category"], "ts_ms", 60_000, 10_000, "amount",
+                       total="revenue", count="purchases")
+
+
+def category_sliding_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase revenue and count per category over 60 s windows sliding every 10 s."""
+    return _sliding_revenue(spark, base_dir).select(
+        ms_to_ts("window_start_ms").alias("window_start"),
+        ms_to_ts("window_end_ms").alias("window_end"),
+        "category",
+        F.col("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.col("purchases").cast("long").alias("purchases"),
+    )
+
+
+CATEGORY_REVENUE_TOP3_SQL = """
+WITH p AS (
+  SELECT ts_ms, category, amount FROM user_actions
+  WHERE lower(trim(action)) = 'purchase' AND ts_ms IS NOT NULL AND category IS NOT NULL AND amount IS NOT NULL),
+w AS (
+  SELECT CAST(floor(ts_ms / 10000) AS BIGINT) * 10000 - k * 10000 + 60000 AS we, category, amount
+  FROM p, range(0, 6) t(k)),
+r AS (SELECT we, category, CAST(sum(amount) AS DECIMAL(20,2)) AS revenue FROM w GROUP BY we, category)
+SELECT epoch_ms(we) AS window_end, CAST(rk AS INTEGER) AS rank, category, revenue
+FROM (SELECT *, row_number() OVER (PARTITION BY we ORDER BY revenue DESC, category COLLATE "binary") AS rk FROM r)
+WHERE rk <= 3
+"""
+
+
+def category_revenue_top3(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """Every 10 s, the ``n`` categories with the highest purchase revenue over the last 60 s."""
+    ranked = top_n(
+        _sliding_revenue(spark, base_dir),
+        ["window_end_ms"],
+        [F.col("revenue").desc(), F.col("category").asc()],
+        n,
+    )
+    return ranked.select(
+        ms_to_ts("window_end_ms").alias("window_end"),
+        F.col("rank").cast("int").alias("rank"),
+        "category",
+        F.col("revenue").cast("decimal(20,2)").alias("revenue"),
+    )
+
+
+USER_SESSION_WINDOWS_SQL = """
+WITH e AS (
+  SELECT user_id, ts_ms, lower(trim(action)) = 'purchase' AS is_purchase,
+         row_number() OVER (PARTITION BY user_id ORDER BY ts_ms, arrival_ms, action_id) AS rn
+  FROM user_actions WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL),
+f AS (SELECT *, lag(ts_ms) OVER (PARTITION BY user_id ORDER BY rn) AS prev FROM e),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts_ms - prev > 1800000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY rn ROWS UNBOUNDED PRECEDING) AS sid
+  FROM f)
+SELECT user_id, epoch_ms(min(ts_ms)) AS session_start, epoch_ms(max(ts_ms) + 1800000) AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE is_purchase) AS purchases
+FROM s GROUP BY user_id, sid
+"""
+
+
+def user_session_windows(spark: SparkSession, base_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Activity sessions per user: rows at most 30 minutes apart share a session."""
+    rows = _actions(spark, base_dir).where(F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull())
+    rows = rows.select("user_id", "ts_ms", "arrival_ms", "action_id", "action")
+    tagged = sessions(rows, ["user_id"], "ts_ms", _event_order(), gap_ms)
+    return tagged.groupBy("user_id", "session_no").agg(
+        ms_to_ts(F.min("ts_ms")).alias("session_start"),
+        ms_to_ts(F.max("ts_ms") + gap_ms).alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(norm_action() == "purchase", 1)).alias("purchases"),
+    ).drop("session_no")
+
+
