@@ -15,6 +15,7 @@ from eventlens.operators import evictors as evict
 from eventlens.operators import traffic
 from eventlens.operators.dedup import dedup_first
 from eventlens.operators.ranking import top_n
+from eventlens.operators.sequence import keyed_scan, neighbour
 from eventlens.operators.transform import route_by_rules
 from eventlens.operators.windows import sessions, sliding_sum, tumbling
 from eventlens.sinks.files import read_routes, write_routes
@@ -407,3 +408,39 @@ def user_session_windows(spark: SparkSession, base_dir: str, gap_ms: int = 1_800
     ).drop("session_no")
 
 
+
+
+LATE_ACTION_AUDIT_SQL = """
+WITH d AS (SELECT action_id, arrival_ms, any_value(ts_ms) AS ts_ms, count(*) AS copies
+           FROM user_actions WHERE ts_ms IS NOT NULL GROUP BY action_id, arrival_ms),
+w AS (SELECT *, max(ts_ms) OVER (ORDER BY arrival_ms, action_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3600000 AS watermark_ms,
+             CAST(floor(ts_ms / 3600000) AS BIGINT) * 3600000 AS ws FROM d)
+SELECT action_id, arrival_ms, ts_ms, epoch_ms(ws) AS window_start, watermark_ms
+FROM w, range(0, 100000) r(i) WHERE i < copies AND watermark_ms >= ws + 3600000
+"""
+
+
+def late_action_audit(spark: SparkSession, base_dir: str, delay_ms: int = 3_600_000, size_ms: int = 3_600_000) -> DataFrame:
+    """Actions a streaming job with hourly event-time windows and a 60-minute watermark would drop.
+
+    The watermark before a row is the highest event time among rows strictly earlier in
+    arrival order, minus the delay. Identical copies (same id and arrival) are one step of
+    that order, so they are collapsed first and expanded again in the output. The running
+    maximum is a balanced scan over the whole arrival order (no single-task window).
+    """
+    rows = _actions(spark, base_dir).where(F.col("ts_ms").isNotNull())
+    steps = rows.groupBy("action_id", "arrival_ms").agg(F.first("ts_ms").alias("ts_ms"), F.count(F.lit(1)).alias("_copies"))
+    scanned = keyed_scan(steps, [], [F.col("arrival_ms"), F.col("action_id")], maxes={"_max_ts": F.col("ts_ms")}, ties=False)
+    prev = neighbour(scanned, [], ["_max_ts"], step=-1, prefix="_prev")
+    audited = prev.select(
+        "action_id",
+        "arrival_ms",
+        "ts_ms",
+        floor_ms("ts_ms", size_ms).alias("_ws"),
+        (F.col("_prev_max_ts") - delay_ms).alias("watermark_ms"),
+        "_copies",
+    ).where(F.col("watermark_ms") >= F.col("_ws") + size_ms)
+    return audited.select(
+        "action_id", "arrival_ms", "ts_ms", ms_to_ts("_ws").alias("window_start"), "watermark_ms",
+        F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy"),
+    ).drop("_copy")

@@ -56,7 +56,7 @@ WITH w AS (
   SELECT CAST(floor(epoch_ms(emit_ts) / 3000) AS BIGINT) * 3000 - k * 3000 AS ws, item_type, item_id, item_name, emit_ts
   FROM item_feed, range(0, 2) r(k) WHERE item_type IS NOT NULL)
 SELECT epoch_ms(ws) AS window_start, item_type, arg_max(item_id, item_id) AS item_id,
-       arg_max(item_name, item_id) AS item_name, arg_max(emit_ts, item_id) AS emit_ts
+       arg_max_null(item_name, item_id) AS item_name, arg_max_null(emit_ts, item_id) AS emit_ts
 FROM w GROUP BY ws, item_type
 """
 

@@ -109,7 +109,7 @@ WITH t AS (
   UNION ALL
   SELECT before.order_id AS k, seq, true, NULL FROM order_changes
   WHERE (op = 'd' OR (op = 'u' AND before.order_id <> after.order_id)) AND before.order_id IS NOT NULL),
-l AS (SELECT k, max(seq) AS last_seq, arg_max(is_delete, seq) AS is_delete, arg_max(img, seq) AS img FROM t GROUP BY k),
+l AS (SELECT k, max(seq) AS last_seq, arg_max_null(is_delete, seq) AS is_delete, arg_max_null(img, seq) AS img FROM t GROUP BY k),
 cur AS (SELECT img.*, last_seq FROM l WHERE NOT is_delete)
 """
 
