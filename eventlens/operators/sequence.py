@@ -7,13 +7,13 @@ driver, a burst of re-delivered copies), that task becomes the whole job.
 
 1. cut the sort order ``(key, order, tie)`` into blocks of about equal size,
    using bounds picked from a small deterministic sample (collected once, a
-   few thousand values at most) and a binary-search expression; a hot key
-   spans many consecutive blocks;
+   few thousand values at most, sized from the optimizer's row estimate) and
+   a binary-search expression; a hot key spans many consecutive blocks;
 2. compute positions and running values inside each ``(block, key)`` slice
    with an ordinary window, one hash shuffle on ``(block, key)``;
-3. aggregate one total per ``(block, key)``, a table with at most
-   ``#keys + #blocks`` rows, and turn it into per-block offsets with a window
-   over blocks;
+3. read one total per ``(block, key)`` off the last row of each slice (no
+   extra scan or shuffle), a table with at most ``#keys + #blocks`` rows, and
+   turn it into per-block offsets with a window over blocks;
 4. join the offsets back on ``(block, key)``.
 
 The result is exact. Positions let callers replace "previous / next event"
@@ -58,17 +58,42 @@ def _sort_key(df: DataFrame, parts: Sequence[Column]) -> Column:
     return F.struct(*[_comparable(p, f.dataType).alias(f"_s{i}") for i, (p, f) in enumerate(zip(parts, typed.fields))])
 
 
+def _estimated_rows(df: DataFrame) -> int:
+    """Row estimate from the optimizer's statistics (no job): plan bytes over the row width."""
+    qe = df._jdf.queryExecution()
+    stats = qe.optimizedPlan().stats()
+    rows = stats.rowCount()
+    if rows.isDefined():
+        return int(str(rows.get()))
+    width = max(1, int(df._jdf.schema().defaultSize()))
+    return max(1, int(str(stats.sizeInBytes())) // width)
+
+
 def _block_bounds(df: DataFrame, key: Column, blocks: int | None) -> list[Column]:
-    """Sorted struct literals cutting ``key`` order into about ``blocks`` equal blocks."""
+    """Sorted struct literals cutting ``key`` order into about ``blocks`` equal blocks.
+
+    The sample fraction comes from the optimizer's size estimate; if the sample
+    turns out too thin for the block count, it is drawn once more at a fraction
+    scaled by what the first one found.
+    """
     spark = df.sparkSession
-    total = df.count()
-    if total == 0:
-        return []
-    n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / ROWS_PER_BLOCK))
+    est = _estimated_rows(df)
+    n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(est / ROWS_PER_BLOCK))
     n = min(n, MAX_BLOCKS)
     if n <= 1:
         return []
-    frac = min(1.0, SAMPLE_PER_BLOCK * n / total)
+    want = SAMPLE_PER_BLOCK * n
+    frac = min(1.0, want / est)
+    rows, m = _pick_bounds(df, key, n, frac)
+    if m < want // 4 and frac < 1.0:
+        frac = min(1.0, frac * want / max(m, 1))
+        rows, m = _pick_bounds(df, key, n, frac)
+    key_type = df.select(key.alias("k")).schema["k"].dataType
+    return [_literal(r, key_type) for r in rows]
+
+
+def _pick_bounds(df: DataFrame, key: Column, n: int, frac: float) -> tuple[list, int]:
+    """Sample ``key`` at ``frac`` and return (the n - 1 evenly spaced sample values, sample size)."""
     sample = df.select(key.alias("k")).sample(withReplacement=False, fraction=frac, seed=20240301)
     ranked = sample.select(
         "k",
@@ -77,9 +102,16 @@ def _block_bounds(df: DataFrame, key: Column, blocks: int | None) -> list[Column
     )
     # The i-th bound is the sample row at rank ceil(i * m / n), for i = 1 .. n - 1.
     cut = F.floor(F.col("_rn") * n / F.col("_m")) > F.floor((F.col("_rn") - 1) * n / F.col("_m"))
-    rows = ranked.where(cut & (F.col("_rn") < F.col("_m"))).orderBy("_rn").select("k").collect()
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-    return [F.lit(None).cast(key_type) if r.k is None else _literal(r.k, key_type) for r in rows]
+    # Rank 1 always comes along, so the sample size is known even when nothing is cut.
+    picked = ranked.where(cut | (F.col("_rn") == 1)).orderBy("_rn").collect()
+    if not picked:
+        return [], 0
+    m = picked[0]["_m"]
+    return [r.k for r in picked if r["_rn"] < m and _is_cut(r["_rn"], n, m)], m
+
+
+def _is_cut(rn: int, n: int, m: int) -> bool:
+    return (rn * n) // m > ((rn - 1) * n) // m
 
 
 def _literal(value, dtype: T.StructType) -> Column:
@@ -155,12 +187,13 @@ def keyed_scan(
     for name in maxes:
         local = local.withColumn(f"_l_{name}", F.max(f"_v_{name}").over(run))
 
-    # One row per (block, key): slice totals, then offsets from earlier blocks of the key.
-    totals = blocked.groupBy(BLOCK, *keys).agg(
-        F.count(F.lit(1)).alias("_t_cnt"),
-        *[F.sum(f"_v_{n_}").alias(f"_t_{n_}") for n_ in sums],
-        *[F.min(f"_v_{n_}").alias(f"_t_{n_}") for n_ in mins],
-        *[F.max(f"_v_{n_}").alias(f"_t_{n_}") for n_ in maxes],
+    # One row per (block, key): slice totals, read off the last row of each slice. The
+    # windowed rows are already partitioned by (block, key), so this needs no shuffle.
+    totals = local.groupBy(BLOCK, *keys).agg(
+        F.max("_lpos").alias("_t_cnt"),
+        *[F.max_by(f"_l_{n_}", "_lpos").alias(f"_t_{n_}") for n_ in sums],
+        *[F.min(f"_l_{n_}").alias(f"_t_{n_}") for n_ in mins],
+        *[F.max(f"_l_{n_}").alias(f"_t_{n_}") for n_ in maxes],
     )
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

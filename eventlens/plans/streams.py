@@ -86,6 +86,18 @@ CREATE TABLE {table} (
 """
 
 
+# The mirrored table equals the current table of the whole feed (without the sequence column).
+ORDER_CDC_REPLICATE_JDBC_SQL = """
+WITH t AS (
+  SELECT after.order_id AS k, seq, false AS is_delete, after AS img FROM order_changes WHERE op IN ('r', 'c', 'u') AND after.order_id IS NOT NULL
+  UNION ALL
+  SELECT before.order_id AS k, seq, true, NULL FROM order_changes
+  WHERE (op = 'd' OR (op = 'u' AND before.order_id <> after.order_id)) AND before.order_id IS NOT NULL),
+l AS (SELECT k, arg_max_null(is_delete, seq) AS is_delete, arg_max_null(img, seq) AS img FROM t GROUP BY k)
+SELECT img.* FROM l WHERE NOT is_delete
+"""
+
+
 def order_cdc_replicate_jdbc(spark: SparkSession, base_dir: str, url: str | None = None,
                              properties: dict | None = None, table: str = "ORDERS_MIRROR") -> DataFrame:
     """Replicate the order change feed into a keyed database table; returns the table's live rows.
@@ -106,6 +118,36 @@ def order_cdc_replicate_jdbc(spark: SparkSession, base_dir: str, url: str | None
     )
 
 
+def _json_field(name: str, kind: str) -> str:
+    """DuckDB text of one JSON member of the after image (null written as null)."""
+    if kind == "time":
+        value = f"'\"' || strftime(img.{name}, '%Y-%m-%d %H:%M:%S') || '\"'"
+    else:
+        value = f"CAST(img.{name} AS VARCHAR)"
+    return f"'\"{name}\":' || coalesce({value}, 'null')"
+
+
+_IMAGE_KINDS = [
+    ("order_id", "num"), ("order_no", "num"), ("customer_id", "num"), ("order_time", "time"),
+    ("order_status", "num"), ("order_amount", "num"), ("goods_id", "num"), ("created_time", "time"),
+    ("updated_time", "time"),
+]
+
+# Latest upsert record per key: key JSON, value JSON of the after image (null for a delete).
+ORDER_CDC_UPSERT_TOPIC_SQL = """
+WITH t AS (
+  SELECT after.order_id AS k, seq, false AS is_delete, after AS img FROM order_changes WHERE op IN ('r', 'c', 'u') AND after.order_id IS NOT NULL
+  UNION ALL
+  SELECT before.order_id AS k, seq, true, NULL FROM order_changes
+  WHERE (op = 'd' OR (op = 'u' AND before.order_id <> after.order_id)) AND before.order_id IS NOT NULL),
+l AS (SELECT k, max(seq) AS last_seq, arg_max_null(is_delete, seq) AS is_delete, arg_max_null(img, seq) AS img FROM t GROUP BY k)
+SELECT k AS order_id, '{"order_id":' || CAST(k AS VARCHAR) || '}' AS key_json,
+       CASE WHEN is_delete THEN NULL ELSE '{' || """ + " || ',' || ".join(_json_field(n, k) for n, k in _IMAGE_KINDS) + """ || '}' END AS value_json,
+       last_seq
+FROM l
+"""
+
+
 def order_cdc_upsert_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the order change feed as upsert records keyed by order id; returns the latest record per key."""
     folder = run_folder(spark, "order_cdc_upsert_topic")
