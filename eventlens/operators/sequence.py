@@ -11,9 +11,9 @@ driver, a burst of re-delivered copies), that task becomes the whole job.
    a binary-search expression; a hot key spans many consecutive blocks;
 2. compute positions and running values inside each ``(block, key)`` slice
    with an ordinary window, one hash shuffle on ``(block, key)``;
-3. read one total per ``(block, key)`` off the last row of each slice (no
-   extra scan or shuffle), a table with at most ``#keys + #blocks`` rows, and
-   turn it into per-block offsets with a window over blocks;
+3. aggregate one total per ``(block, key)`` (partial aggregation, a small
+   shuffle), a table with at most ``#keys + #blocks`` rows, and turn it into
+   per-block offsets with a window over blocks;
 4. join the offsets back on ``(block, key)``.
 
 The result is exact. Positions let callers replace "previous / next event"
@@ -138,26 +138,34 @@ def keyed_scan(
     sums: Mapping[str, Column] | None = None,
     mins: Mapping[str, Column] | None = None,
     maxes: Mapping[str, Column] | None = None,
+    nexts: Sequence[str] = (),
+    prevs: Sequence[str] = (),
+    inclusive: bool = True,
     pos: str = "pos",
     blocks: int | None = None,
     ties: bool = True,
     skew_safe: bool = True,
 ) -> DataFrame:
-    """Add ``pos`` (1-based position per key in ``order``) and running aggregates.
+    """Add ``pos`` (1-based position per key in ``order``), running aggregates and neighbours.
 
     ``sums``, ``mins`` and ``maxes`` map an output column name to an expression;
     each output holds the aggregate over the key's rows up to and including the
-    current row. ``order`` must make rows of a key distinct, except for rows that
-    are identical copies; with ``ties=True`` such copies get a tie-breaker taken
-    from their input position, so even a huge group of copies is split across
-    blocks (``df`` should then come straight from a file scan, whose row order is
-    stable). Keys must be non-null: filter or fill them first.
+    current row (``inclusive=False``: strictly before it; null when there are none).
+    ``nexts`` / ``prevs`` name columns whose values on the key's next / previous
+    row are added as ``next_<c>`` / ``prev_<c>``, with ``has_next`` / ``has_prev``.
+    ``order`` must make rows of a key distinct, except for rows that are identical
+    copies; with ``ties=True`` such copies get a tie-breaker taken from their input
+    position, so even a huge group of copies is split across blocks (``df`` should
+    then come straight from a file scan, whose row order is stable). Keys must be
+    non-null: filter or fill them first.
     """
     sums, mins, maxes = dict(sums or {}), dict(mins or {}), dict(maxes or {})
+    nexts, prevs = list(nexts), list(prevs)
     order_exprs = _sort_exprs(order)
+    upper = Window.currentRow if inclusive else -1
     if not skew_safe:
         w = Window.partitionBy(*keys).orderBy(*order_exprs)
-        run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        run = w.rowsBetween(Window.unboundedPreceding, upper)
         out = df.withColumn(pos, F.row_number().over(w).cast("long"))
         for name, e in sums.items():
             out = out.withColumn(name, F.sum(e).over(run))
@@ -165,6 +173,14 @@ def keyed_scan(
             out = out.withColumn(name, F.min(e).over(run))
         for name, e in maxes.items():
             out = out.withColumn(name, F.max(e).over(run))
+        for c in nexts:
+            out = out.withColumn(f"next_{c}", F.lead(c).over(w))
+        for c in prevs:
+            out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
+        if nexts:
+            out = out.withColumn("has_next", F.lead(F.lit(True)).over(w).isNotNull())
+        if prevs:
+            out = out.withColumn("has_prev", F.col(pos) > 1)
         return out
 
     value_cols = {f"_v_{name}": e for name, e in {**sums, **mins, **maxes}.items()}
@@ -178,7 +194,7 @@ def keyed_scan(
     blocked = base.withColumn(BLOCK, _block_of(key, bounds) if bounds else F.lit(0))
 
     slice_w = Window.partitionBy(BLOCK, *keys).orderBy(*order_exprs, *tie)
-    run = slice_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = slice_w.rowsBetween(Window.unboundedPreceding, upper)
     local = blocked.withColumn("_lpos", F.row_number().over(slice_w).cast("long"))
     for name in sums:
         local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(run))
@@ -186,23 +202,43 @@ def keyed_scan(
         local = local.withColumn(f"_l_{name}", F.min(f"_v_{name}").over(run))
     for name in maxes:
         local = local.withColumn(f"_l_{name}", F.max(f"_v_{name}").over(run))
-
-    # One row per (block, key): slice totals, read off the last row of each slice. The
-    # windowed rows are already partitioned by (block, key), so this needs no shuffle.
-    totals = local.groupBy(BLOCK, *keys).agg(
-        F.max("_lpos").alias("_t_cnt"),
-        *[F.max_by(f"_l_{n_}", "_lpos").alias(f"_t_{n_}") for n_ in sums],
-        *[F.min(f"_l_{n_}").alias(f"_t_{n_}") for n_ in mins],
-        *[F.max(f"_l_{n_}").alias(f"_t_{n_}") for n_ in maxes],
+    for c in nexts:
+        local = local.withColumn(f"_ln_{c}", F.lead(c).over(slice_w))
+    for c in prevs:
+        local = local.withColumn(f"_lp_{c}", F.lag(c).over(slice_w))
+
+    # One row per (block, key): slice totals and the slice's first and last rows.
+    # Aggregated straight from the blocked rows (partial aggregation before a small
+    # shuffle), so it costs a pruned scan, not a sort.
+    rank = F.struct(*order_exprs, *tie)
+    edge = []
+    if prevs:
+        edge.append(F.max_by(F.struct(*[F.col(c) for c in prevs]), rank).alias("_t_last"))
+    if nexts:
+        edge.append(F.min_by(F.struct(*[F.col(c) for c in nexts]), rank).alias("_t_first"))
+    totals = blocked.groupBy(BLOCK, *keys).agg(
+        F.count(F.lit(1)).alias("_t_cnt"),
+        *[F.sum(f"_v_{n_}").alias(f"_t_{n_}") for n_ in sums],
+        *[F.min(f"_v_{n_}").alias(f"_t_{n_}") for n_ in mins],
+        *[F.max(f"_v_{n_}").alias(f"_t_{n_}") for n_ in maxes],
+        *edge,
     )
-    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    by_block = Window.partitionBy(*keys).orderBy(BLOCK)
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    neighbours = []
+    if prevs:
+        neighbours += [F.lag("_t_last").over(by_block).alias("_o_last"), F.lag(BLOCK).over(by_block).alias("_o_pblk")]
+    if nexts:
+        neighbours += [F.lead("_t_first").over(by_block).alias("_o_first"), F.lead(BLOCK).over(by_block).alias("_o_nblk")]
     offsets = totals.select(
         F.col(BLOCK).alias("_o_blk"),
         *[F.col(k).alias(f"_o_k_{i}") for i, k in enumerate(keys)],
+        F.col("_t_cnt").alias("_o_own_cnt"),
         F.coalesce(F.sum("_t_cnt").over(before), F.lit(0)).alias("_o_cnt"),
         *[F.sum(f"_t_{n_}").over(before).alias(f"_o_{n_}") for n_ in sums],
         *[F.min(f"_t_{n_}").over(before).alias(f"_o_{n_}") for n_ in mins],
         *[F.max(f"_t_{n_}").over(before).alias(f"_o_{n_}") for n_ in maxes],
+        *neighbours,
     )
     cond = [F.col(BLOCK) == F.col("_o_blk")] + [F.col(k) == F.col(f"_o_k_{i}") for i, k in enumerate(keys)]
     joined = local.join(offsets, on=cond, how="inner")
@@ -216,6 +252,16 @@ def keyed_scan(
         outputs.append(F.least(F.col(f"_o_{name}"), F.col(f"_l_{name}")).alias(name))
     for name in maxes:
         outputs.append(F.greatest(F.col(f"_o_{name}"), F.col(f"_l_{name}")).alias(name))
+    last_in_slice = F.col("_lpos") == F.col("_o_own_cnt")
+    first_in_slice = F.col("_lpos") == 1
+    for c in nexts:
+        outputs.append(F.when(last_in_slice, F.col(f"_o_first.{c}")).otherwise(F.col(f"_ln_{c}")).alias(f"next_{c}"))
+    if nexts:
+        outputs.append((~last_in_slice | F.col("_o_nblk").isNotNull()).alias("has_next"))
+    for c in prevs:
+        outputs.append(F.when(first_in_slice, F.col(f"_o_last.{c}")).otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}"))
+    if prevs:
+        outputs.append((~first_in_slice | F.col("_o_pblk").isNotNull()).alias("has_prev"))
     return joined.select(*outputs)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import col, floor_ms, ms_to_ts
-from eventlens.operators.sequence import keyed_scan, neighbour
+from eventlens.operators.sequence import keyed_scan
 
 
 def tumbling(df: DataFrame, ts_ms: str | Column, size_ms: int) -> DataFrame:
@@ -130,15 +130,15 @@ def sessions(
 ) -> DataFrame:
     """Add ``session_no`` per key: a new session starts when the gap to the previous row exceeds ``gap_ms``.
 
-    Rows exactly ``gap_ms`` apart stay in one session. Uses two balanced scans and an
-    equi-join on position, so one very active key does not land in a single task.
+    Rows exactly ``gap_ms`` apart stay in one session. Two balanced scans (the first
+    reads each row's previous time, the second numbers sessions), so one very
+    active key does not land in a single task.
     """
-    numbered = keyed_scan(df, keys, order, pos="_pos")
-    with_prev = neighbour(numbered, keys, [ts_ms], step=-1, pos="_pos", prefix="_prev_")
+    with_prev = keyed_scan(df, keys, order, pos="_pos", prevs=[ts_ms])
     flagged = with_prev.withColumn(
         "_new",
-        F.when(F.col(f"_prev_{ts_ms}").isNull() | (F.col(ts_ms) - F.col(f"_prev_{ts_ms}") > gap_ms), 1).otherwise(0),
-    ).drop(f"_prev_{ts_ms}")
+        F.when(~F.col("has_prev") | (F.col(ts_ms) - F.col(f"prev_{ts_ms}") > gap_ms), 1).otherwise(0),
+    ).drop(f"prev_{ts_ms}", "has_prev")
     return keyed_scan(flagged, keys, ["_pos"], sums={"session_no": F.col("_new")}, pos="_pos2", ties=False).drop(
         "_new", "_pos2", "_pos"
     )

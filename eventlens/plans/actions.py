@@ -15,7 +15,7 @@ from eventlens.operators import evictors as evict
 from eventlens.operators import traffic
 from eventlens.operators.dedup import dedup_first
 from eventlens.operators.ranking import top_n
-from eventlens.operators.sequence import keyed_scan, neighbour
+from eventlens.operators.sequence import keyed_scan
 from eventlens.operators.transform import route_by_rules
 from eventlens.operators.windows import sessions, sliding_sum, tumbling
 from eventlens.sinks.files import read_routes, write_routes
@@ -430,14 +430,16 @@ def late_action_audit(spark: SparkSession, base_dir: str, delay_ms: int = 3_600_
     """
     rows = _actions(spark, base_dir).where(F.col("ts_ms").isNotNull())
     steps = rows.groupBy("action_id", "arrival_ms").agg(F.first("ts_ms").alias("ts_ms"), F.count(F.lit(1)).alias("_copies"))
-    scanned = keyed_scan(steps, [], [F.col("arrival_ms"), F.col("action_id")], maxes={"_max_ts": F.col("ts_ms")}, ties=False)
-    prev = neighbour(scanned, [], ["_max_ts"], step=-1, prefix="_prev")
-    audited = prev.select(
+    scanned = keyed_scan(
+        steps, [], [F.col("arrival_ms"), F.col("action_id")], maxes={"_max_before": F.col("ts_ms")}, inclusive=False,
+        ties=False,
+    )
+    audited = scanned.select(
         "action_id",
         "arrival_ms",
         "ts_ms",
         floor_ms("ts_ms", size_ms).alias("_ws"),
-        (F.col("_prev_max_ts") - delay_ms).alias("watermark_ms"),
+        (F.col("_max_before") - delay_ms).alias("watermark_ms"),
         "_copies",
     ).where(F.col("watermark_ms") >= F.col("_ws") + size_ms)
     return audited.select(

@@ -14,7 +14,7 @@ from eventlens import tables
 from eventlens.functions.columns import in_range
 from eventlens.operators import trips
 from eventlens.operators.ranking import top_n, total_order
-from eventlens.operators.sequence import keyed_scan, neighbour
+from eventlens.operators.sequence import keyed_scan
 
 DRIVER = ["driver_id"]
 # Event order within a driver (and globally): time, START before END, ride id.
@@ -104,9 +104,8 @@ def expiring_count_window_average(spark: SparkSession, base_dir: str, ttl_s: int
     and inside a segment events pair up two by two.
     """
     r = _rides(spark, base_dir).select("driver_id", "ride_id", "is_start", "event_time", "passenger_cnt")
-    numbered = keyed_scan(r, DRIVER, ride_order())
-    prev = neighbour(numbered, DRIVER, ["event_time", "ride_id", "passenger_cnt"], step=-1, prefix="prev_")
-    starts = F.col("prev_event_time").isNull() | (
+    prev = keyed_scan(r, DRIVER, ride_order(), prevs=["event_time", "ride_id", "passenger_cnt"])
+    starts = ~F.col("has_prev") | (
         F.unix_micros("event_time") - F.unix_micros("prev_event_time") >= F.lit(ttl_s * 1_000_000)
     )
     flagged = prev.withColumn("_start_pos", F.when(starts, F.col("pos")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlens import tables
 from eventlens.functions.columns import ms_to_ts, tokens
 from eventlens.operators.joins import append_side_value
-from eventlens.operators.sequence import keyed_scan, neighbour
+from eventlens.operators.sequence import keyed_scan
 from eventlens.operators.windows import sliding_slots
 from eventlens.session import run_folder
 from eventlens.sources import files
@@ -157,14 +157,13 @@ def keyed_tick_windows(spark: SparkSession, base_dir: str, delay_ms: int = 3000,
     """Parse ``key,millis`` lines, drop lines late for a 3 s watermark, join each key's times per 5 s window.
 
     The watermark before a line is the highest time among earlier valid lines minus
-    the delay: a running maximum over arrival order, computed as a balanced scan with
-    no key, then read from the previous position. Invalid lines never move it.
+    the delay: a running maximum over arrival order excluding the line itself,
+    computed as a balanced scan with no key. Invalid lines never move it.
     """
     ticks = parse_ticks(tables.load(spark, base_dir, "tick_lines")).where("valid")
-    scanned = keyed_scan(ticks, [], [F.col("arrival_seq")], maxes={"_max_t": F.col("t")}, ties=False)
-    prev = neighbour(scanned, [], ["_max_t"], step=-1, prefix="_prev")
-    windowed = prev.withColumn("_ws", (F.floor(F.col("t") / size_ms) * size_ms).cast("long"))
-    watermark = F.col("_prev_max_t") - delay_ms
+    scanned = keyed_scan(ticks, [], [F.col("arrival_seq")], maxes={"_max_before": F.col("t")}, inclusive=False, ties=False)
+    windowed = scanned.withColumn("_ws", (F.floor(F.col("t") / size_ms) * size_ms).cast("long"))
+    watermark = F.col("_max_before") - delay_ms
     kept = windowed.where(watermark.isNull() | (watermark < F.col("_ws") + size_ms - 1))
     grouped = kept.groupBy("key", "_ws").agg(
         F.array_join(

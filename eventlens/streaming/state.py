@@ -106,3 +106,85 @@ def ride_alerts(rides: DataFrame, delay: str = "60 seconds", limit_ms: int = 2 *
             timeMode="EventTime",
         )
     )
+
+
+PAIR_SCHEMA = T.StructType(
+    [
+        T.StructField("driver_id", T.LongType()),
+        T.StructField("pair_no", T.LongType()),
+        T.StructField("first_ride_id", T.LongType()),
+        T.StructField("mean_passengers", T.LongType()),
+    ]
+)
+
+
+class ExpiringPairProcessor(StatefulProcessor):
+    """Count-of-two means per driver whose pending first event expires ``ttl_ms`` after it was written.
+
+    State: the pending event (value state) and the number of pairs emitted so far.
+    An event-time timer at ``pending + ttl`` deletes the pending event, so expired
+    state is never read again; a new event also ignores a pending event that is
+    already ``ttl`` old. Rows of one driver within a micro-batch are processed in
+    (event time, START first, ride id) order.
+    """
+
+    def __init__(self, ttl_ms: int = 10_000):
+        self.ttl_ms = ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getValueState(
+            "pending",
+            T.StructType(
+                [T.StructField("ms", T.LongType()), T.StructField("ride_id", T.LongType()), T.StructField("n", T.LongType())]
+            ),
+        )
+        self.count = handle.getValueState("pairs", T.StructType([T.StructField("n", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        driver_id = key[0]
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch["_ms"] = batch["event_time"].map(lambda t: int(pd.Timestamp(t).value // 1_000_000))
+        batch["_end_first"] = ~batch["is_start"].astype(bool)
+        batch = batch.sort_values(["_ms", "_end_first", "ride_id"], kind="mergesort")
+        pairs = self.count.get()[0] if self.count.exists() else 0
+        pending = self.pending.get() if self.pending.exists() else None
+        out = []
+        for ms, ride_id, n in zip(batch["_ms"], batch["ride_id"], batch["passenger_cnt"]):
+            if pending is not None and ms - pending[0] < self.ttl_ms:
+                pairs += 1
+                out.append((driver_id, pairs, pending[1], (int(pending[2]) + int(n)) // 2))
+                pending = None
+            else:
+                pending = (int(ms), int(ride_id), int(n))
+        for t in self.handle.listTimers():
+            self.handle.deleteTimer(t)
+        if pending is None:
+            self.pending.clear()
+        else:
+            self.pending.update(pending)
+            self.handle.registerTimer(pending[0] + self.ttl_ms)
+        self.count.update((pairs,))
+        if out:
+            yield pd.DataFrame.from_records(out, columns=PAIR_SCHEMA.fieldNames())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.pending.clear()
+        yield from ()
+
+    def close(self) -> None:
+        pass
+
+
+def expiring_pairs(rides: DataFrame, delay: str = "10 seconds", ttl_ms: int = 10_000) -> DataFrame:
+    """Streaming count-of-two means per driver with an expiring pending event."""
+    return (
+        rides.withWatermark("event_time", delay)
+        .groupBy("driver_id")
+        .transformWithStateInPandas(
+            statefulProcessor=ExpiringPairProcessor(ttl_ms),
+            outputStructType=PAIR_SCHEMA,
+            outputMode="Append",
+            timeMode="EventTime",
+        )
+    )

@@ -74,11 +74,15 @@ def test_keyed_scan_equals_plain_window(spark):
     rng = random.Random(11)
     df = spark.createDataFrame(_hot_rows(rng), "k string, t int, id int, v int, flag boolean")
     order = [F.col("t"), F.col("id")]
-    kw = dict(sums={"s": F.col("v")}, mins={"lo": F.col("v")}, maxes={"hi": F.col("v")})
+    kw = dict(sums={"s": F.col("v")}, mins={"lo": F.col("v")}, maxes={"hi": F.col("v")}, nexts=["v"], prevs=["v"])
     fast = keyed_scan(df, ["k"], order, blocks=7, **kw)
     plain = keyed_scan(df, ["k"], order, skew_safe=False, **kw)
-    cols = ["k", "t", "id", "v", "pos", "s", "lo", "hi"]
+    cols = ["k", "t", "id", "v", "pos", "s", "lo", "hi", "next_v", "prev_v", "has_next", "has_prev"]
     assert sorted(fast.select(cols).collect()) == sorted(plain.select(cols).collect())
+    kw_ex = dict(sums={"s": F.col("v")}, maxes={"hi": F.col("v")}, inclusive=False)
+    fast_ex = keyed_scan(df, ["k"], order, blocks=5, **kw_ex).select(cols[:6] + ["hi"])
+    plain_ex = keyed_scan(df, ["k"], order, skew_safe=False, **kw_ex).select(cols[:6] + ["hi"])
+    assert sorted(fast_ex.collect()) == sorted(plain_ex.collect())
 
 
 def test_keyed_scan_without_key_is_a_total_order(spark):
@@ -120,13 +124,14 @@ def test_patterns_match_brute_force(spark):
     events = [("hot" if rng.random() < 0.5 else f"u{rng.randrange(10)}", i, rng.choice("aabbc")) for i in range(2000)]
     df = spark.createDataFrame(events, "k string, id int, kind string")
     a, b = F.col("kind") == "a", F.col("kind") == "b"
-    numbered = pat.number_events(df, ["k"], [F.col("id")], {"nb": b, "na": a})
+    order = [F.col("id")]
     nexts, firsts, runs = _brute_patterns(events)
-    got_next = {(r.k, r.id, r.next_id) for r in pat.next_match(numbered, ["k"], a, b, ["id"]).collect()}
+    got_next = {(r.k, r.id, r.next_id) for r in pat.next_match(df, ["k"], order, a, b, ["id"]).collect()}
     assert got_next == nexts
-    got_first = {(r.k, r.id, r.b_id) for r in pat.first_later(numbered, ["k"], a, b, "nb", ["id"]).collect()}
+    got_first = {(r.k, r.id, r.b_id) for r in pat.first_later(df, ["k"], [-F.col("id")], order, a, b, ["id"]).collect()}
     assert got_first == firsts
-    members = pat.runs(numbered, ["k"], a, "na")
+    numbered = pat.number_events(df, ["k"], order, {"na": a})
+    members = pat.runs(numbered, a, "na")
     got_runs = (
         members.groupBy("k", "island")
         .agg(F.min_by("id", "pos").alias("f"), F.max_by("id", "pos").alias("l"), F.count("*").alias("n"))

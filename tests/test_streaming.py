@@ -33,7 +33,11 @@ def _stream_of(spark, name, folder):
 def _undo_last_commit(checkpoint):
     """Pretend the job died after writing its last batch but before committing it."""
     commits = sorted(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
-    os.remove(commits[-1])
+    last = commits[-1]
+    os.remove(last)
+    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
 
 
 def test_restart_safe_counts_survive_replay(spark, odd_dir):
@@ -127,3 +131,71 @@ def test_stateful_alerts_are_a_subset_of_the_batch_alerts(spark, odd_dir):
     wm = r.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=60)
     due = batch.where(F.col("start_time") + F.expr("INTERVAL 2 HOURS") < F.lit(wm))
     assert due.subtract(streamed).count() == 0
+
+
+def test_expiring_pairs_stream_equals_batch(spark, odd_dir):
+    from eventlens.plans import rides
+    from eventlens.streaming.state import expiring_pairs
+
+    work = tempfile.mkdtemp(prefix="pairs-", dir="/tmp")
+    stream = tables.load_stream(spark, odd_dir, "ride_events").select(
+        "driver_id", "ride_id", "is_start", "event_time", "passenger_cnt"
+    )
+    writer = (
+        expiring_pairs(stream)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{work}/out")
+        .option("checkpointLocation", f"{work}/ck")
+    )
+    drain(writer)
+    got = spark.read.parquet(f"{work}/out")
+    want = rides.expiring_count_window_average(spark, odd_dir)
+    assert spark_rows(got, want.columns) == spark_rows(want)
+
+
+def test_enrichment_stream_equals_batch(spark, odd_dir):
+    from eventlens.plans import orders
+
+    work = tempfile.mkdtemp(prefix="enrich-", dir="/tmp")
+    v = F.col("v")
+    from eventlens.sources import topics
+
+    stream = tables.load_stream(spark, odd_dir, "order_messages")
+    decoded = stream.withColumn("v", topics.payload("msg_value")).where(topics.is_object(v)).select(
+        "kafka_partition", "kafka_offset", F.col("record_ts").alias("event_time"),
+        topics.json_integer(v, "order_id").alias("order_id"),
+        topics.json_integer(v, "order_status", "tinyint").alias("order_status"),
+        topics.json_integer(v, "customer_id").alias("customer_id"),
+    )
+
+    def dims():
+        return tables.load(spark, odd_dir, "order_status_dim"), tables.load(spark, odd_dir, "customer_dim")
+
+    drain(jobs.enrich_writer(decoded, dims, f"{work}/out", f"{work}/ck", orders.enrich_orders))
+    want = orders.order_lookup_enrichment(spark, odd_dir)
+    got = spark.read.parquet(f"{work}/out")
+    assert spark_rows(got, want.columns) == spark_rows(want)
+
+
+def test_top3_of_closed_windows_is_part_of_the_batch_ranking(spark, mid_dir):
+    from eventlens.functions.columns import norm_action
+    from eventlens.plans import actions as act
+
+    work = tempfile.mkdtemp(prefix="top3-", dir="/tmp")
+    stream = tables.load_stream(spark, mid_dir, "user_actions", files_per_trigger=1)
+    purchases = stream.where(
+        (norm_action() == "purchase") & F.col("ts_ms").isNotNull() & F.col("category").isNotNull() & F.col("amount").isNotNull()
+    ).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    totals = (
+        purchases.withWatermark("event_time", "1 minute")
+        .groupBy(F.window("event_time", "60 seconds", "10 seconds"), "category")
+        .agg(F.sum("amount").cast("decimal(20,2)").alias("revenue"))
+    )
+    drain(jobs.closed_window_top_n_writer(totals, f"{work}/out", f"{work}/ck", [F.col("revenue").desc(), F.col("category")], 3))
+    got = spark.read.parquet(f"{work}/out").select(
+        F.col("window.end").alias("window_end"), F.col("rank").cast("int").alias("rank"), "category", "revenue"
+    )
+    want = act.category_revenue_top3(spark, mid_dir)
+    assert got.count() > 0
+    assert got.subtract(want).count() == 0
