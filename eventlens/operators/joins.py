@@ -37,13 +37,15 @@ def keyed_lookup_join(
 ) -> DataFrame:
     """Left-join ``facts`` to values fetched from an external store by key.
 
-    The distinct non-null keys are computed first (a shuffle on the key), then each
-    task calls ``fetch`` with batches of at most ``batch_size`` keys, so every key is
-    fetched exactly once per run and the store is never scanned whole. ``fetch``
-    returns a pandas frame with ``key`` and the columns of ``result_schema``;
-    missing keys are simply absent.
+    The distinct non-null keys are computed first, then range-partitioned and sorted,
+    so each task holds a contiguous key range and calls ``fetch`` with sorted batches
+    of at most ``batch_size`` keys: every key is fetched exactly once per run, and a
+    store laid out by key (a database index, sorted files) is read by ranges, never
+    whole. ``fetch`` returns a pandas frame with ``key`` and the columns of
+    ``result_schema``; missing keys are simply absent.
     """
-    keys = facts.where(F.col(key).isNotNull()).select(key).distinct()
+    distinct = facts.where(F.col(key).isNotNull()).select(key).distinct()
+    keys = distinct.repartitionByRange(key).sortWithinPartitions(key)
 
     def lookup(batches: Iterator[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         pending: list = []
@@ -70,7 +72,10 @@ def parquet_key_store(path: str, key: str, columns: Sequence[str]) -> Callable[[
         import pyarrow.dataset as ds
 
         dataset = ds.dataset(path, format="parquet")
-        table = dataset.to_table(columns=[key, *columns], filter=ds.field(key).isin(keys))
+        # The range test lets row groups outside the batch's key range be skipped by their statistics.
+        lo, hi = min(keys), max(keys)
+        wanted = (ds.field(key) >= lo) & (ds.field(key) <= hi) & ds.field(key).isin(keys)
+        table = dataset.to_table(columns=[key, *columns], filter=wanted)
         return table.to_pandas()
 
     return fetch

@@ -153,14 +153,16 @@ GROUP BY key, ws
 """
 
 
-def keyed_tick_windows(spark: SparkSession, base_dir: str, delay_ms: int = 3000, size_ms: int = 5000) -> DataFrame:
-    """Parse ``key,millis`` lines, drop lines late for a 3 s watermark, join each key's times per 5 s window.
-
-    The watermark before a line is the highest time among earlier valid lines minus
-    the delay: a running maximum over arrival order excluding the line itself,
-    computed as a balanced scan with no key. Invalid lines never move it.
+def tick_windows(lines: DataFrame, delay_ms: int = 3000, size_ms: int = 5000) -> DataFrame:
+    """Per key and tumbling window, the ``-``-joined times of the lines that were not late.
+
+    ``lines`` holds ``arrival_seq`` and raw ``line`` text. The watermark before a line
+    is the highest time among earlier valid lines minus the delay: a running maximum
+    over arrival order excluding the line itself, computed as a balanced scan with no
+    key. A line is late when that watermark has reached its window's last millisecond.
+    Invalid lines are skipped and never move the watermark.
     """
-    ticks = parse_ticks(tables.load(spark, base_dir, "tick_lines")).where("valid")
+    ticks = parse_ticks(lines).where("valid")
     scanned = keyed_scan(ticks, [], [F.col("arrival_seq")], maxes={"_max_before": F.col("t")}, inclusive=False, ties=False)
     windowed = scanned.withColumn("_ws", (F.floor(F.col("t") / size_ms) * size_ms).cast("long"))
     watermark = F.col("_max_before") - delay_ms
@@ -173,6 +175,11 @@ def keyed_tick_windows(spark: SparkSession, base_dir: str, delay_ms: int = 3000,
     return grouped.select("key", ms_to_ts("_ws").alias("window_start"), "vals")
 
 
+def keyed_tick_windows(spark: SparkSession, base_dir: str, delay_ms: int = 3000, size_ms: int = 5000) -> DataFrame:
+    """Parse ``key,millis`` lines, drop lines late for a 3 s watermark, join each key's times per 5 s window."""
+    return tick_windows(tables.load(spark, base_dir, "tick_lines"), delay_ms, size_ms)
+
+
 def invalid_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tick lines that do not parse, for reporting instead of failing the job."""
     return parse_ticks(tables.load(spark, base_dir, "tick_lines")).where(~F.col("valid")).select("arrival_seq", "line")
