@@ -113,8 +113,36 @@ def udf_window(
     """Call ``fn`` once per key and tumbling window with all of that window's rows.
 
     ``fn`` receives the rows plus ``window_start_ms`` and returns rows of ``schema``.
-    A window's rows are bounded by its time span, but a very busy key-window is
-    still handled by one call, as a whole-window function requires.
+    Rows are hash-partitioned by (key, window) and sorted, then each task streams
+    through its windows one after another, so many small windows cost one Python
+    call each without a per-group task overhead, and only one window is held in
+    memory at a time. A very busy key-window is still handled by one call, as a
+    whole-window function requires.
     """
+    group_cols = [*keys, "window_start_ms"]
     windowed = df.withColumn("window_start_ms", floor_ms(ts_ms, size_ms))
-    return windowed.groupBy(*keys, "window_start_ms").applyInPandas(fn, schema=schema)
+    # A fixed partition count: adaptive execution would otherwise merge small shuffle
+    # partitions and run all the Python work in a few tasks.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = windowed.repartition(parts, *[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry: pd.DataFrame | None = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[group_cols].iloc[-1]
+            in_last = pd.Series(True, index=pdf.index)
+            for c in group_cols:
+                in_last &= (pdf[c] == last[c]) | (pdf[c].isna() & pd.isna(last[c]))
+            done, carry = pdf[~in_last], pdf[in_last]
+            outs = [fn(rows.reset_index(drop=True)) for _, rows in done.groupby(group_cols, sort=False, dropna=False)]
+            if outs:
+                # One Arrow batch per input batch, not one per window.
+                yield pd.concat(outs, ignore_index=True)
+        if carry is not None and len(carry):
+            yield fn(carry.reset_index(drop=True))
+
+    return ordered.mapInPandas(run, schema=schema)

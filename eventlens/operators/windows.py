@@ -101,17 +101,25 @@ def cumulative_day_windows(
         col(value).alias("_v"),
         col(distinct_id).alias("_id"),
     )
-    step_sums = base.groupBy("period_ms", "step").agg(F.sum("_v").alias("_sum"))
+    step_sums = base.groupBy("period_ms", "step").agg(
+        F.sum("_v").alias("_sum"), F.lit(0).cast("long").alias("_new_ids")
+    )
     first_seen = (
         base.groupBy("period_ms", "_id")
         .agg(F.min("step").alias("step"))
         .groupBy("period_ms", "step")
-        .agg(F.count("_id").alias("_new_ids"))
+        .agg(F.lit(None).cast(step_sums.schema["_sum"].dataType).alias("_sum"), F.count("_id").alias("_new_ids"))
     )
     grid = step_sums.groupBy("period_ms").agg(F.min("step").alias("_first")).select(
-        "period_ms", F.explode(F.sequence(F.col("_first"), F.lit(steps - 1))).alias("step")
+        "period_ms",
+        F.explode(F.sequence(F.col("_first"), F.lit(steps - 1))).alias("step"),
+        F.lit(None).cast(step_sums.schema["_sum"].dataType).alias("_sum"),
+        F.lit(0).cast("long").alias("_new_ids"),
+    )
+    # One aggregate over the union instead of two joins: the grid only adds empty steps.
+    filled = grid.unionByName(step_sums).unionByName(first_seen).groupBy("period_ms", "step").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_new_ids").alias("_new_ids")
     )
-    filled = grid.join(step_sums, ["period_ms", "step"], "left").join(first_seen, ["period_ms", "step"], "left")
     run = Window.partitionBy("period_ms").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select(
         "period_ms",

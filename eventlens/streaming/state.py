@@ -45,12 +45,6 @@ class RideAlertProcessor(StatefulProcessor):
             "ends", T.StructType([T.StructField("kind", T.StringType())]), T.StructType([T.StructField("ms", T.LongType())])
         )
 
-    def _clear(self) -> None:
-        for t in self.handle.listTimers():
-            self.handle.deleteTimer(t)
-        self.start.clear()
-        self.ends.clear()
-
     def _alert(self, ride_id: int, driver_id: int, start_ms: int, reason: str) -> pd.DataFrame:
         return pd.DataFrame(
             {
@@ -63,32 +57,42 @@ class RideAlertProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         ride_id = key[0]
+        # Read the state once, fold this batch's rows in Python, write it back once.
+        start = self.start.get() if self.start.exists() else None
+        end_ms = self.ends.getValue(("end",))[0] if self.ends.containsKey(("end",)) else None
+        had_start, had_end = start is not None, end_ms is not None
         for pdf in rows:
-            for rec in pdf.to_dict("records"):
-                ms = int(pd.Timestamp(rec["event_time"]).value // 1_000_000)
-                if rec["is_start"]:
-                    if not self.start.exists():
-                        self.start.update((ms, int(rec["driver_id"])))
-                        self.handle.registerTimer(ms + self.limit_ms)
-                elif not self.ends.containsKey(("end",)):
-                    self.ends.updateValue(("end",), (ms,))
-                    if not self.start.exists():
-                        self.handle.registerTimer(ms + self.limit_ms)
-        if self.start.exists() and self.ends.containsKey(("end",)):
-            start_ms, driver_id = self.start.get()
-            end_ms = self.ends.getValue(("end",))[0]
-            self._clear()
-            if end_ms - start_ms > self.limit_ms:
-                yield self._alert(ride_id, driver_id, start_ms, "long")
+            for is_start, t, driver_id in zip(pdf["is_start"], pdf["event_time"], pdf["driver_id"]):
+                ms = int(pd.Timestamp(t).value // 1_000_000)
+                if is_start and start is None:
+                    start = (ms, int(driver_id))
+                elif not is_start and end_ms is None:
+                    end_ms = ms
+        if start is not None and end_ms is not None:
+            # Decided: clear the state; a timer still pending will find nothing and do nothing.
+            if had_start:
+                self.start.clear()
+            if had_end:
+                self.ends.clear()
+            if end_ms - start[0] > self.limit_ms:
+                yield self._alert(ride_id, start[1], start[0], "long")
+            return
+        if start is not None and not had_start:
+            self.start.update(start)
+            self.handle.registerTimer(start[0] + self.limit_ms)
+        if end_ms is not None and not had_end:
+            self.ends.updateValue(("end",), (end_ms,))
+            self.handle.registerTimer(end_ms + self.limit_ms)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        ride_id = key[0]
-        if self.start.exists() and not self.ends.containsKey(("end",)):
+        if self.start.exists():
             start_ms, driver_id = self.start.get()
-            self._clear()
-            yield self._alert(ride_id, driver_id, start_ms, "no_end")
-        elif not self.start.exists():
-            self._clear()
+            self.start.clear()
+            self.ends.clear()
+            yield self._alert(key[0], driver_id, start_ms, "no_end")
+        elif self.ends.containsKey(("end",)):
+            # END without a START within the limit: forget the ride.
+            self.ends.clear()
 
     def close(self) -> None:
         pass
