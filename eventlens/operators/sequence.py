@@ -34,6 +34,8 @@ from eventlens.functions.columns import col
 
 BLOCK = "_blk"
 ROWS_PER_BLOCK = 1_000_000
+# Session setting overriding ROWS_PER_BLOCK (tests use small blocks to exercise the split path).
+ROWS_PER_BLOCK_CONF = "eventlens.scan.rowsPerBlock"
 MAX_BLOCKS = 8192
 SAMPLE_PER_BLOCK = 32
 
@@ -78,7 +80,10 @@ def _block_bounds(df: DataFrame, key: Column, blocks: int | None) -> list[Column
     """
     spark = df.sparkSession
     est = _estimated_rows(df)
-    n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(est / ROWS_PER_BLOCK))
+    per_block = int(spark.conf.get(ROWS_PER_BLOCK_CONF, str(ROWS_PER_BLOCK)))
+    # Blocks only matter once a key could outgrow one task: below one block's worth of
+    # rows there is a single block and no sampling job at all.
+    n = blocks or math.ceil(est / per_block)
     n = min(n, MAX_BLOCKS)
     if n <= 1:
         return []
@@ -145,6 +150,8 @@ def keyed_scan(
     blocks: int | None = None,
     ties: bool = True,
     skew_safe: bool = True,
+    keep_block: bool = False,
+    reuse_block: bool = False,
 ) -> DataFrame:
     """Add ``pos`` (1-based position per key in ``order``), running aggregates and neighbours.
 
@@ -158,6 +165,10 @@ def keyed_scan(
     position, so even a huge group of copies is split across blocks (``df`` should
     then come straight from a file scan, whose row order is stable). Keys must be
     non-null: filter or fill them first.
+
+    ``keep_block=True`` keeps the block id column (``_blk``) in the output. A later
+    scan of those rows (or a subset) in an order that agrees with this one, such as
+    by ``pos``, can pass ``reuse_block=True`` to use the same blocks and skip sampling.
     """
     sums, mins, maxes = dict(sums or {}), dict(mins or {}), dict(maxes or {})
     nexts, prevs = list(nexts), list(prevs)
@@ -186,12 +197,15 @@ def keyed_scan(
     value_cols = {f"_v_{name}": e for name, e in {**sums, **mins, **maxes}.items()}
     base = df.withColumns(value_cols)
     tie = []
-    if ties:
+    if ties and not reuse_block:
         base = base.withColumn("_tie", F.monotonically_increasing_id())
         tie = [F.col("_tie")]
-    key = _sort_key(base, [F.col(k) for k in keys] + order_exprs + tie)
-    bounds = _block_bounds(base, key, blocks)
-    blocked = base.withColumn(BLOCK, _block_of(key, bounds) if bounds else F.lit(0))
+    if reuse_block:
+        blocked = base
+    else:
+        key = _sort_key(base, [F.col(k) for k in keys] + order_exprs + tie)
+        bounds = _block_bounds(base, key, blocks)
+        blocked = base.withColumn(BLOCK, _block_of(key, bounds) if bounds else F.lit(0))
 
     slice_w = Window.partitionBy(BLOCK, *keys).orderBy(*order_exprs, *tie)
     run = slice_w.rowsBetween(Window.unboundedPreceding, upper)
@@ -243,7 +257,9 @@ def keyed_scan(
     cond = [F.col(BLOCK) == F.col("_o_blk")] + [F.col(k) == F.col(f"_o_k_{i}") for i, k in enumerate(keys)]
     joined = local.join(offsets, on=cond, how="inner")
 
-    outputs = [F.col(c) for c in df.columns]
+    outputs = [F.col(c) for c in df.columns if not (reuse_block and c == BLOCK and not keep_block)]
+    if keep_block and not reuse_block:
+        outputs.append(F.col(BLOCK))
     outputs.append((F.col("_lpos") + F.col("_o_cnt")).alias(pos))
     for name in sums:
         o, l_ = F.col(f"_o_{name}"), F.col(f"_l_{name}")

@@ -142,12 +142,12 @@ def sessions(
     reads each row's previous time, the second numbers sessions), so one very
     active key does not land in a single task.
     """
-    with_prev = keyed_scan(df, keys, order, pos="_pos", prevs=[ts_ms])
+    with_prev = keyed_scan(df, keys, order, pos="_pos", prevs=[ts_ms], keep_block=True)
     flagged = with_prev.withColumn(
         "_new",
         F.when(~F.col("has_prev") | (F.col(ts_ms) - F.col(f"prev_{ts_ms}") > gap_ms), 1).otherwise(0),
     ).drop(f"prev_{ts_ms}", "has_prev")
-    return keyed_scan(flagged, keys, ["_pos"], sums={"session_no": F.col("_new")}, pos="_pos2", ties=False).drop(
+    return keyed_scan(flagged, keys, ["_pos"], sums={"session_no": F.col("_new")}, pos="_pos2", ties=False, reuse_block=True).drop(
         "_new", "_pos2", "_pos"
     )
 

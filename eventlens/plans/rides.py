@@ -104,14 +104,17 @@ def expiring_count_window_average(spark: SparkSession, base_dir: str, ttl_s: int
     and inside a segment events pair up two by two.
     """
     r = _rides(spark, base_dir).select("driver_id", "ride_id", "is_start", "event_time", "passenger_cnt")
-    prev = keyed_scan(r, DRIVER, ride_order(), prevs=["event_time", "ride_id", "passenger_cnt"])
+    prev = keyed_scan(r, DRIVER, ride_order(), prevs=["event_time", "ride_id", "passenger_cnt"], keep_block=True)
     starts = ~F.col("has_prev") | (
         F.unix_micros("event_time") - F.unix_micros("prev_event_time") >= F.lit(ttl_s * 1_000_000)
     )
     flagged = prev.withColumn("_start_pos", F.when(starts, F.col("pos")))
-    seg = keyed_scan(flagged, DRIVER, [F.col("pos")], maxes={"_seg_start": F.col("_start_pos")}, pos="_p2", ties=False)
+    seg = keyed_scan(
+        flagged, DRIVER, [F.col("pos")], maxes={"_seg_start": F.col("_start_pos")}, pos="_p2", ties=False,
+        reuse_block=True, keep_block=True,
+    )
     pairs = seg.where(((F.col("pos") - F.col("_seg_start")) % 2) == 1)
-    numbered_pairs = keyed_scan(pairs, DRIVER, [F.col("pos")], pos="pair_no", ties=False)
+    numbered_pairs = keyed_scan(pairs, DRIVER, [F.col("pos")], pos="pair_no", ties=False, reuse_block=True)
     return numbered_pairs.select(
         "driver_id",
         "pair_no",

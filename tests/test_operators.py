@@ -191,3 +191,19 @@ def test_bloom_summary_has_no_false_negatives(spark):
     assert res.where("k < 5000 AND NOT maybe_seen").count() == 0
     false_pos = res.where("k >= 5000 AND maybe_seen").count()
     assert false_pos < 1000
+
+
+def test_chained_scan_reusing_blocks(spark):
+    rng = random.Random(5)
+    df = spark.createDataFrame(_hot_rows(rng), "k string, t int, id int, v int, flag boolean")
+    first = keyed_scan(df, ["k"], [F.col("t"), F.col("id")], blocks=6, keep_block=True)
+    second = keyed_scan(
+        first.where("v >= 0"), ["k"], [F.col("pos")], sums={"s": F.col("v")}, pos="p2", ties=False, reuse_block=True
+    )
+    plain = keyed_scan(
+        keyed_scan(df, ["k"], [F.col("t"), F.col("id")], skew_safe=False).where("v >= 0"),
+        ["k"], [F.col("pos")], sums={"s": F.col("v")}, pos="p2", skew_safe=False,
+    )
+    cols = ["k", "t", "id", "v", "pos", "p2", "s"]
+    assert "_blk" not in second.columns
+    assert sorted(second.select(cols).collect()) == sorted(plain.select(cols).collect())
