@@ -106,6 +106,41 @@ def path_cells(x1: Column, y1: Column, x2: Column, y2: Column, area: Area = NYC)
     return F.when(dx == 0, vertical).otherwise(walked)
 
 
+def path_cell_rows(df: DataFrame, x1: str, y1: str, x2: str, y2: str, area: Area = NYC) -> DataFrame:
+    """One row per cell on the centre-to-centre path between two cells (``cell_id`` column).
+
+    The same rule as ``path_cells``, evaluated as two flat explodes (grid columns, then
+    the rows each column strip meets) over integer arithmetic, with no nested lambdas.
+    """
+    swap = F.col(x1) > F.col(x2)
+    oriented = df.select(
+        "*",
+        F.when(swap, F.col(x2)).otherwise(F.col(x1)).cast("long").alias("_ax"),
+        F.when(swap, F.col(y2)).otherwise(F.col(y1)).cast("long").alias("_ay"),
+        F.when(swap, F.col(x1)).otherwise(F.col(x2)).cast("long").alias("_bx"),
+        F.when(swap, F.col(y1)).otherwise(F.col(y2)).cast("long").alias("_by"),
+    )
+    strips = oriented.withColumn("_c", F.explode(F.sequence("_ax", "_bx")))
+    ax, ay, bx, by, c = (F.col(n) for n in ("_ax", "_ay", "_bx", "_by", "_c"))
+    dx, dy = bx - ax, by - ay
+    den = F.lit(2) * dx
+
+    def scaled_y(x2_: Column) -> Column:
+        return (F.lit(2) * ay + 1) * dx + (x2_ - F.lit(2) * ax - 1) * dy
+
+    left = F.greatest(F.lit(2) * c, F.lit(2) * ax + 1)
+    right = F.least(F.lit(2) * c + 2, F.lit(2) * bx + 1)
+    lo = F.least(scaled_y(left), scaled_y(right))
+    hi = F.greatest(scaled_y(left), scaled_y(right))
+    # A vertical path covers every row between the two cells; otherwise the strip's open y-range.
+    first_row = F.when(dx == 0, F.least(ay, by)).otherwise(F.floor(lo / den)).cast("long")
+    last_row = F.when(dx == 0, F.greatest(ay, by)).otherwise(F.ceil(hi / den) - 1).cast("long")
+    cells = strips.withColumn("_r", F.explode(F.sequence(first_row, last_row)))
+    return cells.withColumn("cell_id", (F.col("_c") + F.lit(area.cols) * F.col("_r")).cast("int")).drop(
+        "_ax", "_ay", "_bx", "_by", "_c", "_r"
+    )
+
+
 def planar_distance_km(lon: Column, lat: Column, lon0: float, lat0: float) -> Column:
     """Distance on a local flat projection: 110.25 km per degree, longitude scaled by cos(lat)."""
     dlat = lat - F.lit(lat0)

@@ -229,9 +229,12 @@ def route_cell_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
         trips.cell_id(d("end_lon"), d("end_lat")).alias("c2"),
     ).where(F.col("c1").isNotNull() & F.col("c2").isNotNull())
     cols = trips.NYC.cols
-    x1, y1 = F.pmod("c1", F.lit(cols)), (F.col("c1") / cols).cast("int")
-    x2, y2 = F.pmod("c2", F.lit(cols)), (F.col("c2") / cols).cast("int")
-    passed = cells.select("ride_id", F.explode(trips.path_cells(x1, y1, x2, y2)).alias("cell_id"))
+    ends = cells.select(
+        "ride_id",
+        F.pmod("c1", F.lit(cols)).alias("x1"), (F.col("c1") / cols).cast("int").alias("y1"),
+        F.pmod("c2", F.lit(cols)).alias("x2"), (F.col("c2") / cols).cast("int").alias("y2"),
+    )
+    passed = trips.path_cell_rows(ends, "x1", "y1", "x2", "y2")
     return passed.groupBy("cell_id").agg(F.count(F.lit(1)).alias("rides"))
 
 

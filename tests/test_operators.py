@@ -57,6 +57,13 @@ def test_path_cells_match_brute_force(spark):
     for r in got.collect():
         assert set(r.cells) == _brute_cells(r.x1, r.y1, r.x2, r.y2), (r.x1, r.y1, r.x2, r.y2)
         assert len(r.cells) == len(set(r.cells))
+    flat = trips.path_cell_rows(df.withColumn("case", F.monotonically_increasing_id()), "x1", "y1", "x2", "y2")
+    by_case = {}
+    for r in flat.collect():
+        by_case.setdefault((r.case, r.x1, r.y1, r.x2, r.y2), []).append(r.cell_id)
+    assert len(by_case) == len(cases)
+    for (_, x1, y1, x2, y2), cells in by_case.items():
+        assert sorted(cells) == sorted(_brute_cells(x1, y1, x2, y2))
 
 
 def _hot_rows(rng, n=3000):
