@@ -38,5 +38,5 @@ def maybe_contains(rows: DataFrame, key: str, filt: DataFrame, bits: int, hashes
     hit = probes.join(F.broadcast(filt), "word", "left").select(
         key, F.coalesce(F.col("bits").bitwiseAND(F.expr("shiftleft(CAST(1 AS BIGINT), _bit)")) != 0, F.lit(False)).alias("_set")
     )
-    verdict = hit.groupBy(key).agg(F.bool_and("_set").alias("maybe_seen"))
-    return rows.join(verdict, key, "left").withColumn("maybe_seen", F.coalesce("maybe_seen", F.lit(False)))
+    found = hit.groupBy(key).agg(F.bool_and("_set").alias("maybe_seen"))
+    return rows.join(found, key, "left").withColumn("maybe_seen", F.coalesce("maybe_seen", F.lit(False)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventlens import tables
 from eventlens.session import run_folder
 from eventlens.sinks import jdbc
+from eventlens.sinks.versioned import read_batches
 from eventlens.streaming import jobs
 from eventlens.streaming.runner import drain
 
@@ -33,7 +34,7 @@ def arrival_time_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "arrival_time_stamp")
     stream = tables.load_stream(spark, base_dir, "user_actions").select("action_id", "arrival_ms")
     drain(jobs.to_batch_folders(jobs.stamp_arrival(stream), f"{folder}/out", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/out").select("action_id", "arrival_ms", "proc_time")
+    return read_batches(spark, f"{folder}/out").select("action_id", "arrival_ms", "proc_time")
 
 
 RESTART_SAFE_ACTION_COUNTS_SQL = """
@@ -64,7 +65,7 @@ def bloom_dedup_actions(spark: SparkSession, base_dir: str) -> DataFrame:
         "action_id", "user_id", "ts_ms", "action", "arrival_ms"
     )
     drain(jobs.bloom_dedup_writer(stream, f"{folder}/state", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/state/out").select("action_id", "user_id", "ts_ms", "action", "arrival_ms")
+    return read_batches(spark, f"{folder}/state/out").select("action_id", "user_id", "ts_ms", "action", "arrival_ms")
 
 
 TOPIC_LINE_RELAY_SQL = "SELECT line_id, line FROM text_lines"
@@ -75,7 +76,7 @@ def topic_line_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "topic_line_relay")
     lines = tables.load_stream(spark, base_dir, "text_lines").select("line_id", "line")
     drain(jobs.relay_writer(lines, f"{folder}/out", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/out").select("line_id", "line")
+    return read_batches(spark, f"{folder}/out").select("line_id", "line")
 
 
 ORDER_TABLE_DDL = """

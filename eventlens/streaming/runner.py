@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventlens.sinks.versioned import batch_writer
+
 
 def drain(writer: DataStreamWriter, timeout_s: float = 600.0) -> StreamingQuery:
     """Start ``writer`` with an ``availableNow`` trigger and wait until it has read everything.
@@ -28,23 +30,10 @@ def drain(writer: DataStreamWriter, timeout_s: float = 600.0) -> StreamingQuery:
 
 
 def batch_partition_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch into its own ``batch_id`` folder.
+    """A ``foreachBatch`` function writing each micro-batch attempt to its own new folder.
 
-    A re-run of the same batch after a restart replaces that folder (dynamic
-    partition overwrite) instead of adding copies, so the output is exactly once
-    when the query keeps its checkpoint.
+    A batch replayed after a restart writes a second attempt instead of overwriting
+    the first; readers (``eventlens.sinks.versioned.read_batches``) take one committed
+    attempt per batch, so the output is exactly once when the query keeps its checkpoint.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import functions as F
-
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .format(fmt)
-            .save(path)
-        )
-
-    return write
+    return batch_writer(path, fmt)

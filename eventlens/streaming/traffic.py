@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import ms_to_ts, utc8_day, ts_to_ms
 from eventlens.operators.traffic import daily_totals
+from eventlens.sinks.versioned import read_batches
 from eventlens.streaming.runner import batch_partition_writer
 
 
@@ -59,6 +60,6 @@ def start_daily_pv_uv(
 
 def read_daily_pv_uv(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-day ``(day, pv, uv, uv2)`` from the update rows written so far."""
-    updates = spark.read.parquet(out_dir)
+    updates = read_batches(spark, out_dir)
     latest = updates.groupBy("day", "user").agg(F.max_by("views", "batch_id").alias("views"))
     return daily_totals(latest)

@@ -29,9 +29,9 @@ def test_word_counts_lower_and_kept_case(spark):
     lines = spark.createDataFrame([("Hello World Spark",), ("hello world spark",)] * 2, "line string")
     lower = lines.select(F.explode(tokens("line")).alias("w")).groupBy("w").count().collect()
     assert sorted((r.w, r["count"]) for r in lower) == [("hello", 4), ("spark", 4), ("world", 4)]
-    words = spark.createDataFrame([("hello",), ("world",), ("hello",), ("flink",)], "w string")
+    words = spark.createDataFrame([("hello",), ("world",), ("hello",), ("spark",)], "w string")
     kept = {r.w: r["count"] for r in words.groupBy("w").count().collect()}
-    assert kept == {"hello": 2, "world": 1, "flink": 1}
+    assert kept == {"hello": 2, "world": 1, "spark": 1}
 
 
 def test_running_reduce_passes_field_once(spark):

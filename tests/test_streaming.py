@@ -13,6 +13,7 @@ from eventlens import tables
 from eventlens.operators import changelog
 from eventlens.plans import actions
 from eventlens.sinks import jdbc
+from eventlens.sinks.versioned import read_batches
 from eventlens.streaming import jobs
 from eventlens.streaming.runner import drain
 from tests.conftest import spark_rows
@@ -65,7 +66,7 @@ def test_bloom_dedup_over_batches_equals_first_delivery(spark, odd_dir):
     _undo_last_commit(f"{work}/ck")
     stream = _stream_of(spark, "user_actions", f"{work}/src").select(*cols)
     drain(jobs.bloom_dedup_writer(stream, f"{work}/state", f"{work}/ck", bits=1 << 10, hashes=3))
-    got = spark.read.parquet(f"{work}/state/out").select(*cols)
+    got = read_batches(spark, f"{work}/state/out").select(*cols)
     want = actions.action_dedup_first(spark, odd_dir).select(*cols)
     assert spark_rows(got) == spark_rows(want)
 
@@ -83,7 +84,7 @@ def test_relay_restart_loses_and_repeats_nothing(spark, odd_dir):
     for f in files[1:]:
         os.link(f, f"{work}/src/{os.path.basename(f)}")
     drain(jobs.relay_writer(lines(), f"{work}/out", f"{work}/ck"))
-    got = spark.read.parquet(f"{work}/out").select("line_id", "line")
+    got = read_batches(spark, f"{work}/out").select("line_id", "line")
     assert got.count() == got.select("line_id").distinct().count()
     assert spark_rows(got) == spark_rows(tables.load(spark, odd_dir, "text_lines").select("line_id", "line"))
 
@@ -174,7 +175,7 @@ def test_enrichment_stream_equals_batch(spark, odd_dir):
 
     drain(jobs.enrich_writer(decoded, dims, f"{work}/out", f"{work}/ck", orders.enrich_orders))
     want = orders.order_lookup_enrichment(spark, odd_dir)
-    got = spark.read.parquet(f"{work}/out")
+    got = read_batches(spark, f"{work}/out")
     assert spark_rows(got, want.columns) == spark_rows(want)
 
 
@@ -193,7 +194,7 @@ def test_top3_of_closed_windows_is_part_of_the_batch_ranking(spark, mid_dir):
         .agg(F.sum("amount").cast("decimal(20,2)").alias("revenue"))
     )
     drain(jobs.closed_window_top_n_writer(totals, f"{work}/out", f"{work}/ck", [F.col("revenue").desc(), F.col("category")], 3))
-    got = spark.read.parquet(f"{work}/out").select(
+    got = read_batches(spark, f"{work}/out").select(
         F.col("window.end").alias("window_end"), F.col("rank").cast("int").alias("rank"), "category", "revenue"
     )
     want = act.category_revenue_top3(spark, mid_dir)
