@@ -200,3 +200,16 @@ def test_top3_of_closed_windows_is_part_of_the_batch_ranking(spark, mid_dir):
     want = act.category_revenue_top3(spark, mid_dir)
     assert got.count() > 0
     assert got.subtract(want).count() == 0
+
+
+def test_sliding_word_count_stream_equals_batch(spark, odd_dir):
+    from eventlens.plans import text
+
+    work = tempfile.mkdtemp(prefix="words-", dir="/tmp")
+    _split(spark, odd_dir, "text_lines", "arrival_ts", 3, f"{work}/src")
+    lines = _stream_of(spark, "text_lines", f"{work}/src")
+    # A lateness longer than the table's span, so no line is dropped and the result equals the batch one.
+    drain(jobs.sliding_word_count_writer(lines, f"{work}/out", f"{work}/ck", lateness="3650 days"))
+    got = jobs.read_latest_counts(spark, f"{work}/out")
+    want = text.sliding_word_count(spark, odd_dir)
+    assert spark_rows(got, want.columns) == spark_rows(want)
