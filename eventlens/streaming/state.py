@@ -20,6 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keyed state processors need the RocksDB state store; select it for this session's new queries."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("ride_id", T.LongType()),
@@ -100,6 +110,7 @@ class RideAlertProcessor(StatefulProcessor):
 
 def ride_alerts(rides: DataFrame, delay: str = "60 seconds", limit_ms: int = 2 * 3_600_000) -> DataFrame:
     """Streaming ride alerts with a watermark ``delay`` behind the highest event time seen."""
+    use_rocksdb_state(rides.sparkSession)
     return (
         rides.withWatermark("event_time", delay)
         .groupBy("ride_id")
@@ -182,6 +193,7 @@ class ExpiringPairProcessor(StatefulProcessor):
 
 def expiring_pairs(rides: DataFrame, delay: str = "10 seconds", ttl_ms: int = 10_000) -> DataFrame:
     """Streaming count-of-two means per driver with an expiring pending event."""
+    use_rocksdb_state(rides.sparkSession)
     return (
         rides.withWatermark("event_time", delay)
         .groupBy("driver_id")

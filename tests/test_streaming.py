@@ -213,3 +213,31 @@ def test_sliding_word_count_stream_equals_batch(spark, odd_dir):
     got = jobs.read_latest_counts(spark, f"{work}/out")
     want = text.sliding_word_count(spark, odd_dir)
     assert spark_rows(got, want.columns) == spark_rows(want)
+
+
+def test_time_bounded_stream_join_equals_batch_join(spark, odd_dir):
+    from eventlens.operators.stream_joins import stream_equi_join
+
+    items = tables.load(spark, odd_dir, "item_feed").where(F.col("item_type").isNotNull())
+    even = items.where(F.col("item_id") % 2 == 0).select(
+        F.col("item_id").alias("even_id"), "item_type", F.col("emit_ts").alias("left_ts")
+    )
+    odd = items.where(F.col("item_id") % 2 != 0).select(
+        F.col("item_id").alias("odd_id"), "item_type", F.col("emit_ts").alias("right_ts")
+    )
+    want = stream_equi_join(even, odd, ["item_type"]).where(
+        F.abs(F.unix_seconds("left_ts") - F.unix_seconds("right_ts")) <= 600
+    )
+    work = tempfile.mkdtemp(prefix="sjoin-", dir="/tmp")
+    src = tables.load_stream(spark, odd_dir, "item_feed").where(F.col("item_type").isNotNull())
+    s_even = src.where(F.col("item_id") % 2 == 0).select(
+        F.col("item_id").alias("even_id"), "item_type", F.col("emit_ts").alias("left_ts")
+    )
+    s_odd = src.where(F.col("item_id") % 2 != 0).select(
+        F.col("item_id").alias("odd_id"), "item_type", F.col("emit_ts").alias("right_ts")
+    )
+    joined = stream_equi_join(s_even, s_odd, ["item_type"], within="10 minutes")
+    drain(joined.writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/ck"))
+    got = spark.read.parquet(f"{work}/out")
+    cols = ["item_type", "even_id", "odd_id", "left_ts", "right_ts"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)
