@@ -71,7 +71,7 @@ def _estimated_rows(df: DataFrame) -> int:
     return max(1, int(str(stats.sizeInBytes())) // width)
 
 
-def _block_bounds(df: DataFrame, key: Column, blocks: int | None) -> list[Column]:
+def _block_bounds(df: DataFrame, key: Column, blocks: int | None, min_blocks: int = 1) -> list[Column]:
     """Sorted struct literals cutting ``key`` order into about ``blocks`` equal blocks.
 
     The sample fraction comes from the optimizer's size estimate; if the sample
@@ -83,7 +83,7 @@ def _block_bounds(df: DataFrame, key: Column, blocks: int | None) -> list[Column
     per_block = int(spark.conf.get(ROWS_PER_BLOCK_CONF, str(ROWS_PER_BLOCK)))
     # Blocks only matter once a key could outgrow one task: below one block's worth of
     # rows there is a single block and no sampling job at all.
-    n = blocks or math.ceil(est / per_block)
+    n = blocks or max(min_blocks, math.ceil(est / per_block))
     n = min(n, MAX_BLOCKS)
     if n <= 1:
         return []
@@ -174,6 +174,25 @@ def keyed_scan(
     nexts, prevs = list(nexts), list(prevs)
     order_exprs = _sort_exprs(order)
     upper = Window.currentRow if inclusive else -1
+
+    value_cols = {f"_v_{name}": e for name, e in {**sums, **mins, **maxes}.items()}
+    base = df.withColumns(value_cols)
+    tie = []
+    bounds: list[Column] = []
+    if reuse_block and BLOCK not in df.columns:
+        # The earlier scan was a single block (a plain per-key window): so is this one.
+        skew_safe, reuse_block = False, False
+    if skew_safe and not reuse_block:
+        if ties:
+            base = base.withColumn("_tie", F.monotonically_increasing_id())
+            tie = [F.col("_tie")]
+        key = _sort_key(base, [F.col(k) for k in keys] + order_exprs + tie)
+        # Without a key, one block would be one task: always cut at least one block per shuffle partition.
+        floor_blocks = 1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bounds = _block_bounds(base, key, blocks, floor_blocks)
+        # A keyed scan that fits in one block is a plain per-key window (hash-partitioned by key).
+        if not bounds and keys:
+            skew_safe = False
     if not skew_safe:
         w = Window.partitionBy(*keys).orderBy(*order_exprs)
         run = w.rowsBetween(Window.unboundedPreceding, upper)
@@ -192,19 +211,13 @@ def keyed_scan(
             out = out.withColumn("has_next", F.lead(F.lit(True)).over(w).isNotNull())
         if prevs:
             out = out.withColumn("has_prev", F.col(pos) > 1)
+        if BLOCK in out.columns and not keep_block:
+            out = out.drop(BLOCK)
         return out
 
-    value_cols = {f"_v_{name}": e for name, e in {**sums, **mins, **maxes}.items()}
-    base = df.withColumns(value_cols)
-    tie = []
-    if ties and not reuse_block:
-        base = base.withColumn("_tie", F.monotonically_increasing_id())
-        tie = [F.col("_tie")]
     if reuse_block:
         blocked = base
     else:
-        key = _sort_key(base, [F.col(k) for k in keys] + order_exprs + tie)
-        bounds = _block_bounds(base, key, blocks)
         blocked = base.withColumn(BLOCK, _block_of(key, bounds) if bounds else F.lit(0))
 
     slice_w = Window.partitionBy(BLOCK, *keys).orderBy(*order_exprs, *tie)
