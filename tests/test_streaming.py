@@ -24,6 +24,10 @@ def _split(spark, base_dir, name, order_col, parts, folder):
     df = tables.load(spark, base_dir, name).repartitionByRange(parts, order_col).sortWithinPartitions(order_col)
     df.write.parquet(folder)
     files = sorted(glob.glob(f"{folder}/part-*.parquet"))
+    # The file stream reads files in modification-time order: make it the range order.
+    base = os.path.getmtime(files[0]) - 1000
+    for i, f in enumerate(files):
+        os.utime(f, (base + i, base + i))
     return files
 
 
