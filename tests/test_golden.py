@@ -103,3 +103,17 @@ def test_tumbling_windows_with_a_3s_watermark(spark):
         windows.setdefault(((base + s) // 5) * 5, []).append(s)
     assert got == {ws: joined(secs) for ws, secs in windows.items()}
     assert got[w0] == joined([0, 3, 4, 2, 1])
+
+
+def test_hat_then_shoes_with_small_buckets(spark):
+    # Made-up sequence with several hats before and between shoe pairs; tiny buckets force many of them.
+    seq = ["hat", "hat", "shoes", "shoes", "hat", "x", "hat", "shoes", "shoes", "shoes"]
+    df = _search(spark, [("u", p) for p in seq])
+    m = pat.any_then_adjacent_pair(
+        df, ["user"], [F.col("i")], F.col("product") == "hat", F.col("product") == "shoes", ["i"], bucket=2
+    ).collect()
+    got = sorted((r.a_i, r.i, r.next_i) for r in m)
+    hats = [i for i, p in enumerate(seq) if p == "hat"]
+    pairs = [i for i in range(len(seq) - 1) if seq[i] == seq[i + 1] == "shoes"]
+    want = sorted((h, j, j + 1) for j in pairs for h in hats if h < j)
+    assert got == want
