@@ -155,3 +155,80 @@ def order_cdc_upsert_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = tables.load_stream(spark, base_dir, "order_changes", files_per_trigger=1)
     drain(jobs.upsert_topic_writer(changes, f"{folder}/topic", f"{folder}/checkpoint"))
     return jobs.read_upsert_topic(spark, f"{folder}/topic")
+
+
+def expiring_count_window_average_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming count-of-two means per driver whose pending event expires by an event-time timer."""
+    from eventlens.streaming.state import expiring_pairs
+
+    folder = run_folder(spark, "expiring_count_window_average_stream")
+    rides = tables.load_stream(spark, base_dir, "ride_events").select(
+        "driver_id", "ride_id", "is_start", "event_time", "passenger_cnt"
+    )
+    writer = (
+        expiring_pairs(rides)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{folder}/pairs")
+        .option("checkpointLocation", f"{folder}/checkpoint")
+    )
+    drain(writer)
+    return spark.read.parquet(f"{folder}/pairs").select("driver_id", "pair_no", "first_ride_id", "mean_passengers")
+
+
+def order_lookup_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order messages enriched per micro-batch with status and customer tables read fresh for that batch."""
+    from eventlens.plans.orders import enrich_orders
+    from eventlens.sources import topics
+
+    folder = run_folder(spark, "order_lookup_enrichment_stream")
+    v = F.col("v")
+    messages = tables.load_stream(spark, base_dir, "order_messages")
+    orders = messages.withColumn("v", topics.payload("msg_value")).where(topics.is_object(v)).select(
+        "kafka_partition",
+        "kafka_offset",
+        F.col("record_ts").alias("event_time"),
+        topics.json_integer(v, "order_id").alias("order_id"),
+        topics.json_integer(v, "order_status", "tinyint").alias("order_status"),
+        topics.json_integer(v, "customer_id").alias("customer_id"),
+    )
+
+    def dims():
+        return tables.load(spark, base_dir, "order_status_dim"), tables.load(spark, base_dir, "customer_dim")
+
+    drain(jobs.enrich_writer(orders, dims, f"{folder}/out", f"{folder}/checkpoint", enrich_orders))
+    return read_batches(spark, f"{folder}/out").select(
+        "kafka_partition", "kafka_offset", "event_time", "order_id", "order_status", "status_value", "customer_id", "name"
+    )
+
+
+def sliding_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running word counts over 5 s windows sliding every second, from lines streamed as arriving files."""
+    folder = run_folder(spark, "sliding_word_count_stream")
+    lines = tables.load_stream(spark, base_dir, "text_lines", files_per_trigger=1)
+    drain(jobs.sliding_word_count_writer(lines, f"{folder}/out", f"{folder}/checkpoint"))
+    return jobs.read_latest_counts(spark, f"{folder}/out").select(
+        "window_start", "window_end", "word", F.col("cnt").cast("long").alias("cnt")
+    )
+
+
+def category_revenue_top3_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The top three categories of each closed 60 s window (every 10 s), ranked once the window is complete."""
+    from eventlens.functions.columns import norm_action
+
+    folder = run_folder(spark, "category_revenue_top3_stream")
+    actions = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=1)
+    purchases = actions.where(
+        (norm_action() == "purchase") & F.col("ts_ms").isNotNull() & F.col("category").isNotNull()
+        & F.col("amount").isNotNull()
+    ).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    totals = (
+        purchases.withWatermark("event_time", "1 minute")
+        .groupBy(F.window("event_time", "60 seconds", "10 seconds"), "category")
+        .agg(F.sum("amount").cast("decimal(20,2)").alias("revenue"))
+    )
+    order = [F.col("revenue").desc(), F.col("category")]
+    drain(jobs.closed_window_top_n_writer(totals, f"{folder}/out", f"{folder}/checkpoint", order, 3))
+    return read_batches(spark, f"{folder}/out").select(
+        F.col("window.end").alias("window_end"), F.col("rank").cast("int").alias("rank"), "category", "revenue"
+    )

@@ -245,3 +245,13 @@ def test_time_bounded_stream_join_equals_batch_join(spark, odd_dir):
     got = spark.read.parquet(f"{work}/out")
     cols = ["item_type", "even_id", "odd_id", "left_ts", "right_ts"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_top3_stream_job_ranks_only_closed_windows(spark, mid_dir):
+    from eventlens.plans import actions as act
+    from eventlens.plans import streams
+
+    got = streams.category_revenue_top3_stream(spark, mid_dir)
+    want = act.category_revenue_top3(spark, mid_dir)
+    assert got.count() > 0
+    assert got.subtract(want).count() == 0
