@@ -10,7 +10,6 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.operators import patterns as pat
 from eventlens.operators import trips
