@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -30,11 +31,12 @@ def use_rocksdb_state(spark) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+# Times cross into Python as epoch milliseconds, so results do not depend on the session time zone.
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("ride_id", T.LongType()),
         T.StructField("driver_id", T.LongType()),
-        T.StructField("start_time", T.TimestampType()),
+        T.StructField("start_ms", T.LongType()),
         T.StructField("reason", T.StringType()),
     ]
 )
@@ -56,14 +58,7 @@ class RideAlertProcessor(StatefulProcessor):
         )
 
     def _alert(self, ride_id: int, driver_id: int, start_ms: int, reason: str) -> pd.DataFrame:
-        return pd.DataFrame(
-            {
-                "ride_id": [ride_id],
-                "driver_id": [driver_id],
-                "start_time": [pd.Timestamp(start_ms, unit="ms", tz="UTC")],
-                "reason": [reason],
-            }
-        )
+        return pd.DataFrame({"ride_id": [ride_id], "driver_id": [driver_id], "start_ms": [start_ms], "reason": [reason]})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         ride_id = key[0]
@@ -72,8 +67,8 @@ class RideAlertProcessor(StatefulProcessor):
         end_ms = self.ends.getValue(("end",))[0] if self.ends.containsKey(("end",)) else None
         had_start, had_end = start is not None, end_ms is not None
         for pdf in rows:
-            for is_start, t, driver_id in zip(pdf["is_start"], pdf["event_time"], pdf["driver_id"]):
-                ms = int(pd.Timestamp(t).value // 1_000_000)
+            for is_start, ms, driver_id in zip(pdf["is_start"], pdf["event_ms"], pdf["driver_id"]):
+                ms = int(ms)
                 if is_start and start is None:
                     start = (ms, int(driver_id))
                 elif not is_start and end_ms is None:
@@ -109,10 +104,14 @@ class RideAlertProcessor(StatefulProcessor):
 
 
 def ride_alerts(rides: DataFrame, delay: str = "60 seconds", limit_ms: int = 2 * 3_600_000) -> DataFrame:
-    """Streaming ride alerts with a watermark ``delay`` behind the highest event time seen."""
+    """Streaming ride alerts with a watermark ``delay`` behind the highest event time seen.
+
+    Output: ``ride_id``, ``driver_id``, ``start_time``, ``reason``.
+    """
     use_rocksdb_state(rides.sparkSession)
-    return (
+    alerts = (
         rides.withWatermark("event_time", delay)
+        .withColumn("event_ms", F.unix_millis("event_time"))
         .groupBy("ride_id")
         .transformWithStateInPandas(
             statefulProcessor=RideAlertProcessor(limit_ms),
@@ -121,6 +120,7 @@ def ride_alerts(rides: DataFrame, delay: str = "60 seconds", limit_ms: int = 2 *
             timeMode="EventTime",
         )
     )
+    return alerts.select("ride_id", "driver_id", F.timestamp_millis("start_ms").alias("start_time"), "reason")
 
 
 PAIR_SCHEMA = T.StructType(
@@ -159,7 +159,7 @@ class ExpiringPairProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         driver_id = key[0]
         batch = pd.concat(list(rows), ignore_index=True)
-        batch["_ms"] = batch["event_time"].map(lambda t: int(pd.Timestamp(t).value // 1_000_000))
+        batch["_ms"] = batch["event_ms"].astype("int64")
         batch["_end_first"] = ~batch["is_start"].astype(bool)
         batch = batch.sort_values(["_ms", "_end_first", "ride_id"], kind="mergesort")
         pairs = self.count.get()[0] if self.count.exists() else 0
@@ -196,6 +196,7 @@ def expiring_pairs(rides: DataFrame, delay: str = "10 seconds", ttl_ms: int = 10
     use_rocksdb_state(rides.sparkSession)
     return (
         rides.withWatermark("event_time", delay)
+        .withColumn("event_ms", F.unix_millis("event_time"))
         .groupBy("driver_id")
         .transformWithStateInPandas(
             statefulProcessor=ExpiringPairProcessor(ttl_ms),

@@ -255,3 +255,19 @@ def test_top3_stream_job_ranks_only_closed_windows(spark, mid_dir):
     want = act.category_revenue_top3(spark, mid_dir)
     assert got.count() > 0
     assert got.subtract(want).count() == 0
+
+
+def test_stateful_alerts_do_not_depend_on_the_session_zone(spark, odd_dir):
+    from eventlens.plans import rides, udfs
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        streamed = udfs.udf_stateful(spark, odd_dir)
+        batch = rides.long_ride_alerts(spark, odd_dir)
+        got = streamed.select("ride_id", F.unix_millis("start_time").alias("ms"), "reason")
+        want = batch.select("ride_id", F.unix_millis("start_time").alias("ms"), "reason")
+        assert got.count() > 0
+        assert got.subtract(want).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
