@@ -57,3 +57,13 @@ def parse_csv_lines(lines: DataFrame, line: str, names: Sequence[str]) -> DataFr
 def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """JSON lines with a declared schema in fail-fast mode: the first bad line fails the job."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+def stream_text_files(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files as they arrive in ``folder``: ``arrival_ts`` (the file's modification
+    time) and ``line``. Feeds line-based streaming jobs such as the sliding word counts."""
+    reader = spark.readStream.format("text")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    lines = reader.load(folder)
+    return lines.select(F.col("_metadata.file_modification_time").alias("arrival_ts"), F.col("value").alias("line"))

@@ -271,3 +271,22 @@ def test_stateful_alerts_do_not_depend_on_the_session_zone(spark, odd_dir):
         assert got.subtract(want).count() == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_sliding_word_count_from_arriving_text_files(spark):
+    from eventlens.sources.files import stream_text_files
+
+    work = tempfile.mkdtemp(prefix="txt-", dir="/tmp")
+    os.makedirs(f"{work}/in")
+    # Made-up lines in two files that arrive two seconds apart.
+    for i, text_ in enumerate(["the cat sat\nThe dog", "a cat"]):
+        path = f"{work}/in/f{i}.txt"
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text_ + "\n")
+        os.utime(path, (1_700_000_000 + 2 * i, 1_700_000_000 + 2 * i))
+    lines = stream_text_files(spark, f"{work}/in", files_per_trigger=1)
+    drain(jobs.sliding_word_count_writer(lines, f"{work}/out", f"{work}/ck", lateness="3650 days"))
+    got = jobs.read_latest_counts(spark, f"{work}/out").where("word = 'cat'")
+    # Each arrival second lies in five 5 s windows; windows holding both seconds count 2 cats.
+    counts = sorted(r.cnt for r in got.collect())
+    assert counts == [1, 1, 1, 1, 2, 2, 2]
