@@ -65,7 +65,7 @@ PAYMENT_THRESHOLD_ALERTS_SQL = PAYMENT_CUMULATIVE_TOTALS_SQL + "SELECT * FROM c
 PAYMENT_CUMULATIVE_TOTALS_SQL = PAYMENT_CUMULATIVE_TOTALS_SQL + "SELECT * FROM c"
 
 
-def payment_threshold_alerts(spark: SparkSession, base_dir: str, limit: int = 10_000, log: bool = False) -> DataFrame:
+def payment_threshold_alerts(spark: SparkSession, base_dir: str, limit: int = 10_000, log: bool = True) -> DataFrame:
     """Cumulative payment windows whose money sum is strictly above ``limit``.
 
     With ``log=True`` each reported window is also written to the executor logs as one alert line.

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 LOGGER = "eventlens.alerts"
 
 
-def log_rows(df: DataFrame, label: str, logger: str = LOGGER) -> None:
-    """Write one ``label: row`` line per row to the Python logger on the executors."""
+def log_rows(df: DataFrame, label: str, logger: str = LOGGER, level: int = logging.INFO) -> None:
+    """Write one ``label: row`` line per row to the Python logger on the executors.
+
+    Lines are logged at ``level`` (INFO by default, so they appear once the executors'
+    logging is configured to show them).
+    """
 
     def write(rows) -> None:
         log = logging.getLogger(logger)
         for row in rows:
-            log.warning("%s: %s", label, row.asDict())
+            log.log(level, "%s: %s", label, row.asDict())
 
     df.foreachPartition(write)
 

@@ -102,3 +102,16 @@ def test_record_text_and_dimension_broadcast(spark):
     dim = spark.createDataFrame([(1, "a"), (3, "c")], "k int, label string")
     out = sorted((r.k, r.label) for r in broadcast_dim_join(facts, dim, ["k"]).collect())
     assert out == [(1, "a"), (2, None), (3, "c")]
+
+
+def test_jdbc_range_reads_return_every_row_once(spark, odd_dir):
+    from eventlens.sources.jdbc import read_table_in_ranges
+
+    url = "jdbc:derby:memory:ranges_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    customers = tables.load(spark, odd_dir, "customer_dim")
+    customers.toDF("ID", "NAME").write.jdbc(url, "CUSTOMERS", properties=props)
+    want = sorted((r.id, r.name) for r in customers.collect())
+    for parts in (1, 3, 7):
+        got = read_table_in_ranges(spark, url, "CUSTOMERS", "ID", parts, props)
+        assert sorted((r.id, r.name) for r in got.collect()) == want
