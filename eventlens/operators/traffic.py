@@ -24,11 +24,17 @@ def day_user_views(df: DataFrame, day: Column, user: str | Column) -> DataFrame:
 
 
 def user_dictionary(users: DataFrame, user: str = "user") -> DataFrame:
-    """Map each distinct non-null user to a unique non-negative integer ``uid``."""
+    """Map each distinct non-null user to a unique non-negative integer ``uid``.
+
+    Users are hash-partitioned by the distinct step and sorted inside each partition
+    before numbering, so a partition recomputed after a lost executor gets the same
+    ids again (ids are unique across partitions by construction).
+    """
     return (
         users.where(F.col(user).isNotNull())
         .select(user)
         .distinct()
+        .sortWithinPartitions(user)
         .withColumn("uid", F.monotonically_increasing_id())
     )
 
