@@ -22,6 +22,7 @@ from eventlens.functions.columns import utc8_day
 
 def test_text_csv_and_json_files_round_trip(spark):
     work = tempfile.mkdtemp(prefix="files-", dir="/tmp")
+    # Made-up text lines, including an empty and a padded one.
     with open(f"{work}/lines.txt", "w", encoding="utf-8") as fh:
         fh.write("first line\n\n  spaced  \nCJK 字\n")
     assert [r.value for r in files.scan_text(spark, f"{work}/lines.txt").collect()] == ["first line", "", "  spaced  ", "CJK 字"]
@@ -34,6 +35,7 @@ def test_text_csv_and_json_files_round_trip(spark):
     good = [(r.name, r.n, r.tag) for r in rows if r._bad_line is None]
     assert ("a", "1", "x") in good and ("b,c", "2", "y") in good
 
+    # Made-up order lines: one complete, one with a missing field.
     with open(f"{work}/orders.json", "w", encoding="utf-8") as fh:
         fh.write(json.dumps({"order_no": 1, "order_status": 2}) + "\n" + json.dumps({"order_no": 2}) + "\n")
     js = T.StructType([T.StructField("order_no", T.LongType()), T.StructField("order_status", T.IntegerType())])
