@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import tables
+from eventlens.tables import FILES_PER_TRIGGER
 from eventlens.functions.columns import floor_ms, ms_to_ts, norm_action, utc8_day
 from eventlens.operators import evictors as evict
 from eventlens.operators import traffic
@@ -43,7 +44,7 @@ def daily_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
     changed counts every trigger; the final per-day totals are returned.
     """
     folder = run_folder(spark, "daily_pv_uv")
-    actions = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=1)
+    actions = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=FILES_PER_TRIGGER)
     writer = traffic_stream.start_daily_pv_uv(actions, f"{folder}/updates", f"{folder}/checkpoint")
     drain(writer)
     return traffic_stream.read_daily_pv_uv(spark, f"{folder}/updates")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import tables
+from eventlens.tables import FILES_PER_TRIGGER
 from eventlens.session import run_folder
 from eventlens.sinks import jdbc
 from eventlens.sinks.versioned import read_batches
@@ -46,7 +47,7 @@ FROM user_actions WHERE ts_ms IS NOT NULL GROUP BY 1, 2
 def restart_safe_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming counts per UTC day and action into a batch-partitioned table, exactly once."""
     folder = run_folder(spark, "restart_safe_action_counts")
-    stream = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=1)
+    stream = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=FILES_PER_TRIGGER)
     drain(jobs.daily_action_counts_writer(stream, f"{folder}/counts", f"{folder}/checkpoint"))
     return jobs.read_daily_action_counts(spark, f"{folder}/counts")
 
@@ -61,7 +62,7 @@ WHERE rn = 1
 def bloom_dedup_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming de-duplication by action id with a Bloom summary confirmed by an exact id store."""
     folder = run_folder(spark, "bloom_dedup_actions")
-    stream = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=1).select(
+    stream = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=FILES_PER_TRIGGER).select(
         "action_id", "user_id", "ts_ms", "action", "arrival_ms"
     )
     drain(jobs.bloom_dedup_writer(stream, f"{folder}/state", f"{folder}/checkpoint"))
@@ -110,7 +111,7 @@ def order_cdc_replicate_jdbc(spark: SparkSession, base_dir: str, url: str | None
     driver = (properties or {}).get("driver")
     jdbc.try_execute(spark, url, ORDER_TABLE_DDL.format(table=table), properties, driver)
     folder = run_folder(spark, "order_cdc_replicate_jdbc")
-    changes = tables.load_stream(spark, base_dir, "order_changes", files_per_trigger=1)
+    changes = tables.load_stream(spark, base_dir, "order_changes", files_per_trigger=FILES_PER_TRIGGER)
     drain(jobs.replicate_writer(changes, url, table, f"{folder}/checkpoint", properties=properties, driver=driver))
     target = jdbc.read_table(spark, url, table, properties)
     return target.where(F.col("deleted") == 0).select(
@@ -152,7 +153,7 @@ FROM l
 def order_cdc_upsert_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the order change feed as upsert records keyed by order id; returns the latest record per key."""
     folder = run_folder(spark, "order_cdc_upsert_topic")
-    changes = tables.load_stream(spark, base_dir, "order_changes", files_per_trigger=1)
+    changes = tables.load_stream(spark, base_dir, "order_changes", files_per_trigger=FILES_PER_TRIGGER)
     drain(jobs.upsert_topic_writer(changes, f"{folder}/topic", f"{folder}/checkpoint"))
     return jobs.read_upsert_topic(spark, f"{folder}/topic")
 
@@ -205,7 +206,7 @@ def order_lookup_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFr
 def sliding_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running word counts over 5 s windows sliding every second, from lines streamed as arriving files."""
     folder = run_folder(spark, "sliding_word_count_stream")
-    lines = tables.load_stream(spark, base_dir, "text_lines", files_per_trigger=1)
+    lines = tables.load_stream(spark, base_dir, "text_lines", files_per_trigger=FILES_PER_TRIGGER)
     drain(jobs.sliding_word_count_writer(lines, f"{folder}/out", f"{folder}/checkpoint"))
     return jobs.read_latest_counts(spark, f"{folder}/out").select(
         "window_start", "window_end", "word", F.col("cnt").cast("long").alias("cnt")
@@ -217,7 +218,7 @@ def category_revenue_top3_stream(spark: SparkSession, base_dir: str) -> DataFram
     from eventlens.functions.columns import norm_action
 
     folder = run_folder(spark, "category_revenue_top3_stream")
-    actions = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=1)
+    actions = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=FILES_PER_TRIGGER)
     purchases = actions.where(
         (norm_action() == "purchase") & F.col("ts_ms").isNotNull() & F.col("category").isNotNull()
         & F.col("amount").isNotNull()

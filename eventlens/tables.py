@@ -105,6 +105,11 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Upper bound on files read per micro-batch by the streaming jobs: large inputs are consumed
+# in bounded batches instead of one huge one (or thousands of one-file batches).
+FILES_PER_TRIGGER = 1000
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` under ``base_dir`` (one Parquet dataset per table)."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -124,8 +129,13 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def load_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of arriving Parquet files, with its declared schema."""
+def load_stream(
+    spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
+    """Read table ``name`` as a stream of arriving Parquet files, with its declared schema.
+
+    At most ``files_per_trigger`` files go into one micro-batch (None: no limit).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
