@@ -75,3 +75,28 @@ def test_cumulative_windows_match_brute_force(spark, payments):
             inside = [(i, m) for t, i, m in payments if d <= t < end]
             want[(d, end)] = (sum(m for _, m in inside), len({i for i, _ in inside}))
     assert got == want
+
+
+# Rows of (key, time, id, value); key "hot" dominates, and repeated rows stand for copies.
+scan_rows = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 30), st.integers(0, 5), st.integers(-3, 9)),
+    min_size=1,
+    max_size=120,
+)
+
+
+@SETTINGS
+@given(scan_rows, st.integers(2, 9), st.booleans())
+def test_balanced_scan_equals_plain_window(spark, rows, blocks, inclusive):
+    from eventlens.operators.sequence import keyed_scan
+
+    # Rows equal in (key, time, id) are made identical, as copies are.
+    seen = {}
+    rows = [(k, t, i, seen.setdefault((k, t, i), v)) for k, t, i, v in rows]
+    df = spark.createDataFrame(rows, "k string, t int, i int, v int")
+    kw = dict(sums={"s": F.col("v")}, maxes={"m": F.col("v")}, nexts=["v"], prevs=["v"], inclusive=inclusive)
+    cols = ["k", "t", "i", "v", "pos", "s", "m", "next_v", "prev_v", "has_next", "has_prev"]
+    for order in ([F.col("t"), F.col("i")], [-F.col("t"), -F.col("i")]):
+        fast = keyed_scan(df, ["k"], order, blocks=blocks, **kw).select(cols)
+        plain = keyed_scan(df, ["k"], order, skew_safe=False, **kw).select(cols)
+        assert sorted(fast.collect()) == sorted(plain.collect())
