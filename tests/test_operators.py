@@ -213,3 +213,18 @@ def test_chained_scan_reusing_blocks(spark):
     cols = ["k", "t", "id", "v", "pos", "p2", "s"]
     assert "_blk" not in second.columns
     assert sorted(second.select(cols).collect()) == sorted(plain.select(cols).collect())
+
+
+def test_neighbour_join_equals_lead_and_lag(spark):
+    from eventlens.operators.sequence import neighbour
+
+    rng = random.Random(9)
+    rows = [(rng.choice("ab"), i, rng.randrange(100)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    numbered = keyed_scan(df, ["k"], [F.col("t")], blocks=4)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.lead("v", 2).over(w).alias("n2"), F.lag("v", 1).over(w).alias("p1"))
+    got = neighbour(neighbour(numbered, ["k"], ["v"], step=2, prefix="n2_"), ["k"], ["v"], step=-1, prefix="p1_",
+                    source=numbered)
+    got = got.select("k", "t", F.col("n2_v").alias("n2"), F.col("p1_v").alias("p1"))
+    assert sorted(got.collect()) == sorted(want.collect())
