@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 LOGGER = "eventlens.alerts"
 
@@ -18,10 +19,15 @@ def log_rows(df: DataFrame, label: str, logger: str = LOGGER, level: int = loggi
 
     def write(rows) -> None:
         log = logging.getLogger(logger)
+        if not log.isEnabledFor(level):
+            for _ in rows:
+                pass
+            return
         for row in rows:
-            log.log(level, "%s: %s", label, row.asDict())
+            log.log(level, "%s: %s", label, row[0])
 
-    df.foreachPartition(write)
+    # Rows become one JSON string each in the JVM; Python only hands strings to the logger.
+    df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]))).foreachPartition(write)
 
 
 def preview(df: DataFrame, n: int = 20) -> None:
