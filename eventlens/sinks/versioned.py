@@ -85,6 +85,43 @@ def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
     return chosen
 
 
+def latest_per_key_table(
+    spark: SparkSession, updates: str, compacted: str, keys: list[str], values: list[str]
+) -> DataFrame | None:
+    """Latest values per key from an update log, starting from its newest compaction.
+
+    ``compacted`` holds versions written by ``compact_updates`` (with the batch id of each
+    key's latest update); only micro-batches after the newest version are read from
+    ``updates``. Returns ``keys``, ``values`` and ``batch_id``, or None when there is nothing.
+    """
+    base = None
+    start = None
+    if latest_version(spark, compacted) is not None:
+        base = read_latest(spark, compacted)
+        start = base.agg(F.max("batch_id")).first()[0]
+    chosen = committed_batches(spark, updates)
+    newer = [f for b, f in sorted(chosen.items()) if start is None or b > start]
+    frames = [] if base is None else [base.select(*keys, *values, "batch_id")]
+    if newer:
+        fresh = spark.read.option("basePath", updates.rstrip("/")).parquet(*newer).drop("attempt")
+        frames.append(fresh.select(*keys, *values, F.col("batch_id").cast("long").alias("batch_id")))
+    if not frames:
+        return None
+    rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values], F.col("_r.batch_id").alias("batch_id"))
+
+
+def compact_updates(spark: SparkSession, updates: str, compacted: str, keys: list[str], values: list[str]) -> str | None:
+    """Write the current latest-per-key table as a new version under ``compacted``.
+
+    Run periodically next to a long-running update-mode stream: later reads start from
+    this version and only read the micro-batches written after it. Nothing is deleted.
+    """
+    table = latest_per_key_table(spark, updates, compacted, keys, values)
+    return None if table is None else write_version(table, compacted)
+
+
 def read_batches(
     spark: SparkSession, path: str, *, before: int | None = None, fmt: str = "parquet"
 ) -> DataFrame | None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import ms_to_ts, utc8_day, ts_to_ms
 from eventlens.operators.traffic import daily_totals
-from eventlens.sinks.versioned import read_batches
+from eventlens.sinks.versioned import compact_updates, latest_per_key_table, read_batches
 from eventlens.streaming.runner import batch_partition_writer
 
 
@@ -58,8 +58,20 @@ def start_daily_pv_uv(
     )
 
 
-def read_daily_pv_uv(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current per-day ``(day, pv, uv, uv2)`` from the update rows written so far."""
-    updates = read_batches(spark, out_dir)
-    latest = updates.groupBy("day", "user").agg(F.max_by("views", "batch_id").alias("views"))
-    return daily_totals(latest)
+def read_daily_pv_uv(spark: SparkSession, out_dir: str, compacted: str | None = None) -> DataFrame:
+    """Current per-day ``(day, pv, uv, uv2)`` from the update rows written so far.
+
+    With ``compacted`` (see ``compact_daily_pv_uv``), the read starts from the newest
+    compaction and only adds the micro-batches written after it.
+    """
+    if compacted is None:
+        updates = read_batches(spark, out_dir)
+        latest = updates.groupBy("day", "user").agg(F.max_by("views", "batch_id").alias("views"))
+    else:
+        latest = latest_per_key_table(spark, out_dir, compacted, ["day", "user"], ["views"])
+    return daily_totals(latest.select("day", "user", "views"))
+
+
+def compact_daily_pv_uv(spark: SparkSession, out_dir: str, compacted: str) -> str | None:
+    """Fold the update rows into a new version of the (day, user, views) table (run periodically)."""
+    return compact_updates(spark, out_dir, compacted, ["day", "user"], ["views"])

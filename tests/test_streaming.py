@@ -290,3 +290,32 @@ def test_sliding_word_count_from_arriving_text_files(spark):
     # Each arrival second lies in five 5 s windows; windows holding both seconds count 2 cats.
     counts = sorted(r.cnt for r in got.collect())
     assert counts == [1, 1, 1, 1, 2, 2, 2]
+
+
+def test_compacted_pv_uv_reads_equal_full_reads(spark, odd_dir):
+    from eventlens.streaming import traffic as ts
+
+    work = tempfile.mkdtemp(prefix="compact-", dir="/tmp")
+    files = _split(spark, odd_dir, "user_actions", "arrival_ms", 4, f"{work}/all")
+    os.makedirs(f"{work}/src")
+
+    def arrive(batch):
+        for f in batch:
+            os.link(f, f"{work}/src/{os.path.basename(f)}")
+
+    def run():
+        stream = _stream_of(spark, "user_actions", f"{work}/src")
+        drain(ts.start_daily_pv_uv(stream, f"{work}/updates", f"{work}/ck"))
+
+    # Stream the first half, compact, then the rest: the compacted read must equal a full read.
+    arrive(files[:2])
+    run()
+    assert ts.compact_daily_pv_uv(spark, f"{work}/updates", f"{work}/compacted") is not None
+    arrive(files[2:])
+    run()
+    full = ts.read_daily_pv_uv(spark, f"{work}/updates")
+    compacted = ts.read_daily_pv_uv(spark, f"{work}/updates", f"{work}/compacted")
+    assert spark_rows(compacted) == spark_rows(full)
+    from eventlens.plans import actions
+
+    assert spark_rows(full) == spark_rows(actions.daily_pv_uv_batch(spark, odd_dir))
