@@ -217,6 +217,12 @@ def test_sliding_word_count_stream_equals_batch(spark, odd_dir):
     got = jobs.read_latest_counts(spark, f"{work}/out")
     want = text.sliding_word_count(spark, odd_dir)
     assert spark_rows(got, want.columns) == spark_rows(want)
+    from eventlens.sinks.versioned import compact_updates
+
+    keys = ["window_start", "window_end", "word"]
+    compact_updates(spark, f"{work}/out", f"{work}/compacted", keys, ["cnt"])
+    again = jobs.read_latest_counts(spark, f"{work}/out", compacted=f"{work}/compacted")
+    assert spark_rows(again, want.columns) == spark_rows(want)
 
 
 def test_time_bounded_stream_join_equals_batch_join(spark, odd_dir):
