@@ -325,3 +325,31 @@ def test_compacted_pv_uv_reads_equal_full_reads(spark, odd_dir):
     from eventlens.plans import actions
 
     assert spark_rows(full) == spark_rows(actions.daily_pv_uv_batch(spark, odd_dir))
+
+
+def test_pv_uv_running_totals_on_a_processing_time_trigger(spark, odd_dir):
+    import time
+
+    from eventlens.plans import actions
+    from eventlens.streaming import traffic as ts
+
+    work = tempfile.mkdtemp(prefix="live-", dir="/tmp")
+    files = _split(spark, odd_dir, "user_actions", "arrival_ms", 2, f"{work}/all")
+    os.makedirs(f"{work}/src")
+    os.link(files[0], f"{work}/src/{os.path.basename(files[0])}")
+    stream = _stream_of(spark, "user_actions", f"{work}/src")
+    query = ts.start_daily_pv_uv(stream, f"{work}/updates", f"{work}/ck", trigger="1 second").start()
+    try:
+        query.processAllAvailable()
+        first = ts.read_daily_pv_uv(spark, f"{work}/updates")
+        part = sum(r.pv for r in first.collect())
+        os.link(files[1], f"{work}/src/{os.path.basename(files[1])}")
+        deadline = time.time() + 120
+        while time.time() < deadline and sum(r.pv for r in ts.read_daily_pv_uv(spark, f"{work}/updates").collect()) == part:
+            time.sleep(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    total = ts.read_daily_pv_uv(spark, f"{work}/updates")
+    assert 0 < part < sum(r.pv for r in total.collect())
+    assert spark_rows(total) == spark_rows(actions.daily_pv_uv_batch(spark, odd_dir))
