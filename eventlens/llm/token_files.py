@@ -26,15 +26,16 @@ from eventlens.llm.arrow_text import gather, text_bytes, text_slices
 STRIPE_BYTES = 16 << 20
 FILE_TEXT_BYTES = 32 << 20
 CACHED_PIECES = 1_000_000
+ENCODED_AT_ONCE = 8 << 20
 FILE_SCHEMA = "doc_id long, file_part int, start_in_part long, n_tokens long, ids array<int>"
 
 
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces it has met.
 
-    Byte-level BPE splits a text into pretokens first, and a space after a
-    non-space always begins one. Texts are therefore cut there, each distinct
-    piece is encoded once, and the ids of a text are those of its pieces.
+    Byte-level BPE splits a text into pretokens first. Texts are cut where one
+    surely begins, each distinct piece is encoded once, and the ids of a text are
+    those of its pieces.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -89,12 +90,30 @@ class PieceEncoder:
 
 
 def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts begin, and each space that follows a character that is surely no white space."""
-    space = np.flatnonzero(data == 32)
-    space = space[space > 0]
-    before, lead = data[space - 1], data[np.maximum(space - 2, 0)]
-    surely = ((before > 32) & (before < 127)) | ((before >= 128) & (lead > 0xC2) & (lead < 0xE0))
-    return np.union1d(space[surely], offsets[:-1][offsets[:-1] < len(data)])
+    """Where texts begin, and places where a pretoken surely begins.
+
+    These are a space that follows no white space, a sign or line break after an
+    ASCII letter, a line break after any visible ASCII character, and an ASCII
+    letter after such a line break.
+    """
+    before = np.r_[np.uint8(0), data[:-1]]
+    lead = np.r_[np.zeros(2, np.uint8), data[:-2]][: len(data)]
+    letter = _LETTER[before]
+    seen = (before > 32) & (before < 127)
+    cut = (data == 32) & (seen | ((before >= 128) & (lead > 0xC2) & (lead < 0xE0)))
+    cut |= letter & _SIGN[data]
+    cut |= seen & (data == 10)
+    cut |= (before == 10) & (lead > 32) & (lead < 127) & _LETTER[data]
+    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return np.flatnonzero(cut)
+
+
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_SIGN = np.zeros(256, bool)
+_SIGN[33:48] = _SIGN[58:65] = _SIGN[91:97] = _SIGN[123:127] = True
+# Added tokens are matched before pretokens are; their text stays in one piece.
+_SIGN[[60, 62, 124]] = False
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -112,7 +131,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, done = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for some in text_slices(batch, "text"):
+            for some in text_slices(batch, "text", ENCODED_AT_ONCE):
                 ids, length = encoder.encode(some.column("text"))
                 bounds = np.r_[0, np.cumsum(length + 1)]
                 with_end = np.full(int(bounds[-1]), end_id, np.int32)
@@ -155,7 +174,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = rows.groupBy("file_part").agg(F.sum("n_tokens").alias("part_tokens"))
     before = Window.orderBy("file_part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("file_part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "file_part").select(
+    # One row for each file of about FILE_TEXT_BYTES, so a petabyte of text has some hundred megabytes of them.
+    return rows.join(F.broadcast(bases), "file_part").select(
         "doc_id", (F.col("base") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"
     )
 
