@@ -37,6 +37,7 @@ THRESHOLD = 0.8
 RECALL = 0.999
 SAMPLED = 2.0
 BUCKET = 256
+BLOCK = 2048
 SKETCH = 128
 SKETCH_MARGIN = 0.16
 PAIRS_AT_ONCE = 200_000
@@ -174,7 +175,7 @@ def _close_members(sets: DataFrame, threshold: float) -> DataFrame:
     members = tops.where(F.col("sets") <= BUCKET).select("node", "set_id", "sets").unionByName(_shared(below.distinct()))
     members = _kept(members.select("node", "set_id", "sets"), run_folder(sets.sparkSession, "similar_documents/members"))
     own = members.groupBy("set_id").agg(F.sort_array(F.collect_set("node")).alias("own"))
-    blocks = F.ceil(F.col("sets") / BUCKET).cast("int")
+    blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     pieces = (
         members.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

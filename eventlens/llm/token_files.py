@@ -25,8 +25,8 @@ from eventlens.llm.arrow_text import gather, text_bytes, text_slices
 
 STRIPE_BYTES = 16 << 20
 FILE_TEXT_BYTES = 32 << 20
-CACHED_PIECES = 1_000_000
-ENCODED_AT_ONCE = 8 << 20
+CACHED_PIECES = 700_000
+ENCODED_AT_ONCE = 4 << 20
 FILE_SCHEMA = "doc_id long, file_part int, start_in_part long, n_tokens long, ids array<int>"
 
 
