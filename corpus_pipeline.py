@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import decontaminate, jobs, mixing, quality, similar_documents, token_files
+from eventlens.operators.joins import broadcast_if_small
 from eventlens.session import run_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -29,11 +30,14 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str)
     folder = run_folder(spark, "document_classes")
     classes.write.parquet(folder)
     classes = spark.read.schema(classes.schema).parquet(folder)
-    surplus = classes.where("not (doc_id <=> class_id)").select("doc_id").distinct()
-    repeated = classes.where("doc_id <=> class_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    limit = similar_documents.BROADCAST_IDS
+    surplus = broadcast_if_small(classes.where("not (doc_id <=> class_id)").select("doc_id").distinct(), limit)
+    firsts = classes.where("doc_id <=> class_id").groupBy("doc_id").count()
+    repeated = broadcast_if_small(firsts.where("count > 1").select("doc_id"), limit)
     kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
-    once = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_anti").unionByName(once)
+    again = kept["doc_id"].eqNullSafe(repeated["doc_id"])
+    once = kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, again, "left_anti").unionByName(once)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

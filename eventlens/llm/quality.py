@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.llm.arrow_text import text_bytes, text_slices
+from eventlens.operators.joins import broadcast_if_small
 from eventlens.session import run_folder
 
 ORDER = 5
@@ -39,6 +40,8 @@ QUANTILES = (0.01, 0.5, 0.99)
 REACH = 2.0
 # One in so many trusted documents is held out of the model and only sets the limits.
 HELD_OUT = 5
+# So many trusted ids go to every task; more are joined by a shuffle of the texts.
+BROADCAST_IDS = 4_000_000
 ADDED = {"perplexity": "double", "n_bytes": "long"}
 
 
@@ -179,7 +182,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, keep_text: bool = True) ->
     """``docs`` (doc_id, text, ...) with ``perplexity`` and ``n_bytes``, under a model of the documents with ids in ``trusted``."""
     folder = run_folder(docs.sparkSession, "quality")
     ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
-    flagged = docs.select("doc_id", "text").join(ids, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    flagged = docs.select("doc_id", "text").join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     grams = flagged.mapInArrow(_counter, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     grams.write.parquet(f"{folder}/grams")
     p = ngram_probabilities(docs.sparkSession.read.schema(grams.schema).parquet(f"{folder}/grams"), folder)

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.arrow_text import gather, mix, shingles, text_bytes, text_slices, words
+from eventlens.operators.joins import broadcast_if_small
 from eventlens.session import run_folder
 
 SHINGLE_WORDS = 5
@@ -283,8 +284,7 @@ def _links(docs: DataFrame, sets: DataFrame, close: DataFrame, threshold: float)
     """For each compared set and piece: its links there and the smallest set id they lead to."""
     needed = close.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id").select("doc_id", F.col("set_id").alias("wanted"))
     ids = needed.select("doc_id").distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = broadcast_if_small(ids, BROADCAST_IDS)
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
     whole = texts.mapInArrow(_whole_sets, "set_id long, shingles array<long>").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     return _by_piece(close.join(whole, "set_id")).mapInArrow(_verifier(threshold), "set_id long, n_links long, label long")
