@@ -9,6 +9,7 @@ from eventlens import tables
 from eventlens.functions.columns import ms_to_ts
 from eventlens.operators.transform import computed_columns as add_columns
 from eventlens.operators.windows import cumulative_day_windows
+from eventlens.session import run_folder
 from eventlens.sinks.alerts import log_rows
 
 
@@ -68,9 +69,14 @@ PAYMENT_CUMULATIVE_TOTALS_SQL = PAYMENT_CUMULATIVE_TOTALS_SQL + "SELECT * FROM c
 def payment_threshold_alerts(spark: SparkSession, base_dir: str, limit: int = 10_000, log: bool = True) -> DataFrame:
     """Cumulative payment windows whose money sum is strictly above ``limit``.
 
-    With ``log=True`` each reported window is also written to the executor logs as one alert line.
+    With ``log=True`` the windows are written once to the shared work folder; the executor
+    logs get one alert line for each, and the result is read from there.
     """
     alerts = payment_cumulative_totals(spark, base_dir).where(F.col("sum_money") > limit)
-    if log:
-        log_rows(alerts, "payment window over limit")
-    return alerts
+    if not log:
+        return alerts
+    folder = run_folder(spark, "payment_threshold_alerts")
+    alerts.write.parquet(folder)
+    written = spark.read.schema(alerts.schema).parquet(folder)
+    log_rows(written, "payment window over limit")
+    return written

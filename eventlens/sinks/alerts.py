@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 LOGGER = "eventlens.alerts"
 
 
-def log_rows(df: DataFrame, label: str, logger: str = LOGGER, level: int = logging.INFO) -> None:
-    """Write one ``label: row`` line per row to the Python logger on the executors.
+def task_logger(name: str, level: int = logging.INFO) -> logging.Logger:
+    """A logger that writes ``level`` and above from inside a task: to its own or inherited handlers,
+    or to the standard error of the executor's Python worker where there are none."""
+    log = logging.getLogger(name)
+    if not log.isEnabledFor(level):
+        log.setLevel(level)
+    if not log.hasHandlers():
+        handler = logging.StreamHandler()
+        handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(name)s %(message)s"))
+        log.addHandler(handler)
+    return log
+
 
-    Lines are logged at ``level`` (INFO by default, so they appear once the executors'
-    logging is configured to show them).
-    """
+def log_rows(df: DataFrame, label: str, logger: str = LOGGER, level: int = logging.INFO) -> None:
+    """Write one ``label: row`` line per row to the Python logger on the executors."""
 
     def write(rows) -> None:
-        log = logging.getLogger(logger)
-        if not log.isEnabledFor(level):
-            for _ in rows:
-                pass
-            return
+        log = task_logger(logger, level)
         for row in rows:
             log.log(level, "%s: %s", label, row[0])
 

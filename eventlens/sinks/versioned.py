@@ -86,9 +86,9 @@ def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
 
 
 def latest_per_key_table(
-    spark: SparkSession, updates: str, compacted: str, keys: list[str], values: list[str]
+    spark: SparkSession, updates: str, compacted: str, keys: list[str], values: list[str], *, additive: bool = False
 ) -> DataFrame | None:
-    """Latest values per key from an update log, starting from its newest compaction.
+    """Latest values per key from an update log (``additive``: their sums), starting from its newest compaction.
 
     ``compacted`` holds versions written by ``compact_updates`` (with the batch id of each
     key's latest update); only micro-batches after the newest version are read from
@@ -108,17 +108,21 @@ def latest_per_key_table(
     if not frames:
         return None
     rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    if additive:
+        return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values], F.max("batch_id").alias("batch_id"))
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values], F.col("_r.batch_id").alias("batch_id"))
 
 
-def compact_updates(spark: SparkSession, updates: str, compacted: str, keys: list[str], values: list[str]) -> str | None:
-    """Write the current latest-per-key table as a new version under ``compacted``.
+def compact_updates(
+    spark: SparkSession, updates: str, compacted: str, keys: list[str], values: list[str], *, additive: bool = False
+) -> str | None:
+    """Write the current latest-per-key (or, if ``additive``, summed) table as a new version under ``compacted``.
 
     Run periodically next to a long-running update-mode stream: later reads start from
     this version and only read the micro-batches written after it. Nothing is deleted.
     """
-    table = latest_per_key_table(spark, updates, compacted, keys, values)
+    table = latest_per_key_table(spark, updates, compacted, keys, values, additive=additive)
     return None if table is None else write_version(table, compacted)
 
 

@@ -16,8 +16,9 @@ GATE_FIELDS = [
 
 GATE_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in GATE_FIELDS])
 
-# A comma ends a field only outside double quotes (an even number of quotes follows it).
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and its field: wrapped in double quotes up to the next comma or the end, or free of commas.
+# Quotes elsewhere in a field are ordinary characters.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -44,7 +45,7 @@ def parse_csv_lines(lines: DataFrame, line: str, names: Sequence[str]) -> DataFr
     fields are empty strings; white space is kept. ``_well_formed`` is true when
     the line has exactly ``len(names)`` fields (other lines get null fields).
     """
-    parts = F.split(F.col(line), _FIELD_SPLIT)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), F.col(line)), F.lit(_FIELD), F.lit(1))
     ok = F.size(parts) == len(names)
 
     def unquote(c: Column) -> Column:

@@ -10,22 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventlens.sinks.versioned import batch_writer
 
 
-def drain(writer: DataStreamWriter, timeout_s: float = 600.0) -> StreamingQuery:
+def drain(writer: DataStreamWriter) -> StreamingQuery:
     """Start ``writer`` with an ``availableNow`` trigger and wait until it has read everything.
 
-    Raises the query's own error if it failed, and stops it if it overran ``timeout_s``.
+    Raises the query's own error if it failed; an interrupted wait stops the query.
     """
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    exc = query.exception()
-    if exc is not None:
-        raise exc
     return query
 
 

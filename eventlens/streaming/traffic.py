@@ -1,11 +1,10 @@
-"""Streaming daily PV/UV with running results while a day is open.
-
-State is keyed by ``(day window, user)``; Spark aggregates each micro-batch
-map-side before the state store, so a hot user adds one state update per
-batch, not one per row. The day window is event-time based with a watermark,
-so a day's state is dropped once the watermark passes its end. Every trigger
-emits the changed ``(day, user, views)`` rows; per-day totals are the sums over
-the latest row of each pair.
+"""Streaming daily PV/UV with running totals, whatever order the rows arrive in.
+
+Each micro-batch counts its own views per ``(day, user)`` and appends these
+partial counts to a log; totals are sums over it. No state is kept open in the
+stream, so no late row is ever dropped and the result does not depend on how the
+input falls into micro-batches. Every trigger also writes new totals for the days
+it has touched. ``compact_daily_pv_uv`` folds the log into a table from time to time.
 """
 
 from __future__ import annotations
@@ -13,28 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import ms_to_ts, utc8_day, ts_to_ms
-from eventlens.operators.traffic import daily_totals
+from eventlens.functions.columns import utc8_day
+from eventlens.operators.traffic import daily_totals, day_user_views
 from eventlens.sinks.versioned import compact_updates, latest_per_key_table, read_batches
 from eventlens.streaming.runner import batch_partition_writer
 
-
-def day_user_updates(
-    actions: DataFrame,
-    *,
-    ts_ms: str = "ts_ms",
-    user: str = "user_id",
-    day_start: str = "16 hours",
-    lateness: str = "4 days",
-) -> DataFrame:
-    """Streaming ``(day, user, views)`` counts per UTC+8 day (windows start at 16:00 UTC)."""
-    timed = actions.where(F.col(ts_ms).isNotNull()).withColumn("event_time", ms_to_ts(ts_ms))
-    counted = (
-        timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day", "1 day", day_start).alias("w"), F.col(user).alias("user"))
-        .agg(F.count(F.lit(1)).alias("views"))
-    )
-    return counted.select(utc8_day(ts_to_ms(F.col("w.start"))).alias("day"), "user", "views")
+KEYS, VALUES = ["day", "user"], ["views"]
 
 
 def start_daily_pv_uv(
@@ -43,35 +26,52 @@ def start_daily_pv_uv(
     checkpoint: str,
     *,
     trigger: str = "15 seconds",
-    lateness: str = "4 days",
+    ts_ms: str = "ts_ms",
+    user: str = "user_id",
+    totals_dir: str | None = None,
+    compacted: str | None = None,
 ):
-    """A writer that emits updated ``(day, user, views)`` rows to ``out_dir`` every ``trigger``.
+    """A writer that appends ``(day, user, views)`` counts to ``out_dir`` every ``trigger``.
 
+    With ``totals_dir`` each trigger also writes the current ``(day, pv, uv, uv2)`` of the
+    days it has touched there, reading from the newest compaction in ``compacted`` on.
     Returns the configured ``DataStreamWriter``; call ``.start()`` (or drain it).
     """
-    updates = day_user_updates(actions, lateness=lateness)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        timed = batch.where(F.col(ts_ms).isNotNull())
+        batch_partition_writer(out_dir)(day_user_views(timed, utc8_day(ts_ms), user), batch_id)
+        if totals_dir:
+            counts = _counts(spark, out_dir, compacted)
+            touched = read_batches(spark, out_dir).where(F.col("batch_id") == batch_id).select("day").distinct()
+            batch_partition_writer(totals_dir)(daily_totals(counts.join(touched, "day", "left_semi")), batch_id)
+
     return (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        actions.select(ts_ms, user)
+        .writeStream.option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)
-        .foreachBatch(batch_partition_writer(out_dir))
+        .foreachBatch(write)
     )
 
 
+def _counts(spark: SparkSession, out_dir: str, compacted: str | None) -> DataFrame:
+    if compacted is None:
+        summed = read_batches(spark, out_dir).groupBy(*KEYS).agg(F.sum("views").alias("views"))
+    else:
+        summed = latest_per_key_table(spark, out_dir, compacted, KEYS, VALUES, additive=True)
+    return summed.select(*KEYS, *VALUES)
+
+
 def read_daily_pv_uv(spark: SparkSession, out_dir: str, compacted: str | None = None) -> DataFrame:
-    """Current per-day ``(day, pv, uv, uv2)`` from the update rows written so far.
+    """Current per-day ``(day, pv, uv, uv2)`` from the partial counts written so far.
 
     With ``compacted`` (see ``compact_daily_pv_uv``), the read starts from the newest
     compaction and only adds the micro-batches written after it.
     """
-    if compacted is None:
-        updates = read_batches(spark, out_dir)
-        latest = updates.groupBy("day", "user").agg(F.max_by("views", "batch_id").alias("views"))
-    else:
-        latest = latest_per_key_table(spark, out_dir, compacted, ["day", "user"], ["views"])
-    return daily_totals(latest.select("day", "user", "views"))
+    return daily_totals(_counts(spark, out_dir, compacted))
 
 
 def compact_daily_pv_uv(spark: SparkSession, out_dir: str, compacted: str) -> str | None:
-    """Fold the update rows into a new version of the (day, user, views) table (run periodically)."""
-    return compact_updates(spark, out_dir, compacted, ["day", "user"], ["views"])
+    """Fold the partial counts into a new version of the (day, user, views) table (run periodically)."""
+    return compact_updates(spark, out_dir, compacted, KEYS, VALUES, additive=True)

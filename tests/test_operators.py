@@ -167,6 +167,21 @@ def test_csv_parse_odd_lines(spark):
     assert sorted(tuple(r) for r in out) == sorted([("a", "b,c", "d"), ("a", "", ""), (" a ", " b ", "c")])
 
 
+def test_csv_quotes_inside_a_field_are_ordinary(spark):
+    # Made-up lines: a stray quote, a doubled quote inside a wrapped field, an unclosed quote.
+    rows = [('a,5" pipe,b',), ('a,"x ""y"", z",b',), ('"a,b,c',)]
+    out = files.parse_csv_lines(spark.createDataFrame(rows, "line string"), "line", ["f0", "f1", "f2"]).collect()
+    assert [tuple(r)[1:4] for r in out] == [("a", '5" pipe', "b"), ("a", 'x ""y"", z', "b"), ('"a', "b", "c")]
+
+
+@pytest.mark.parametrize("action", [lambda d: d.count(), lambda d: d.select("order_no").collect()])
+def test_strict_scan_fails_under_any_action(spark, small_dir, action):
+    from eventlens.plans import connectors
+
+    with pytest.raises(Exception, match="invalid order line"):
+        action(connectors.order_json_strict_scan(spark, small_dir))
+
+
 def test_strict_scan_fails_on_the_messages(spark, small_dir):
     from eventlens.plans import connectors
 

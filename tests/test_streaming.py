@@ -353,3 +353,38 @@ def test_pv_uv_running_totals_on_a_processing_time_trigger(spark, odd_dir):
     total = ts.read_daily_pv_uv(spark, f"{work}/updates")
     assert 0 < part < sum(r.pv for r in total.collect())
     assert spark_rows(total) == spark_rows(actions.daily_pv_uv_batch(spark, odd_dir))
+
+
+def test_pv_uv_totals_do_not_depend_on_file_order(spark, mid_dir):
+    from eventlens.plans import actions
+    from eventlens.sinks.versioned import committed_batches, read_batches
+    from eventlens.streaming import traffic as ts
+
+    work = tempfile.mkdtemp(prefix="shuffled-", dir="/tmp")
+    files = _split(spark, mid_dir, "user_actions", "arrival_ms", 4, f"{work}/all")
+    os.makedirs(f"{work}/src")
+    for k in (3, 0, 2, 1):  # the newest rows arrive first, one file in each micro-batch
+        os.link(files[k], f"{work}/src/{os.path.basename(files[k])}")
+        stream = _stream_of(spark, "user_actions", f"{work}/src")
+        drain(ts.start_daily_pv_uv(stream, f"{work}/counts", f"{work}/ck", totals_dir=f"{work}/totals"))
+    want = spark_rows(actions.daily_pv_uv_batch(spark, mid_dir))
+    assert spark_rows(ts.read_daily_pv_uv(spark, f"{work}/counts")) == want
+    # Totals come after every batch, and the latest of each day are those of the whole table.
+    assert len(committed_batches(spark, f"{work}/totals")) == 4
+    latest = {r.day: tuple(r)[:4] for r in read_batches(spark, f"{work}/totals").orderBy("batch_id").collect()}
+    assert sorted(latest.values()) == sorted(tuple(r) for r in actions.daily_pv_uv_batch(spark, mid_dir).collect())
+
+
+def test_alert_lines_reach_the_worker_output(tmp_path):
+    import subprocess
+    import sys
+
+    script = (
+        "from eventlens.session import local_session\n"
+        "from eventlens.sinks.alerts import log_rows\n"
+        "log_rows(local_session(cores='1').range(3).toDF('n'), 'over limit')\n"
+    )
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=120, check=True)
+    assert [line.split("over limit: ")[1] for line in done.stderr.splitlines() if "over limit: " in line] == [
+        '{"n":0}', '{"n":1}', '{"n":2}'
+    ]
