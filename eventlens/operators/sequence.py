@@ -5,16 +5,17 @@ one task. When one account holds a large share of all rows (a bot, a busy
 driver, a burst of re-delivered copies), that task becomes the whole job.
 ``keyed_scan`` instead computes a blocked prefix scan:
 
-1. cut the sort order ``(key, order, tie)`` into blocks of about equal size,
-   using bounds picked from a small deterministic sample (collected once, a
-   few thousand values at most, sized from the optimizer's row estimate) and
-   a binary-search expression; a hot key spans many consecutive blocks;
-2. compute positions and running values inside each ``(block, key)`` slice
+1. find the keys that outgrow a block from a thin sample of all rows, and write
+   their cut points in ``(order, tie)`` to a small table, about one for each
+   ``ROWS_PER_BLOCK`` rows; all other keys stay whole. Without any such key the
+   scan is a plain window per key;
+2. join the cut points on the key and find each row's block by binary search, an
+   expression whose size does not depend on the number of blocks;
+3. compute positions and running values inside each ``(block, key)`` slice
    with an ordinary window, one hash shuffle on ``(block, key)``;
-3. aggregate one total per ``(block, key)`` (partial aggregation, a small
-   shuffle), a table with at most ``#keys + #blocks`` rows, and turn it into
-   per-block offsets with a window over blocks;
-4. join the offsets back on ``(block, key)``.
+4. aggregate one total per ``(block, key)`` (partial aggregation, a small
+   shuffle), a table with at most ``#keys + #blocks`` rows, turn it into
+   per-block offsets with a window over blocks, and join them back.
 
 The result is exact. Positions let callers replace "previous / next event"
 logic by equi-joins on ``(key, pos)``, which hash-partition evenly too.
@@ -28,111 +29,66 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.functions.columns import col
+from eventlens.session import run_folder
 
 BLOCK = "_blk"
 ROWS_PER_BLOCK = 1_000_000
 # Session setting overriding ROWS_PER_BLOCK (tests use small blocks to exercise the split path).
 ROWS_PER_BLOCK_CONF = "eventlens.scan.rowsPerBlock"
-MAX_BLOCKS = 8192
-SAMPLE_PER_BLOCK = 32
+SAMPLES_PER_BLOCK = 8
 
 
 def _sort_exprs(order: Sequence[str | Column]) -> list[Column]:
     return [col(c) for c in order]
 
 
-def _comparable(c: Column, dtype: T.DataType) -> Column:
-    """Timestamps and dates as numbers, so bounds survive a round trip through Python literals."""
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c)
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.unix_micros(c.cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c)
-    return c
+def _block_rows(df: DataFrame, keyed: bool, blocks: int | None) -> int:
+    """Rows that a block should hold; without a key there is at least one block per shuffle partition."""
+    conf = df.sparkSession.conf
+    rows = int(conf.get(ROWS_PER_BLOCK_CONF, str(ROWS_PER_BLOCK)))
+    if keyed and not blocks:
+        return rows
+    even = math.ceil(df.count() / (blocks or int(conf.get("spark.sql.shuffle.partitions"))))
+    return max(1, even if blocks else min(rows, even))
 
 
-def _sort_key(df: DataFrame, parts: Sequence[Column]) -> Column:
-    typed = df.select(*[p.alias(f"_s{i}") for i, p in enumerate(parts)]).schema
-    return F.struct(*[_comparable(p, f.dataType).alias(f"_s{i}") for i, (p, f) in enumerate(zip(parts, typed.fields))])
+def _cut_points(df: DataFrame, keys: Sequence[str], place: Column, block_rows: int) -> DataFrame:
+    """One row for each key of more than about two blocks: its sorted cut points and the steps to search them.
 
-
-def _estimated_rows(df: DataFrame) -> int:
-    """Row estimate from the optimizer's statistics (no job): plan bytes over the row width."""
-    qe = df._jdf.queryExecution()
-    stats = qe.optimizedPlan().stats()
-    rows = stats.rowCount()
-    if rows.isDefined():
-        return int(str(rows.get()))
-    width = max(1, int(df._jdf.schema().defaultSize()))
-    return max(1, int(str(stats.sizeInBytes())) // width)
-
-
-def _block_bounds(df: DataFrame, key: Column, blocks: int | None, min_blocks: int = 1) -> list[Column]:
-    """Sorted struct literals cutting ``key`` order into about ``blocks`` equal blocks.
-
-    The sample fraction comes from the optimizer's size estimate; if the sample
-    turns out too thin for the block count, it is drawn once more at a fraction
-    scaled by what the first one found.
+    The table is written once, so that every branch of the plan and every repeated task sees the same cuts.
     """
-    spark = df.sparkSession
-    est = _estimated_rows(df)
-    per_block = int(spark.conf.get(ROWS_PER_BLOCK_CONF, str(ROWS_PER_BLOCK)))
-    # Blocks only matter once a key could outgrow one task: below one block's worth of
-    # rows there is a single block and no sampling job at all.
-    n = blocks or max(min_blocks, math.ceil(est / per_block))
-    n = min(n, MAX_BLOCKS)
-    if n <= 1:
-        return []
-    want = SAMPLE_PER_BLOCK * n
-    frac = min(1.0, want / est)
-    rows, m = _pick_bounds(df, key, n, frac)
-    if m < want // 4 and frac < 1.0:
-        frac = min(1.0, frac * want / max(m, 1))
-        rows, m = _pick_bounds(df, key, n, frac)
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-    return [_literal(r, key_type) for r in rows]
-
-
-def _pick_bounds(df: DataFrame, key: Column, n: int, frac: float) -> tuple[list, int]:
-    """Sample ``key`` at ``frac`` and return (the n - 1 evenly spaced sample values, sample size)."""
-    sample = df.select(key.alias("k")).sample(withReplacement=False, fraction=frac, seed=20240301)
-    ranked = sample.select(
-        "k",
-        F.row_number().over(Window.orderBy("k")).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_m"),
+    per_block = min(SAMPLES_PER_BLOCK, block_rows)
+    sample = df.select(*keys, place.alias("_place")).sample(fraction=per_block / block_rows, seed=20240301)
+    places = sample.groupBy(*keys).agg(F.sort_array(F.collect_list("_place")).alias("_places"))
+    if keys:
+        places = places.where(F.size("_places") >= 2 * per_block)
+    points = places.select(
+        *[F.col(k).alias(f"_c_k_{i}") for i, k in enumerate(keys)],
+        F.filter("_places", lambda _, i: (i + 1) % per_block == 0).alias("points"),
     )
-    # The i-th bound is the sample row at rank ceil(i * m / n), for i = 1 .. n - 1.
-    cut = F.floor(F.col("_rn") * n / F.col("_m")) > F.floor((F.col("_rn") - 1) * n / F.col("_m"))
-    # Rank 1 always comes along, so the sample size is known even when nothing is cut.
-    picked = ranked.where(cut | (F.col("_rn") == 1)).orderBy("_rn").collect()
-    if not picked:
-        return [], 0
-    m = picked[0]["_m"]
-    return [r.k for r in picked if r["_rn"] < m and _is_cut(r["_rn"], n, m)], m
-
-
-def _is_cut(rn: int, n: int, m: int) -> bool:
-    return (rn * n) // m > ((rn - 1) * n) // m
-
-
-def _literal(value, dtype: T.StructType) -> Column:
-    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(value, dtype.fields)])
-
-
-def _block_of(key: Column, bounds: list[Column]) -> Column:
-    """Number of bounds <= key, as a balanced tree of comparisons (depth log2 of the bound count)."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < bounds[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
+    halvings = F.reverse(F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size("points"), F.lit(1)))).cast("int")))
+    steps = F.transform(halvings, lambda n: F.pow(F.lit(2), n).cast("int"))
+    cuts = points.select(*points.columns[:-1], F.struct("points", steps.alias("steps")).alias("_cuts"))
+    folder = run_folder(df.sparkSession, "scan_cuts")
+    cuts.write.parquet(folder)
+    return df.sparkSession.read.schema(cuts.schema).parquet(folder)
+
+
+def _with_block(df: DataFrame, keys: Sequence[str], place: Column, cuts: DataFrame) -> DataFrame:
+    """``df`` with the number of its key's cut points up to ``place``, found by binary search."""
+    if keys:
+        cond = [F.col(k) == F.col(f"_c_k_{i}") for i, k in enumerate(keys)]
+        # One cut point for about a million rows: small enough for every task at any table size.
+        found = df.join(F.broadcast(cuts), cond, "left")
+    else:
+        found = df.withColumn("_cuts", cuts.select("_cuts").scalar())
+    points = F.col("_cuts.points")
+    passed = F.aggregate(
+        F.col("_cuts.steps"), F.lit(0), lambda low, step: F.when(F.get(points, low + step - 1) <= place, low + step).otherwise(low)
+    )
+    return found.select(*[F.col(c) for c in df.columns], F.coalesce(passed, F.lit(0)).alias(BLOCK))
 
 
 def keyed_scan(
@@ -178,21 +134,17 @@ def keyed_scan(
     value_cols = {f"_v_{name}": e for name, e in {**sums, **mins, **maxes}.items()}
     base = df.withColumns(value_cols)
     tie = []
-    bounds: list[Column] = []
+    cuts = None
     if reuse_block and BLOCK not in df.columns:
-        # The earlier scan was a single block (a plain per-key window): so is this one.
+        # The earlier scan found no key to split (a plain per-key window): so is this one.
         skew_safe, reuse_block = False, False
     if skew_safe and not reuse_block:
         if ties:
             base = base.withColumn("_tie", F.monotonically_increasing_id())
             tie = [F.col("_tie")]
-        key = _sort_key(base, [F.col(k) for k in keys] + order_exprs + tie)
-        # Without a key, one block would be one task: always cut at least one block per shuffle partition.
-        floor_blocks = 1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bounds = _block_bounds(base, key, blocks, floor_blocks)
-        # A keyed scan that fits in one block is a plain per-key window (hash-partitioned by key).
-        if not bounds and keys:
-            skew_safe = False
+        place = F.struct(*[e.alias(f"_s{i}") for i, e in enumerate(order_exprs + tie)])
+        cuts = _cut_points(base, keys, place, _block_rows(base, bool(keys), blocks))
+        skew_safe = not keys or not cuts.isEmpty()
     if not skew_safe:
         w = Window.partitionBy(*keys).orderBy(*order_exprs)
         run = w.rowsBetween(Window.unboundedPreceding, upper)
@@ -218,7 +170,7 @@ def keyed_scan(
     if reuse_block:
         blocked = base
     else:
-        blocked = base.withColumn(BLOCK, _block_of(key, bounds) if bounds else F.lit(0))
+        blocked = _with_block(base, keys, place, cuts)
 
     slice_w = Window.partitionBy(BLOCK, *keys).orderBy(*order_exprs, *tie)
     run = slice_w.rowsBetween(Window.unboundedPreceding, upper)

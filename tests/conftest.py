@@ -40,7 +40,7 @@ def spark():
     session = local_session("eventlens-tests", cores="4", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     # Small scan blocks, so the tables here are split into many blocks as large ones would be.
-    session.conf.set("eventlens.scan.rowsPerBlock", "2000")
+    session.conf.set("eventlens.scan.rowsPerBlock", "300")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-ckpt-", dir="/tmp"))
     yield session

@@ -3,6 +3,7 @@ and per-key ordered work is never gathered into one partition."""
 
 from __future__ import annotations
 
+from eventlens.operators.sequence import keyed_scan
 from eventlens.plans import action_patterns, actions, rides
 
 
@@ -30,3 +31,14 @@ def test_keyed_work_is_not_single_partition(spark, small_dir):
         plan = _plan(job(spark, small_dir))
         # Only the small per-block offsets of a keyless scan may use one partition; keyed jobs never do.
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_scan_plan_does_not_grow_with_the_number_of_blocks(spark):
+    df = spark.range(4000).selectExpr("if(id % 4 = 0, id, -1) as k", "id as t")
+    sizes = []
+    for blocks in (4, 400):
+        scanned = keyed_scan(df, ["k"], ["t"], blocks=blocks, keep_block=True)
+        hot = scanned.where("k = -1").select("_blk").distinct().count()
+        assert hot >= blocks // 2
+        sizes.append(len(scanned._jdf.queryExecution().optimizedPlan().toString()))
+    assert abs(sizes[0] - sizes[1]) < 200
