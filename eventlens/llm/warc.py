@@ -4,8 +4,8 @@ Headers are shuffled by payload digest; the smallest page id of each payload
 keeps it as a ``response`` record, the others become ``revisit`` records that
 refer to it. Archives are written by Spark's text writer, whose line separator is
 the blank line that ends a WARC record, so any file system that Spark writes to
-holds them and lost tasks are repeated. Readers parse whole files of bounded size
-and join revisits to their original responses.
+holds them and lost tasks are repeated. Readers unpack the archives record by
+record and join revisits to their original responses.
 
 Rules for odd input: a null or empty page is a record with an empty payload;
 payloads under ``min_bytes`` are never shared; a null page id revisits any other
@@ -19,6 +19,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 MIN_SHARED_BYTES = 100
 RECORDS_PER_FILE = 10_000
+RECORDS_AT_ONCE = 200
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_id string, record_type string, page_id long, url string, refers_to_record string, payload_bytes long, payload_digest string, payload string"
 
@@ -100,9 +103,10 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
         names = [c.split()[0] for c in RECORD.split(", ")]
         for batch in batches:
             for content in batch.column("content"):
-                rows = [_fields(*record, payloads) for record in _records(gzip.decompress(content.as_buffer()))]
-                for k in range(0, len(rows), 1000):
-                    yield pa.RecordBatch.from_pylist(rows[k : k + 1000], schema=_record_schema(names))
+                with gzip.open(pa.BufferReader(content.as_buffer())) as stream:
+                    rows = (_fields(*record, payloads) for record in _records(stream))
+                    while some := list(islice(rows, RECORDS_AT_ONCE)):
+                        yield pa.RecordBatch.from_pylist(some, schema=_record_schema(names))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("content").mapInArrow(parse, RECORD)
@@ -112,17 +116,15 @@ def _record_schema(names: list[str]) -> pa.Schema:
     return pa.schema([(n, pa.int64() if n in ("page_id", "payload_bytes") else pa.string()) for n in names])
 
 
-def _records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split("\r\n")[1:]
-        fields = dict(line.split(": ", 1) for line in lines)
-        block = end + 4
-        at = block + int(fields["Content-Length"])
-        yield fields, data[block:at]
-        at += 4
+def _records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record, read one at a time."""
+    while stream.readline():
+        fields = {}
+        while (line := stream.readline()) != b"\r\n":
+            name, value = line.decode().removesuffix("\r\n").split(": ", 1)
+            fields[name] = value
+        yield fields, stream.read(int(fields["Content-Length"]))
+        stream.read(4)
 
 
 def _fields(fields: dict[str, str], block: bytes, payloads: bool) -> dict:
