@@ -1,10 +1,11 @@
 """Nearest neighbours by inner product over randomly rotated one-bit codes.
 
-Each vector is rotated by a fixed random rotation and stored as the signs of its
-coordinates, with two correction scalars: its length and how well the signs align
-with it. The packed bits estimate an inner product without bias, and the scalars
-bound its error. A candidate is reranked on the original vectors unless its upper
-bound lies below the lower bounds of enough other candidates.
+Each vector is padded with zeros to a few times its dimensions, rotated by a fixed
+random rotation and stored as the signs of its coordinates, with two correction
+scalars: its length and how well the signs align with it. The packed bits estimate
+an inner product without bias, and the scalars bound its error. The candidates with
+the best estimates are scored on the original vectors first; of the others, only
+those whose upper bound reaches the k-th best of these scores are reranked.
 
 Queries and candidates are dealt into blocks of bounded size, and each pair of
 blocks is one group of work that returns the best of each query.
@@ -24,17 +25,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 2048
-CANDIDATE_BLOCK = 4096
+QUERY_BLOCK = 8192
+CANDIDATE_BLOCK = 8192
+BITS_PER_DIMENSION = 4
 BOUND = 3.5
-RERANKED_AT_ONCE = 100_000
+QUERIES_AT_ONCE = 256
+FIRST_RERANKED = 4  # times k
+RERANKED_AT_ONCE = 20_000
 INDEX = "vec_id long, vector array<float>, bits binary, length double, align double"
 
 
 def rotation(size: int, seed: int = 7) -> np.ndarray:
-    """A random rotation of ``size`` dimensions, the same for a seed."""
-    q, r = np.linalg.qr(np.random.RandomState(seed).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
+    """A random rotation of ``size`` dimensions, padded to the bits of a code; the same for a seed."""
+    bits = size * BITS_PER_DIMENSION
+    q, r = np.linalg.qr(np.random.RandomState(seed).standard_normal((bits, size)))
+    return (q * np.sign(np.diag(r))).T
 
 
 def index_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -56,7 +61,7 @@ def index_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
             rows = _matrix(batch.column("vector"), size)
             length = np.linalg.norm(rows, axis=1)
             turned = rows @ turn
-            align = np.abs(turned).sum(axis=1) / np.sqrt(size) / np.maximum(length, 1e-300)
+            align = np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1]) / np.maximum(length, 1e-300)
             bits = [b.tobytes() for b in np.packbits(turned > 0, axis=1)]
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, ("vec_id", "vector")), pa.array(bits, pa.binary()), pa.array(length), pa.array(align)],
@@ -104,26 +109,43 @@ def _search(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     queries, rows = _matrix(asked.column("vector"), size), _matrix(stored.column("vector"), size)
     query_id, vec_id = asked.column("vec_id").to_numpy(), stored.column("vec_id").to_numpy()
     length, align = stored.column("length").to_numpy(), stored.column("align").to_numpy()
+    # Estimates are in units of both lengths, so that no length overflows single precision.
+    asked_length, longest = np.linalg.norm(queries, axis=1), length.max()
+    turned = (queries / asked_length[:, None] @ rotation(size)).astype(np.float32)
+    length = length / longest
+    bits = turned.shape[1]
     packed = np.frombuffer(b"".join(stored.column("bits").to_pylist()), np.uint8).reshape(len(rows), -1)
-    signs = (np.unpackbits(packed, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(size))
-    turned = (queries @ rotation(size)).astype(np.float32)
-    slack = length * np.sqrt(np.maximum(1 - align**2, 0)) / align * BOUND / np.sqrt(max(size - 1, 1))
+    signs = np.unpackbits(packed, axis=1, count=bits).astype(np.float32) * 2 - 1
+    signs *= (length / align / np.sqrt(bits)).astype(np.float32)[:, None]
+    slack = (length * np.sqrt(np.maximum(1 - align**2, 0)) / align * BOUND / np.sqrt(max(bits - 1, 1))).astype(np.float32)
+    at = {v: i for i, v in enumerate(vec_id.tolist())}
+    own = np.array([at.get(v, -1) for v in query_id.tolist()])
+
+    def score(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+        parts = [slice(a, a + RERANKED_AT_ONCE) for a in range(0, len(q), RERANKED_AT_ONCE)]
+        return np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", queries[q[p]], rows[c[p]]) for p in parts)])
+
     out = []
-    for low in range(0, len(queries), 256):
-        some = slice(low, low + 256)
-        estimate = turned[some] @ signs.T * (length / align)
-        error = np.linalg.norm(queries[some], axis=1)[:, None] * slack + 1e-6
-        own = query_id[some][:, None] == vec_id[None, :]
-        lower = np.where(own, -np.inf, estimate - error)
-        kth = min(k, lower.shape[1])
-        floor = -np.partition(-lower, kth - 1, axis=1)[:, kth - 1]
-        q, c = np.nonzero((estimate + error >= floor[:, None]) & ~own)
-        score = np.concatenate(
-            [np.zeros(0), *((queries[low + q[a : a + RERANKED_AT_ONCE]] * rows[c[a : a + RERANKED_AT_ONCE]]).sum(axis=1) for a in range(0, len(q), RERANKED_AT_ONCE))]
-        )
-        order = np.lexsort((vec_id[c], -score, q))
-        q, c, score = q[order], c[order], score[order]
-        first = np.searchsorted(q, q)
-        best = np.arange(len(q)) - first < k
-        out.append(pa.table([query_id[low + q[best]], vec_id[c[best]], score[best]], schema=schema))
+    for low in range(0, len(queries), QUERIES_AT_ONCE):
+        some = np.arange(low, min(low + QUERIES_AT_ONCE, len(queries)))
+        upper = turned[some] @ signs.T
+        here = np.flatnonzero(own[some] >= 0)
+        upper[here, own[some[here]]] = -np.inf
+        floor = np.full(len(some), -np.inf)
+        if len(rows) > (n := FIRST_RERANKED * k):
+            best = np.argpartition(upper, len(rows) - n, axis=1)[:, len(rows) - n :]
+            first = score(np.repeat(some, n), best.ravel()).reshape(-1, n)
+            first[np.isneginf(np.take_along_axis(upper, best, axis=1))] = -np.inf
+            floor = np.partition(first, n - k, axis=1)[:, n - k]
+        upper += slack
+        least = (floor / asked_length[some] / longest - 1e-5).astype(np.float32)
+        q, c = np.nonzero((upper >= least[:, None]) & ~np.isneginf(upper))
+        scores = score(some[q], c)
+        # The same pair may differ in its last digits between two calls.
+        high = scores >= (floor - 1e-9 * np.abs(floor))[q]
+        q, c, scores = some[q[high]], c[high], scores[high]
+        order = np.lexsort((vec_id[c], -scores, q))
+        q, c, scores = q[order], c[order], scores[order]
+        kept = np.arange(len(q)) - np.searchsorted(q, q) < k
+        out.append(pa.table([query_id[q[kept]], vec_id[c[kept]], scores[kept]], schema=schema))
     return pa.concat_tables(out)

@@ -174,6 +174,18 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert len(got) == 150 and found / 3000 > 0.99
 
 
+def test_nearest_vectors_of_very_different_lengths(spark):
+    rows = np.random.RandomState(2).standard_normal((1000, 16)) * 10.0 ** np.random.RandomState(3).randint(-30, 30, 1000)[:, None]
+    rows = rows.astype(np.float32)
+    index = vector_search.index_vectors(spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, embedding array<float>"))
+    got = {}
+    for r in vector_search.nearest(index, F.col("vec_id") % 100 == 0, k=5).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(0, 1000, 100):
+        score = (rows.astype(float) * rows[q].astype(float)).sum(axis=1)
+        assert got[q] == [k for k in np.lexsort((np.arange(1000), -score)) if k != q][:5]
+
+
 def test_url_rules(spark):
     urls = {
         "http://Example.com:80/en/x": None, "http://example.com/en/x?a#b": "example.com/en/", "ftp://www.EXAMPLE.com/en/": "www.example.com/en/",
