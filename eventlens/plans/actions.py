@@ -20,6 +20,7 @@ from eventlens.operators.sequence import keyed_scan
 from eventlens.operators.transform import route_by_rules
 from eventlens.operators.windows import sessions, sliding_sum, tumbling
 from eventlens.sinks.files import read_routes, write_routes
+from eventlens.sinks.versioned import read_latest, write_version
 from eventlens.session import run_folder
 from eventlens.streaming import traffic as traffic_stream
 from eventlens.streaming.runner import drain
@@ -66,10 +67,16 @@ GROUP BY 1
 """
 
 
-def hll_daily_uv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact and HyperLogLog-estimated unique visitors per UTC+8 day."""
+def hll_daily_uv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exact and HyperLogLog-estimated unique visitors per UTC+8 day.
+
+    Each day's sketch is kept in ``out_dir`` (a new version per run), where
+    ``traffic.merged_estimate`` can merge any days later; the estimates are read from there.
+    """
+    out = out_dir or f"{run_folder(spark, 'hll_daily_uv')}/sketches"
     actions = tables.load(spark, base_dir, "user_actions")
-    return traffic.hll_daily_uv(actions, utc8_day("ts_ms"), "user_id").select("day", "uv_exact", "uv_approx")
+    write_version(traffic.hll_daily_uv(actions, utc8_day("ts_ms"), "user_id").select("day", "uv_exact", "sketch"), out)
+    return read_latest(spark, out).select("day", "uv_exact", F.hll_sketch_estimate("sketch").alias("uv_approx"))
 
 
 def _actions(spark: SparkSession, base_dir: str) -> DataFrame:

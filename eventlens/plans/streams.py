@@ -66,7 +66,7 @@ def bloom_dedup_actions(spark: SparkSession, base_dir: str) -> DataFrame:
         "action_id", "user_id", "ts_ms", "action", "arrival_ms"
     )
     drain(jobs.bloom_dedup_writer(stream, f"{folder}/state", f"{folder}/checkpoint"))
-    return read_batches(spark, f"{folder}/state/out").select("action_id", "user_id", "ts_ms", "action", "arrival_ms")
+    return jobs.read_first_deliveries(spark, f"{folder}/state")
 
 
 TOPIC_LINE_RELAY_SQL = "SELECT line_id, line FROM text_lines"

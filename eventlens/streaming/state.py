@@ -8,7 +8,8 @@ and the END time (map state keyed by event kind), with event-time timers:
 - START seen, no END when the watermark passes START + limit: report ``no_end``;
 - END seen first: wait for the START; if none comes within the limit, forget the ride.
 
-State of a decided ride is deleted at once, so it never accumulates.
+A decided ride is remembered until its limit has passed, so that a repeated START or END
+does not open it again; later repeats are behind the watermark. Then its state is deleted.
 """
 
 from __future__ import annotations
@@ -62,6 +63,8 @@ class RideAlertProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         ride_id = key[0]
+        if self.ends.containsKey(("decided",)):
+            return
         # Read the state once, fold this batch's rows in Python, write it back once.
         start = self.start.get() if self.start.exists() else None
         end_ms = self.ends.getValue(("end",))[0] if self.ends.containsKey(("end",)) else None
@@ -74,11 +77,14 @@ class RideAlertProcessor(StatefulProcessor):
                 elif not is_start and end_ms is None:
                     end_ms = ms
         if start is not None and end_ms is not None:
-            # Decided: clear the state; a timer still pending will find nothing and do nothing.
+            # Decided: keep only a mark, which the timer at START + limit deletes.
             if had_start:
                 self.start.clear()
+            else:
+                self.handle.registerTimer(start[0] + self.limit_ms)
             if had_end:
                 self.ends.clear()
+            self.ends.updateValue(("decided",), (end_ms,))
             if end_ms - start[0] > self.limit_ms:
                 yield self._alert(ride_id, start[1], start[0], "long")
             return
@@ -95,8 +101,8 @@ class RideAlertProcessor(StatefulProcessor):
             self.start.clear()
             self.ends.clear()
             yield self._alert(key[0], driver_id, start_ms, "no_end")
-        elif self.ends.containsKey(("end",)):
-            # END without a START within the limit: forget the ride.
+        elif self.ends.containsKey(("end",)) or self.ends.containsKey(("decided",)):
+            # Decided, or an END without a START within the limit: forget the ride.
             self.ends.clear()
 
     def close(self) -> None:

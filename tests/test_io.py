@@ -117,3 +117,71 @@ def test_jdbc_range_reads_return_every_row_once(spark, odd_dir):
     for parts in (1, 3, 7):
         got = read_table_in_ranges(spark, url, "CUSTOMERS", "ID", parts, props)
         assert sorted((r.id, r.name) for r in got.collect()) == want
+
+
+def test_key_value_keys_are_exact_and_of_any_length(spark):
+    from eventlens.plans import connectors
+
+    work = tempfile.mkdtemp(prefix="kv-", dir="/tmp")
+    users = ["a", "a ", "A", "", "b" * 40_000]
+    rows = [(i, u, 10 + i, "view", i) for i, u in enumerate(users)] + [(9, "a ", 99, "buy", 9)]
+    schema = tables.SCHEMAS["user_actions"]
+    given = spark.createDataFrame(rows, "action_id long, user_id string, ts_ms long, action string, arrival_ms long")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in given.columns]
+    given.select("*", *missing).select(*schema.fieldNames()).write.parquet(f"{work}/user_actions.parquet")
+    got = {r.user_id: (r.last_action, r.last_ts_ms) for r in connectors.key_value_latest_action(spark, work).collect()}
+    assert got == {"a": ("view", 10), "a ": ("buy", 99), "A": ("view", 12), "": ("view", 13), users[4]: ("view", 14)}
+
+
+def test_bad_order_lines_are_set_aside_with_their_line_number(spark):
+    from eventlens.plans import connectors, streams
+
+    work = tempfile.mkdtemp(prefix="orders-", dir="/tmp")
+    os.makedirs(f"{work}/in")
+    # Made-up order lines; every 37th is cut off.
+    good = [json.dumps({"order_no": i, "customer_id": 1, "order_status": 1}) for i in range(1, 1001)]
+    for name in ("a", "b"):
+        with open(f"{work}/in/{name}.json", "w", encoding="utf-8") as fh:
+            fh.writelines((line[:9] if i % 37 == 0 else line) + "\n" for i, line in enumerate(good, 1))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7000")
+    try:
+        url, properties = streams.embedded_database("lines")
+        back = connectors.order_file_to_jdbc(spark, f"{work}/in", url, "ORDERS_IN", f"{work}/bad", properties=properties)
+        assert back.count() == 2 * (1000 - 1000 // 37)
+    finally:
+        spark.conf.set(key, before)
+    bad = spark.read.parquet(f"{work}/bad").collect()
+    assert sorted((r.file[-6:], r.position) for r in bad) == [(f"{n}.json", i) for n in "ab" for i in range(37, 1001, 37)]
+
+
+def test_failed_steps_are_tried_three_more_times():
+    from eventlens.sinks.jdbc import with_retries
+
+    calls = []
+
+    def step(failures):
+        calls.append(1)
+        if len(calls) <= failures:
+            raise OSError("made up")
+        return len(calls)
+
+    assert with_retries(lambda: step(3)) == 4
+    calls.clear()
+    try:
+        with_retries(lambda: step(9))
+    except OSError:
+        assert len(calls) == 4
+    else:
+        raise AssertionError("an error that stays must be raised")
+
+
+def test_stored_daily_sketches_merge_later(spark, odd_dir):
+    from eventlens.plans import actions
+
+    work = tempfile.mkdtemp(prefix="hll-", dir="/tmp")
+    actions.hll_daily_uv(spark, odd_dir, f"{work}/sketches")
+    estimate = traffic.merged_estimate(read_latest(spark, f"{work}/sketches")).first().uv_approx
+    users = tables.load(spark, odd_dir, "user_actions").where("ts_ms is not null").agg(F.countDistinct("user_id")).first()[0]
+    assert abs(estimate - users) <= 0.1 * users + 1

@@ -75,6 +75,49 @@ def test_bloom_dedup_over_batches_equals_first_delivery(spark, odd_dir):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_bloom_dedup_keeps_the_first_delivery_when_files_come_out_of_order(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="bloom-", dir="/tmp")
+    files = _split(spark, odd_dir, "user_actions", "arrival_ms", 4, f"{work}/src")
+    for i, k in enumerate([2, 0, 3, 1]):
+        os.utime(files[k], (1_700_000_000 + i, 1_700_000_000 + i))
+    # A made-up last file with later and earlier deliveries of every id.
+    rows = tables.load(spark, odd_dir, "user_actions")
+    moved = rows.withColumn("arrival_ms", F.col("arrival_ms") + F.when(F.col("action_id") % 2 == 0, -7).otherwise(7))
+    moved.coalesce(1).write.mode("append").parquet(f"{work}/src")
+    cols = ["action_id", "user_id", "ts_ms", "action", "arrival_ms"]
+    stream = _stream_of(spark, "user_actions", f"{work}/src").select(*cols)
+    drain(jobs.bloom_dedup_writer(stream, f"{work}/state", f"{work}/ck"))
+    got = jobs.read_first_deliveries(spark, f"{work}/state").select("action_id", "arrival_ms")
+    want = rows.unionByName(moved).groupBy("action_id").agg(F.min("arrival_ms").alias("arrival_ms"))
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_repeated_ride_events_do_not_reopen_a_decided_ride(spark):
+    from eventlens.streaming.state import ride_alerts
+
+    work = tempfile.mkdtemp(prefix="rides-", dir="/tmp")
+    schema = "ride_id long, driver_id long, is_start boolean, event_time timestamp"
+    t = dt.datetime(2024, 3, 1, 8)
+    minute = dt.timedelta(minutes=1)
+    # Made-up rides: 1 ends in time and its START comes again later, 2 runs long, others move the watermark.
+    batches = [
+        [(1, 5, True, t), (2, 6, True, t)],
+        [(1, 5, False, t + minute)],
+        [(1, 5, True, t), (2, 6, False, t + 121 * minute)],
+        [(3, 7, True, t + 300 * minute)],
+        [(3, 7, False, t + 301 * minute)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/src")
+        for f in set(glob.glob(f"{work}/src/part-*.parquet")):
+            if os.path.getmtime(f) > 1_700_001_000:
+                os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+    rides = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/src")
+    drain(jobs.to_batch_folders(ride_alerts(rides), f"{work}/out", f"{work}/ck"))
+    got = read_batches(spark, f"{work}/out")
+    assert [(r.ride_id, r.reason) for r in got.collect()] == [(2, "long")]
+
+
 def test_relay_restart_loses_and_repeats_nothing(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="relay-", dir="/tmp")
     files = _split(spark, odd_dir, "text_lines", "line_id", 3, f"{work}/all")
