@@ -127,22 +127,22 @@ def udf_window(
     ordered = windowed.repartition(parts, *[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: pd.DataFrame | None = None
+        # Pieces of the window that the last batch ended in; they are joined once, when it is complete.
+        pieces: list[pd.DataFrame] = []
+        current: tuple = ()
         for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            last = pdf[group_cols].iloc[-1]
-            in_last = pd.Series(True, index=pdf.index)
-            for c in group_cols:
-                in_last &= (pdf[c] == last[c]) | (pdf[c].isna() & pd.isna(last[c]))
-            done, carry = pdf[~in_last], pdf[in_last]
-            outs = [fn(rows.reset_index(drop=True)) for _, rows in done.groupby(group_cols, sort=False, dropna=False)]
+            outs = []
+            for _, rows in pdf.groupby(group_cols, sort=False, dropna=False):
+                key = tuple(None if pd.isna(v) else v for v in rows[group_cols].iloc[0])
+                if pieces and key != current:
+                    outs.append(fn(pd.concat(pieces, ignore_index=True)))
+                    pieces = []
+                pieces.append(rows)
+                current = key
             if outs:
                 # One Arrow batch per input batch, not one per window.
                 yield pd.concat(outs, ignore_index=True)
-        if carry is not None and len(carry):
-            yield fn(carry.reset_index(drop=True))
+        if pieces:
+            yield fn(pd.concat(pieces, ignore_index=True))
 
     return ordered.mapInPandas(run, schema=schema)

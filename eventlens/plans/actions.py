@@ -37,14 +37,14 @@ GROUP BY 1
 """
 
 
-def daily_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_pv_uv(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """PV and exact UV per UTC+8 day, computed by the streaming job and read from its output.
 
-    The stream reads the action table with its declared schema, keeps
-    ``(day, user)`` state until the watermark passes the day, and writes the
-    changed counts every trigger; the final per-day totals are returned.
+    The stream reads the action table with its declared schema and writes the
+    ``(day, user)`` counts of every trigger; the per-day totals over them are returned.
+    A later call with the same ``folder`` goes on where the last one stopped.
     """
-    folder = run_folder(spark, "daily_pv_uv")
+    folder = folder or run_folder(spark, "daily_pv_uv")
     actions = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=FILES_PER_TRIGGER)
     writer = traffic_stream.start_daily_pv_uv(actions, f"{folder}/updates", f"{folder}/checkpoint")
     drain(writer)

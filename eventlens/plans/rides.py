@@ -175,10 +175,9 @@ WHERE CAST(start_lon AS DOUBLE) {_BOX} AND CAST(end_lon AS DOUBLE) {_BOX}
 
 def rides_in_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rides that start and end inside the service area's box (edges included)."""
-    r = trips.distinct_rides(_rides(spark, base_dir), ["driver_id", "start_lon", "start_lat", "end_lon", "end_lat"])
     d = trips.d
     keep = trips.in_area(d("start_lon"), d("start_lat")) & trips.in_area(d("end_lon"), d("end_lat"))
-    return r.where(keep).select("ride_id", "driver_id")
+    return trips.distinct_rides(_rides(spark, base_dir).where(keep), ["driver_id"])
 
 
 _CELL_SQL = """
@@ -193,10 +192,9 @@ GRID_DENSITY_SQL = _CELL_SQL + "SELECT cell_id, rides FROM g"
 
 
 def _start_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = trips.distinct_rides(_rides(spark, base_dir), ["start_lon", "start_lat"])
-    return r.select("ride_id", trips.cell_id(trips.d("start_lon"), trips.d("start_lat")).alias("cell_id")).where(
-        F.col("cell_id").isNotNull()
-    )
+    cell = trips.cell_id(trips.d("start_lon"), trips.d("start_lat"))
+    inside = _rides(spark, base_dir).withColumn("cell_id", cell).where(F.col("cell_id").isNotNull())
+    return trips.distinct_rides(inside, ["cell_id"])
 
 
 def grid_density(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -280,15 +278,14 @@ FROM a WHERE NOT isnan(raw) GROUP BY 1
 
 def direction_histogram(spark: SparkSession, base_dir: str, sectors: int = 8) -> DataFrame:
     """Rides per compass sector of their start-to-end heading (0 east, 90 south, 180 west, 270 north)."""
-    r = trips.distinct_rides(_rides(spark, base_dir), ["start_lon", "start_lat", "end_lon", "end_lat"])
     d = trips.d
     valid = ~(F.isnan("start_lon") | F.isnan("start_lat") | F.isnan("end_lon") | F.isnan("end_lat"))
     moved = ~((d("start_lon") == d("end_lon")) & (d("start_lat") == d("end_lat")))
     heading = trips.heading_degrees(d("start_lon"), d("start_lat"), d("end_lon"), d("end_lat"))
     width = 360.0 / sectors
+    headed = _rides(spark, base_dir).where(valid & moved).withColumn("sector", F.floor(heading / F.lit(width)).cast("int"))
     return (
-        r.where(valid & moved)
-        .select(F.floor(heading / F.lit(width)).cast("int").alias("sector"))
+        trips.distinct_rides(headed, ["sector"])
         .groupBy("sector")
         .agg(F.count(F.lit(1)).alias("rides"))
     )

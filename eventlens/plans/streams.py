@@ -3,6 +3,8 @@
 Each job reads its table as a stream of arriving files with the declared
 schema, keeps progress in a checkpoint folder under ``spark.checkpoint.dir``,
 writes exactly-once outputs, and returns the output as read back after the run.
+Pass ``folder`` to keep progress and output there: a later call with the same folder
+goes on where the last one stopped.
 Call the writer functions in ``eventlens.streaming.jobs`` directly to run them
 continuously with your own trigger.
 """
@@ -18,7 +20,7 @@ from eventlens import tables
 from eventlens.tables import FILES_PER_TRIGGER
 from eventlens.session import run_folder
 from eventlens.sinks import jdbc
-from eventlens.sinks.versioned import read_batches
+from eventlens.sinks.versioned import latest_per_key_table, read_batches
 from eventlens.streaming import jobs
 from eventlens.streaming.runner import drain
 
@@ -30,9 +32,9 @@ def embedded_database(job: str) -> tuple[str, dict]:
     return f"jdbc:derby:memory:{job}_{uuid.uuid4().hex};create=true", {"driver": DERBY_DRIVER}
 
 
-def arrival_time_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
+def arrival_time_stamp(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Each action stamped with the processing time at which the stream read it."""
-    folder = run_folder(spark, "arrival_time_stamp")
+    folder = folder or run_folder(spark, "arrival_time_stamp")
     stream = tables.load_stream(spark, base_dir, "user_actions").select("action_id", "arrival_ms")
     drain(jobs.to_batch_folders(jobs.stamp_arrival(stream), f"{folder}/out", f"{folder}/checkpoint"))
     return read_batches(spark, f"{folder}/out").select("action_id", "arrival_ms", "proc_time")
@@ -44,9 +46,9 @@ FROM user_actions WHERE ts_ms IS NOT NULL GROUP BY 1, 2
 """
 
 
-def restart_safe_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def restart_safe_action_counts(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Streaming counts per UTC day and action into a batch-partitioned table, exactly once."""
-    folder = run_folder(spark, "restart_safe_action_counts")
+    folder = folder or run_folder(spark, "restart_safe_action_counts")
     stream = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=FILES_PER_TRIGGER)
     drain(jobs.daily_action_counts_writer(stream, f"{folder}/counts", f"{folder}/checkpoint"))
     return jobs.read_daily_action_counts(spark, f"{folder}/counts")
@@ -59,9 +61,9 @@ WHERE rn = 1
 """
 
 
-def bloom_dedup_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+def bloom_dedup_actions(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Streaming de-duplication by action id with a Bloom summary confirmed by an exact id store."""
-    folder = run_folder(spark, "bloom_dedup_actions")
+    folder = folder or run_folder(spark, "bloom_dedup_actions")
     stream = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=FILES_PER_TRIGGER).select(
         "action_id", "user_id", "ts_ms", "action", "arrival_ms"
     )
@@ -72,9 +74,9 @@ def bloom_dedup_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 TOPIC_LINE_RELAY_SQL = "SELECT line_id, line FROM text_lines"
 
 
-def topic_line_relay(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_line_relay(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Relay every line of the line feed to the log, once, resuming from the checkpoint after a stop."""
-    folder = run_folder(spark, "topic_line_relay")
+    folder = folder or run_folder(spark, "topic_line_relay")
     lines = tables.load_stream(spark, base_dir, "text_lines").select("line_id", "line")
     drain(jobs.relay_writer(lines, f"{folder}/out", f"{folder}/checkpoint"))
     return read_batches(spark, f"{folder}/out").select("line_id", "line")
@@ -101,7 +103,7 @@ SELECT img.* FROM l WHERE NOT is_delete
 
 
 def order_cdc_replicate_jdbc(spark: SparkSession, base_dir: str, url: str | None = None,
-                             properties: dict | None = None, table: str = "ORDERS_MIRROR") -> DataFrame:
+                             properties: dict | None = None, table: str = "ORDERS_MIRROR", folder: str | None = None) -> DataFrame:
     """Replicate the order change feed into a keyed database table; returns the table's live rows.
 
     Without ``url`` the target is a fresh in-process database for this run.
@@ -110,7 +112,7 @@ def order_cdc_replicate_jdbc(spark: SparkSession, base_dir: str, url: str | None
         url, properties = embedded_database("orders")
     driver = (properties or {}).get("driver")
     jdbc.try_execute(spark, url, ORDER_TABLE_DDL.format(table=table), properties, driver)
-    folder = run_folder(spark, "order_cdc_replicate_jdbc")
+    folder = folder or run_folder(spark, "order_cdc_replicate_jdbc")
     changes = tables.load_stream(spark, base_dir, "order_changes", files_per_trigger=FILES_PER_TRIGGER)
     drain(jobs.replicate_writer(changes, url, table, f"{folder}/checkpoint", properties=properties, driver=driver))
     target = jdbc.read_table(spark, url, table, properties)
@@ -150,19 +152,19 @@ FROM l
 """
 
 
-def order_cdc_upsert_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_cdc_upsert_topic(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the order change feed as upsert records keyed by order id; returns the latest record per key."""
-    folder = run_folder(spark, "order_cdc_upsert_topic")
+    folder = folder or run_folder(spark, "order_cdc_upsert_topic")
     changes = tables.load_stream(spark, base_dir, "order_changes", files_per_trigger=FILES_PER_TRIGGER)
     drain(jobs.upsert_topic_writer(changes, f"{folder}/topic", f"{folder}/checkpoint"))
     return jobs.read_upsert_topic(spark, f"{folder}/topic")
 
 
-def expiring_count_window_average_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def expiring_count_window_average_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Streaming count-of-two means per driver whose pending event expires by an event-time timer."""
     from eventlens.streaming.state import expiring_pairs
 
-    folder = run_folder(spark, "expiring_count_window_average_stream")
+    folder = folder or run_folder(spark, "expiring_count_window_average_stream")
     rides = tables.load_stream(spark, base_dir, "ride_events").select(
         "driver_id", "ride_id", "is_start", "event_time", "passenger_cnt"
     )
@@ -177,12 +179,12 @@ def expiring_count_window_average_stream(spark: SparkSession, base_dir: str) ->
     return spark.read.parquet(f"{folder}/pairs").select("driver_id", "pair_no", "first_ride_id", "mean_passengers")
 
 
-def order_lookup_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_lookup_enrichment_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Order messages enriched per micro-batch with status and customer tables read fresh for that batch."""
     from eventlens.plans.orders import enrich_orders
     from eventlens.sources import topics
 
-    folder = run_folder(spark, "order_lookup_enrichment_stream")
+    folder = folder or run_folder(spark, "order_lookup_enrichment_stream")
     v = F.col("v")
     messages = tables.load_stream(spark, base_dir, "order_messages")
     orders = messages.withColumn("v", topics.payload("msg_value")).where(topics.is_object(v)).select(
@@ -203,9 +205,9 @@ def order_lookup_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFr
     )
 
 
-def sliding_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def sliding_word_count_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Running word counts over 5 s windows sliding every second, from lines streamed as arriving files."""
-    folder = run_folder(spark, "sliding_word_count_stream")
+    folder = folder or run_folder(spark, "sliding_word_count_stream")
     lines = tables.load_stream(spark, base_dir, "text_lines", files_per_trigger=FILES_PER_TRIGGER)
     drain(jobs.sliding_word_count_writer(lines, f"{folder}/out", f"{folder}/checkpoint"))
     return jobs.read_latest_counts(spark, f"{folder}/out").select(
@@ -213,11 +215,31 @@ def sliding_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def category_revenue_top3_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+DRIVER_RIDE_COUNT_STREAM_SQL = "SELECT driver_id, count(*) AS running_count FROM ride_events GROUP BY driver_id"
+
+
+def driver_ride_count_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Ride events per driver so far (START and END both count), updated as they arrive; returns the latest counts."""
+    folder = folder or run_folder(spark, "driver_ride_count_stream")
+    rides = tables.load_stream(spark, base_dir, "ride_events", files_per_trigger=FILES_PER_TRIGGER)
+    drain(jobs.running_counts_writer(rides, "driver_id", f"{folder}/out", f"{folder}/checkpoint"))
+    latest = latest_per_key_table(spark, f"{folder}/out", f"{folder}/compacted", ["driver_id"], ["running_count"])
+    return latest.select("driver_id", "running_count")
+
+
+def order_changelog_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Changelog rows of the order change feed, each logged as it arrives; returns all of them."""
+    folder = folder or run_folder(spark, "order_changelog_stream")
+    changes = tables.load_stream(spark, base_dir, "order_changes", files_per_trigger=FILES_PER_TRIGGER)
+    drain(jobs.changelog_writer(changes, f"{folder}/out", f"{folder}/checkpoint"))
+    return read_batches(spark, f"{folder}/out").drop("batch_id")
+
+
+def category_revenue_top3_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The top three categories of each closed 60 s window (every 10 s), ranked once the window is complete."""
     from eventlens.functions.columns import norm_action
 
-    folder = run_folder(spark, "category_revenue_top3_stream")
+    folder = folder or run_folder(spark, "category_revenue_top3_stream")
     actions = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=FILES_PER_TRIGGER)
     purchases = actions.where(
         (norm_action() == "purchase") & F.col("ts_ms").isNotNull() & F.col("category").isNotNull()

@@ -15,6 +15,7 @@ from eventlens.operators.joins import append_side_value
 from eventlens.operators.sequence import keyed_scan
 from eventlens.operators.windows import sliding_slots
 from eventlens.session import run_folder
+from eventlens.sinks.alerts import log_rows
 from eventlens.sources import files
 
 _TOKENS_SQL = """
@@ -176,7 +177,11 @@ def tick_windows(lines: DataFrame, delay_ms: int = 3000, size_ms: int = 5000) ->
 
 
 def keyed_tick_windows(spark: SparkSession, base_dir: str, delay_ms: int = 3000, size_ms: int = 5000) -> DataFrame:
-    """Parse ``key,millis`` lines, drop lines late for a 3 s watermark, join each key's times per 5 s window."""
+    """Parse ``key,millis`` lines, drop lines late for a 3 s watermark, join each key's times per 5 s window.
+
+    Lines that do not parse are written to the log.
+    """
+    log_rows(invalid_ticks(spark, base_dir), "invalid tick line")
     return tick_windows(tables.load(spark, base_dir, "tick_lines"), delay_ms, size_ms)
 
 

@@ -149,14 +149,14 @@ def udf_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("category", ms_to_ts("window_start_ms").alias("window_start"), "purchases", "median_amount")
 
 
-def udf_stateful(spark: SparkSession, base_dir: str) -> DataFrame:
+def udf_stateful(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Keyed state with event-time timers over the ride stream: alerts for long or unfinished rides.
 
     Alerts are emitted as the watermark (60 s behind the highest event time seen)
     passes each ride's deadline, so rides whose deadline the stream has not reached
     yet are still pending when the available input ends.
     """
-    folder = run_folder(spark, "udf_stateful")
+    folder = folder or run_folder(spark, "udf_stateful")
     rides = tables.load_stream(spark, base_dir, "ride_events").select("ride_id", "is_start", "event_time", "driver_id")
     writer = (
         ride_alerts(rides)

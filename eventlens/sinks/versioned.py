@@ -35,11 +35,14 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_version(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version under ``path`` (optionally one folder per ``partition_by`` value)."""
+    """Write ``df`` as a new version under ``path`` (optionally one folder per ``partition_by`` value).
+
+    Rows of a folder are brought together first, in parts of even size, so that each gets few files.
+    """
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = df.hint("rebalance", F.col(partition_by)).write.mode("errorifexists").format(fmt).partitionBy(partition_by)
     writer.save(f"{path.rstrip('/')}/v={version}")
     return version
 

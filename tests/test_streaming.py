@@ -431,3 +431,24 @@ def test_alert_lines_reach_the_worker_output(tmp_path):
     assert [line.split("over limit: ")[1] for line in done.stderr.splitlines() if "over limit: " in line] == [
         '{"n":0}', '{"n":1}', '{"n":2}'
     ]
+
+
+def test_jobs_called_again_with_their_folder_go_on_where_they_stopped(spark, odd_dir):
+    from eventlens.plans import rides, streams
+
+    work = tempfile.mkdtemp(prefix="resume-", dir="/tmp")
+    for name, order in (("ride_events", "event_time"), ("user_actions", "arrival_ms"), ("order_changes", "seq")):
+        files = _split(spark, odd_dir, name, order, 3, f"{work}/all_{name}")
+        os.makedirs(f"{work}/{name}.parquet")
+        os.link(files[0], f"{work}/{name}.parquet/part-0.parquet")
+    streamed = [streams.driver_ride_count_stream, streams.restart_safe_action_counts, streams.order_changelog_stream, actions.daily_pv_uv]
+    first = [job(spark, work, folder=f"{work}/{job.__name__}").count() for job in streamed]
+    for name in ("ride_events", "user_actions", "order_changes"):
+        for i, f in enumerate(sorted(glob.glob(f"{work}/all_{name}/part-*.parquet"))[1:], 1):
+            os.link(f, f"{work}/{name}.parquet/part-{i}.parquet")
+    counts, totals, changes, views = [job(spark, work, folder=f"{work}/{job.__name__}") for job in streamed]
+    last = rides.driver_running_ride_count(spark, odd_dir).groupBy("driver_id").agg(F.max("running_count"))
+    assert all(first) and spark_rows(counts) == spark_rows(last)
+    assert spark_rows(totals) == spark_rows(streams.restart_safe_action_counts(spark, odd_dir))
+    assert changes.count() == changelog.changelog_rows(tables.load(spark, odd_dir, "order_changes")).count()
+    assert spark_rows(views) == spark_rows(actions.daily_pv_uv_batch(spark, odd_dir))
