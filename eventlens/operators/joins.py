@@ -61,6 +61,20 @@ def keyed_lookup_join(
     return facts.join(found, key, "left")
 
 
+def spread_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str], key_rows: int) -> DataFrame:
+    """Inner equi-join on ``key`` that cuts the busy keys of ``left`` into parts of about ``key_rows`` rows.
+
+    Rows of a busy key are dealt to its parts by a hash of ``spread_by``, and the rows of
+    ``right`` with that key go to each part. All other keys are joined as usual.
+    """
+    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > key_rows)
+    busy = broadcast_if_small(counts.select(key, F.ceil(F.col("_rows") / key_rows).cast("int").alias("_parts")), max_rows=100_000)
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = left.join(busy, key, "left").withColumn("_part", F.pmod(F.xxhash64(*spread_by), parts).cast("int")).drop("_parts")
+    copied = right.join(busy, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return dealt.join(copied, [key, "_part"]).drop("_part")
+
+
 def parquet_key_store(path: str, key: str, columns: Sequence[str]) -> Callable[[list], pd.DataFrame]:
     """A fetch function reading only the rows of the given keys from a Parquet dataset.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens import tables
 from eventlens.functions.columns import ms_to_ts
+from eventlens.operators.joins import spread_join
 from eventlens.operators.transform import split_two_way
 from eventlens.operators.windows import sliding_max_by
 from eventlens.session import run_folder
@@ -39,8 +40,11 @@ WHERE e.item_id % 2 = 0 AND o.item_id % 2 <> 0
 """
 
 
-def item_parity_type_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Even-id items joined to odd-id items of the same type, every pair (an inner equi-join)."""
+def item_parity_type_join(spark: SparkSession, base_dir: str, type_rows: int = 10_000) -> DataFrame:
+    """Even-id items joined to odd-id items of the same type, every pair (an inner equi-join).
+
+    Types with more than ``type_rows`` even rows are split, so that no task makes all pairs of a busy type.
+    """
     items = _items(spark, base_dir).where(F.col("item_type").isNotNull())
     even = items.where((F.col("item_id") % 2) == 0).select(
         F.col("item_id").alias("even_id"), "item_type", F.col("item_name").alias("even_name")
@@ -48,7 +52,9 @@ def item_parity_type_join(spark: SparkSession, base_dir: str) -> DataFrame:
     odd = items.where((F.col("item_id") % 2) != 0).select(
         F.col("item_id").alias("odd_id"), "item_type", F.col("item_name").alias("odd_name")
     )
-    return even.join(odd, "item_type", "inner").select("even_id", "item_type", "even_name", "odd_id", "odd_name")
+    return spread_join(even, odd, "item_type", ["even_id", "even_name"], type_rows).select(
+        "even_id", "item_type", "even_name", "odd_id", "odd_name"
+    )
 
 
 SLIDING_MAX_ITEM_SQL = """

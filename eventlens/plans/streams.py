@@ -115,7 +115,7 @@ def order_cdc_replicate_jdbc(spark: SparkSession, base_dir: str, url: str | None
     folder = folder or run_folder(spark, "order_cdc_replicate_jdbc")
     changes = tables.load_stream(spark, base_dir, "order_changes", files_per_trigger=FILES_PER_TRIGGER)
     drain(jobs.replicate_writer(changes, url, table, f"{folder}/checkpoint", properties=properties, driver=driver))
-    target = jdbc.read_table(spark, url, table, properties)
+    target = jdbc.read_table(spark, url, table, properties, key="order_id")
     return target.where(F.col("deleted") == 0).select(
         "order_id", "order_no", "customer_id", "order_time", F.col("order_status").cast("tinyint").alias("order_status"),
         "order_amount", "goods_id", "created_time", "updated_time",

@@ -243,3 +243,14 @@ def test_neighbour_join_equals_lead_and_lag(spark):
                     source=numbered)
     got = got.select("k", "t", F.col("n2_v").alias("n2"), F.col("p1_v").alias("p1"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_spread_join_splits_busy_keys_and_keeps_every_pair(spark):
+    from eventlens.operators.joins import spread_join
+
+    # Key "a" has 900 of 1,000 rows; null keys match nothing.
+    left = [("a" if i % 10 else "b" if i % 20 else None, i) for i in range(1000)]
+    right = [("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)]
+    got = spread_join(spark.createDataFrame(left, "k string, l long"), spark.createDataFrame(right, "k string, r long"), "k", ["l"], 100)
+    want = [(k, i, r) for k, i in left for q, r in right if k is not None and k == q]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
