@@ -7,20 +7,22 @@ give the probability of each n-gram that occurs anywhere in the corpus. Document
 then add up the logarithms of theirs; the table reaches the tasks in shards of
 bounded size, each adding its part.
 
-A document is kept when its perplexity lies within limits of its language, which
-come from quantiles of the trusted documents: the median plus or minus ``REACH``
-times the distance to an outer quantile. Very regular text (one word again and
-again) lies below, noise above.
-
-Rules for odd input: texts under ``MIN_BYTES`` bytes, null ones included, hold too
-little evidence and are kept; so are documents of a language without trusted text;
-null is a language of its own; a document id counts as trusted if any of its
+A document is kept when its perplexity and that of its worst passage of
+``PASSAGE`` bytes lie within limits, which are outer quantiles of the trusted
+documents of its language and of similar length. Very regular text (one word again
+and again) lies below, noise above; a few foul words in fluent text show in the
+worst passage only.
+
+Rules for odd input: texts under ``MIN_BYTES`` bytes or without a word are kept; so are
+documents of a language without trusted text; null is a language of its own; a document id counts as trusted if any of its
 labels says so; other columns pass through, and columns named like the results
 are replaced.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,20 +31,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.llm.arrow_text import text_bytes, text_slices
+from eventlens.llm.arrow_text import text_bytes, text_slices, words
 from eventlens.operators.joins import broadcast_if_small
 from eventlens.session import run_folder
 
 ORDER = 5
 SHARD_GRAMS = 4_000_000
+PASSAGE = 8
 MIN_BYTES = 200
-QUANTILES = (0.01, 0.5, 0.99)
-REACH = 2.0
+QUANTILES = (0.01, 0.99)
+# Limits come from at least so many trusted texts, the nearest in length, where a language has them.
+ENOUGH = 100
+# Trusted texts under so many bytes add little to the model; all of them set limits instead.
+SHORT_BYTES = 256
+SIZES = 32
 # One in so many trusted documents is held out of the model and only sets the limits.
 HELD_OUT = 5
 # So many trusted ids go to every task; more are joined by a shuffle of the texts.
 BROADCAST_IDS = 4_000_000
-ADDED = {"perplexity": "double", "n_bytes": "long"}
+ADDED = {"perplexity": "double", "worst_passage": "double", "n_bytes": "long", "n_words": "long"}
+LIMITS = ["least", "greatest", "greatest_passage"]
 
 
 def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +165,19 @@ class _Table:
 _tables: dict[str, _Table] = {}
 
 
+def _worst(total: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The least sum of logarithms over ``PASSAGE`` bytes in a row of each text, from the running ``total``."""
+    worst = np.zeros(len(offsets) - 1)
+    lengths = np.diff(offsets)
+    if offsets[-1]:
+        begin = np.maximum(np.arange(1, offsets[-1] + 1) - PASSAGE, np.repeat(offsets[:-1], lengths))
+        worst[lengths > 0] = np.minimum.reduceat(total[1:] - total[begin], offsets[:-1][lengths > 0])
+    return worst
+
+
 def _scorer(shard, name: str, names: list[str], first: bool, last: bool):
+    """Adds a shard's logarithms byte by byte; they pass from shard to shard in the column ``logs``."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if name not in _tables:
             _tables.clear()
@@ -165,36 +185,43 @@ def _scorer(shard, name: str, names: list[str], first: bool, last: bool):
         for batch in batches:
             for some in text_slices(batch, "text"):
                 code, offsets = _grams(some.column("text"))
-                total = np.r_[0, np.cumsum(_tables[name].logs(code))]
-                logs = total[offsets[1:]] - total[offsets[:-1]]
-                n = np.diff(offsets)
+                logs = _tables[name].logs(code)
                 if not first:
-                    logs += some.column("perplexity").to_numpy()
+                    logs += np.frombuffer(b"".join(some.column("logs").to_pylist()), np.float64)
                 if last:
-                    logs = np.exp(-logs / np.maximum(n, 1))
-                columns = {"perplexity": pa.array(logs), "n_bytes": pa.array(n)}
+                    total, n = np.r_[0, np.cumsum(logs)], np.diff(offsets)
+                    n_words = np.bincount(words(*text_bytes(some.column("text")))[2], minlength=len(n))
+                    columns = {
+                        "perplexity": pa.array(np.exp((total[offsets[:-1]] - total[offsets[1:]]) / np.maximum(n, 1))),
+                        "worst_passage": pa.array(np.exp(-_worst(total, offsets) / PASSAGE)),
+                        "n_bytes": pa.array(n),
+                        "n_words": pa.array(n_words),
+                    }
+                else:
+                    columns = {"logs": pa.array([logs[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())}
                 yield pa.RecordBatch.from_arrays([columns[c] if c in columns else some.column(c) for c in names], names)
 
     return score
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, keep_text: bool = True) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with ``perplexity`` and ``n_bytes``, under a model of the documents with ids in ``trusted``."""
+    """``docs`` (doc_id, text, ...) with the columns ``ADDED``, under a model of the documents with ids in ``trusted`` but for short ones."""
     folder = run_folder(docs.sparkSession, "quality")
     ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
-    flagged = docs.select("doc_id", "text").join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    flagged = docs.select("doc_id", "text").join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left").select("text", (F.coalesce("trusted", F.lit(False)) & (F.octet_length("text") >= SHORT_BYTES)).alias("trusted"))
     grams = flagged.mapInArrow(_counter, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     grams.write.parquet(f"{folder}/grams")
     p = ngram_probabilities(docs.sparkSession.read.schema(grams.schema).parquet(f"{folder}/grams"), folder)
     shards = 1 + p.count() // SHARD_GRAMS
-    rest = [c for c in docs.columns if c not in ADDED]
+    rest = [c for c in docs.columns if c not in (*ADDED, "logs")]
     out = docs.select(*rest)
     for k in range(shards):
         table = p.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == k).select("gram", F.log("p").cast("float").alias("log_p")).toArrow()
         shard = docs.sparkSession.sparkContext.broadcast((table.column("gram").to_numpy(), table.column("log_p").to_numpy()))
         last = k == shards - 1
         fields = [f for f in docs.select(*rest).schema.fields if keep_text or not last or f.name != "text"]
-        schema = T.StructType([*fields, *[T.StructField(c, T._parse_datatype_string(t)) for c, t in ADDED.items()]])
+        added = ADDED if last else {"logs": "binary"}
+        schema = T.StructType([*fields, *[T.StructField(c, T._parse_datatype_string(t)) for c, t in added.items()]])
         out = out.mapInArrow(_scorer(shard, f"{folder}/{k}", schema.names, k == 0, last), schema)
     return out
 
@@ -203,37 +230,62 @@ def _held_out() -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0
 
 
-def language_limits(scores: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``lang`` with the least and greatest perplexity that is kept, from quantiles of trusted documents.
+def _size() -> Column:
+    """Texts of one size differ in length by less than a factor of two."""
+    return F.floor(F.log2("n_bytes")).cast("int")
+
+
+def _quantile(by_size: dict[int, dict[int, int]], size: int, share: float) -> float | None:
+    """A quantile of counted hundredths, over the sizes next to ``size`` that together hold ``ENOUGH`` texts."""
+    near: Counter = Counter()
+    for distance in range(SIZES):
+        for at in {size - distance, size + distance}:
+            near.update(by_size.get(at, {}))
+        if near.total() >= ENOUGH:
+            break
+    before = 0
+    for value in sorted(near):
+        before += near[value]
+        if before >= share * near.total():
+            return value / 100
+    return None
+
+
+def text_limits(scores: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``lang`` and ``size`` with the columns ``LIMITS``, from quantiles of trusted documents.
 
-    The model knows the texts that it has counted, so the upper limit comes from
-    the trusted documents that were held out of it, where a language has any.
+    The model knows the texts that it has counted, so the upper limits come from
+    the trusted documents that were held out of it, where a language has any. Only
+    counts of rounded logarithms for each language and size reach the driver.
     """
     ids = trusted.select("doc_id").where("doc_id is not null").distinct()
-    log_p = F.log("perplexity")
-    quantiles = lambda x: F.percentile_approx(x, list(QUANTILES), 10_000)
-    low, mid = F.element_at("q", 1), F.element_at("q", 2)
-    new_mid, new_high = F.element_at("new", 2), F.element_at("new", 3)
-    return (
-        scores.where(F.col("n_bytes") >= MIN_BYTES)
-        .join(ids, "doc_id", "left_semi")
-        .groupBy("lang")
-        .agg(quantiles(log_p).alias("q"), quantiles(F.when(_held_out(), log_p)).alias("new"))
-        .withColumn("new", F.coalesce("new", "q"))
-        .select("lang", F.exp(mid - REACH * (mid - low)).alias("least"), F.exp(new_mid + REACH * (new_high - new_mid)).alias("greatest"))
-    )
+    own = scores.where("n_words > 0").join(ids, "doc_id", "left_semi")
+    held_out = _held_out() | (F.col("n_bytes") < SHORT_BYTES)
+    measures = F.explode(F.create_map(*[x for c in ("perplexity", "worst_passage") for x in (F.lit(c), F.round(100 * F.log(c)).cast("int"))]))
+    counts = own.select("lang", _size().alias("size"), held_out.alias("new"), measures.alias("measure", "value")).groupBy("lang", "size", "new", "measure", "value").count()
+    seen: dict = defaultdict(lambda: defaultdict(Counter))
+    for lang, size, new, measure, value, n in counts.collect():
+        seen[lang, measure, "all"][size][value] += n
+        if new:
+            seen[lang, measure, "new"][size][value] += n
+    rows = []
+    for lang in {key[0] for key in seen}:
+        above = {m: seen.get((lang, m, "new")) or seen[lang, m, "all"] for m in ("perplexity", "worst_passage")}
+        for size in range(SIZES):
+            logs = [_quantile(seen[lang, "perplexity", "all"], size, QUANTILES[0]), *[_quantile(above[m], size, QUANTILES[1]) for m in above]]
+            # Half a hundredth more on either side makes up for the rounding.
+            rows.append((lang, size, *[math.exp(x + y) for x, y in zip(logs, (-0.005, 0.005, 0.005), strict=True)]))
+    return scores.sparkSession.createDataFrame(rows, "lang string, size int, least double, greatest double, greatest_passage double")
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``perplexity``, the limits ``least`` and ``greatest`` of its language, and ``kept``."""
-    docs = docs.drop("least", "greatest", "kept")
+    """``docs`` with the columns ``ADDED``, the limits that hold for each text, and ``kept``."""
+    docs = docs.drop(*LIMITS, "kept")
     scored = perplexities(docs, trusted.where(~_held_out()), keep_text)
     folder = run_folder(docs.sparkSession, "quality_scores")
     scored.write.parquet(folder)
     scored = docs.sparkSession.read.schema(scored.schema).parquet(folder)
-    limits = language_limits(scored, trusted)
-    limits.write.parquet(f"{folder}_limits")
-    limits = docs.sparkSession.read.schema(limits.schema).parquet(f"{folder}_limits").withColumnRenamed("lang", "of_lang")
-    joined = scored.join(limits, scored["lang"].eqNullSafe(limits["of_lang"]), "left").drop("of_lang")
-    inside = F.col("perplexity").between(F.col("least"), F.col("greatest"))
-    return joined.withColumn("kept", (F.col("n_bytes") < MIN_BYTES) | F.coalesce(inside, F.lit(True)))
+    limits = text_limits(scored, trusted).withColumnsRenamed({"lang": "of_lang", "size": "of_size"})
+    joined = scored.join(F.broadcast(limits), scored["lang"].eqNullSafe(limits["of_lang"]) & (_size() == limits["of_size"]), "left").drop("of_lang", "of_size")
+    inside = F.col("perplexity").between(F.col("least"), F.col("greatest")) & (F.col("worst_passage") <= F.col("greatest_passage"))
+    return joined.withColumn("kept", (F.col("n_words") == 0) | (F.col("n_bytes") < MIN_BYTES) | F.coalesce(inside, F.lit(True)))

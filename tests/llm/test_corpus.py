@@ -231,6 +231,17 @@ def test_quality_separates_held_out_labels(spark, mid_dir):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+@pytest.fixture(scope="module")
+def large_dir(mid_dir):
+    return os.path.join(os.path.dirname(mid_dir), "sf0.1")
+
+
+def test_quality_drops_toxic_passages_in_fluent_text(spark, large_dir):
+    judged = jobs.document_quality(spark, large_dir).join(spark.read.parquet(os.path.join(large_dir, "labels.parquet")), "doc_id").cache()
+    kept = {(r.quality, r.toxic): r.kept for r in judged.groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1, 0] > 0.98 and kept[1, 1] < 0.5
+
+
 def test_pipeline_stages_take_odd_and_empty_documents(spark, docs, empty, odd_dir):
     for given in (docs, empty):
         rows = given
