@@ -13,7 +13,7 @@ documents of its language and of similar length. Very regular text (one word aga
 and again) lies below, noise above; a few foul words in fluent text show in the
 worst passage only.
 
-Rules for odd input: texts under ``MIN_BYTES`` bytes or without a word are kept; so are
+Rules for odd input: texts without a word, null ones included, are kept; so are
 documents of a language without trusted text; null is a language of its own; a document id counts as trusted if any of its
 labels says so; other columns pass through, and columns named like the results
 are replaced.
@@ -38,7 +38,6 @@ from eventlens.session import run_folder
 ORDER = 5
 SHARD_GRAMS = 4_000_000
 PASSAGE = 8
-MIN_BYTES = 200
 QUANTILES = (0.01, 0.99)
 # Limits come from at least so many trusted texts, the nearest in length, where a language has them.
 ENOUGH = 100
@@ -288,4 +287,4 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, keep_text: bool = True) -
     limits = text_limits(scored, trusted).withColumnsRenamed({"lang": "of_lang", "size": "of_size"})
     joined = scored.join(F.broadcast(limits), scored["lang"].eqNullSafe(limits["of_lang"]) & (_size() == limits["of_size"]), "left").drop("of_lang", "of_size")
     inside = F.col("perplexity").between(F.col("least"), F.col("greatest")) & (F.col("worst_passage") <= F.col("greatest_passage"))
-    return joined.withColumn("kept", (F.col("n_words") == 0) | (F.col("n_bytes") < MIN_BYTES) | F.coalesce(inside, F.lit(True)))
+    return joined.withColumn("kept", (F.col("n_words") == 0) | F.coalesce(inside, F.lit(True)))

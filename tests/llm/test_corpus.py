@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventlens.llm import chat, decontaminate, jobs, mixing, page_text, quality, similar_documents, token_files, url_rules, vector_search, warc
+from eventlens.llm import chat, decontaminate, jobs, mixing, page_text, similar_documents, token_files, url_rules, vector_search, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, extra string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -225,7 +225,7 @@ def test_chat_round_trip_and_parts(spark):
 
 
 def test_quality_separates_held_out_labels(spark, mid_dir):
-    judged = jobs.document_quality(spark, mid_dir).where(F.col("n_bytes") >= quality.MIN_BYTES)
+    judged = jobs.document_quality(spark, mid_dir)
     labels = spark.read.parquet(os.path.join(mid_dir, "labels.parquet")).where("toxic = 0")
     kept = {r.quality: r.kept for r in judged.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert kept[1] > 0.98 and kept[0] < 0.1
@@ -239,7 +239,9 @@ def large_dir(mid_dir):
 def test_quality_drops_toxic_passages_in_fluent_text(spark, large_dir):
     judged = jobs.document_quality(spark, large_dir).join(spark.read.parquet(os.path.join(large_dir, "labels.parquet")), "doc_id").cache()
     kept = {(r.quality, r.toxic): r.kept for r in judged.groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert kept[1, 0] > 0.98 and kept[1, 1] < 0.5
+    assert kept[1, 0] > 0.98 and kept[1, 1] < 0.5 and kept[0, 0] < 0.1
+    short = judged.where("n_bytes < 200 and n_words > 0").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).where("quality = 0")
+    assert short.first().kept < 0.5
 
 
 def test_pipeline_stages_take_odd_and_empty_documents(spark, docs, empty, odd_dir):
