@@ -1,13 +1,14 @@
-"""Quality filter: perplexity under an interpolated modified Kneser-Ney model of trusted text.
+"""Quality filter: perplexity under interpolated modified Kneser-Ney models of trusted text.
 
-The model works on runs of five UTF-8 bytes, so it needs no vocabulary and covers
-every script. Trusted documents are counted, but for a fifth. Counts, continuation counts,
+``perplexity`` judges words and their order (``word_model``), ``spelling`` the text
+as written. The second model works on runs of five UTF-8 bytes, so it needs no
+vocabulary and covers every script and mark. Trusted documents are counted, but for a fifth. Counts, continuation counts,
 discounts and back-off weights are joined by n-gram, spread over the cluster, and
 give the probability of each n-gram that occurs anywhere in the corpus. Documents
 then add up the logarithms of theirs; the table reaches the tasks in shards of
 bounded size, each adding its part.
 
-A document is kept when its perplexity and that of its worst passage of
+A document is kept when both perplexities and the spelling of its worst passage of
 ``PASSAGE`` bytes lie within limits, which are outer quantiles of the trusted
 documents of its language and of similar length. Very regular text (one word again
 and again) lies below, noise above; a few foul words in fluent text show in the
@@ -31,7 +32,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.llm import word_model
 from eventlens.llm.arrow_text import text_bytes, text_slices, words
+from eventlens.llm.word_model import GramTable
 from eventlens.operators.joins import broadcast_if_small
 from eventlens.session import run_folder
 
@@ -48,8 +51,9 @@ SIZES = 32
 HELD_OUT = 5
 # So many trusted ids go to every task; more are joined by a shuffle of the texts.
 BROADCAST_IDS = 4_000_000
-ADDED = {"perplexity": "double", "worst_passage": "double", "n_bytes": "long", "n_words": "long"}
-LIMITS = ["least", "greatest", "greatest_passage"]
+ADDED = {"spelling": "double", "worst_passage": "double", "n_bytes": "long", "n_words": "long"}
+MEASURES = ["spelling", "worst_passage", "perplexity"]
+LIMITS = ["least_spelling", "greatest_spelling", "greatest_passage", "greatest"]
 
 
 def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,32 +140,7 @@ def ngram_probabilities(grams: DataFrame, folder: str) -> DataFrame:
     return p
 
 
-class _Table:
-    """Looks up the logarithms of n-grams: one probe of a hash table, then binary search for the rest."""
-
-    def __init__(self, gram: np.ndarray, log_p: np.ndarray):
-        order = np.argsort(gram)
-        self.gram, self.log_p = gram[order], log_p[order].astype(np.float64)
-        self.bits = max(10, int(2 * len(gram)).bit_length())
-        self.slot = np.zeros(1 << self.bits, np.int32)
-        self.slot[self._hash(self.gram)] = np.arange(len(gram))
-
-    def _hash(self, gram: np.ndarray) -> np.ndarray:
-        return (gram.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
-
-    def logs(self, gram: np.ndarray) -> np.ndarray:
-        if not len(self.gram):
-            return np.zeros(len(gram))
-        at = self.slot[self._hash(gram)]
-        missed = np.flatnonzero(self.gram[at] != gram)
-        found = np.minimum(np.searchsorted(self.gram, gram[missed]), len(self.gram) - 1)
-        at[missed] = found
-        out = self.log_p[at]
-        out[missed[self.gram[found] != gram[missed]]] = 0
-        return out
-
-
-_tables: dict[str, _Table] = {}
+_tables: dict[str, GramTable] = {}
 
 
 def _worst(total: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -180,7 +159,7 @@ def _scorer(shard, name: str, names: list[str], first: bool, last: bool):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if name not in _tables:
             _tables.clear()
-            _tables[name] = _Table(*shard.value)
+            _tables[name] = GramTable(*shard.value)
         for batch in batches:
             for some in text_slices(batch, "text"):
                 code, offsets = _grams(some.column("text"))
@@ -191,7 +170,7 @@ def _scorer(shard, name: str, names: list[str], first: bool, last: bool):
                     total, n = np.r_[0, np.cumsum(logs)], np.diff(offsets)
                     n_words = np.bincount(words(*text_bytes(some.column("text")))[2], minlength=len(n))
                     columns = {
-                        "perplexity": pa.array(np.exp((total[offsets[:-1]] - total[offsets[1:]]) / np.maximum(n, 1))),
+                        "spelling": pa.array(np.exp((total[offsets[:-1]] - total[offsets[1:]]) / np.maximum(n, 1))),
                         "worst_passage": pa.array(np.exp(-_worst(total, offsets) / PASSAGE)),
                         "n_bytes": pa.array(n),
                         "n_words": pa.array(n_words),
@@ -203,7 +182,7 @@ def _scorer(shard, name: str, names: list[str], first: bool, last: bool):
     return score
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame, keep_text: bool = True) -> DataFrame:
+def spellings(docs: DataFrame, trusted: DataFrame, keep_text: bool = True) -> DataFrame:
     """``docs`` (doc_id, text, ...) with the columns ``ADDED``, under a model of the documents with ids in ``trusted`` but for short ones."""
     folder = run_folder(docs.sparkSession, "quality")
     ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
@@ -260,8 +239,8 @@ def text_limits(scores: DataFrame, trusted: DataFrame) -> DataFrame:
     ids = trusted.select("doc_id").where("doc_id is not null").distinct()
     own = scores.where("n_words > 0").join(ids, "doc_id", "left_semi")
     held_out = _held_out() | (F.col("n_bytes") < SHORT_BYTES)
-    measures = F.explode(F.create_map(*[x for c in ("perplexity", "worst_passage") for x in (F.lit(c), F.round(100 * F.log(c)).cast("int"))]))
-    counts = own.select("lang", _size().alias("size"), held_out.alias("new"), measures.alias("measure", "value")).groupBy("lang", "size", "new", "measure", "value").count()
+    measures = F.explode(F.create_map(*[x for c in MEASURES for x in (F.lit(c), F.round(100 * F.log(c)).cast("int"))]))
+    counts = own.select("lang", _size().alias("size"), held_out.alias("new"), measures.alias("measure", "value")).groupBy("lang", "size", "new", "measure", "value").count().where("value is not null")
     seen: dict = defaultdict(lambda: defaultdict(Counter))
     for lang, size, new, measure, value, n in counts.collect():
         seen[lang, measure, "all"][size][value] += n
@@ -269,22 +248,40 @@ def text_limits(scores: DataFrame, trusted: DataFrame) -> DataFrame:
             seen[lang, measure, "new"][size][value] += n
     rows = []
     for lang in {key[0] for key in seen}:
-        above = {m: seen.get((lang, m, "new")) or seen[lang, m, "all"] for m in ("perplexity", "worst_passage")}
+        above = {m: seen.get((lang, m, "new")) or seen[lang, m, "all"] for m in MEASURES}
         for size in range(SIZES):
-            logs = [_quantile(seen[lang, "perplexity", "all"], size, QUANTILES[0]), *[_quantile(above[m], size, QUANTILES[1]) for m in above]]
+            logs = [_quantile(seen[lang, "spelling", "all"], size, QUANTILES[0]), *[_quantile(above[m], size, QUANTILES[1]) for m in above]]
             # Half a hundredth more on either side makes up for the rounding.
-            rows.append((lang, size, *[math.exp(x + y) for x, y in zip(logs, (-0.005, 0.005, 0.005), strict=True)]))
-    return scores.sparkSession.createDataFrame(rows, "lang string, size int, least double, greatest double, greatest_passage double")
+            rows.append((lang, size, *[None if x is None else math.exp(x + y) for x, y in zip(logs, (-0.005, 0.005, 0.005, 0.005), strict=True)]))
+    return scores.sparkSession.createDataFrame(rows, f"lang string, size int, {', '.join(f'{c} double' for c in LIMITS)}")
+
+
+def _word_perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``text_key`` and ``word_perplexity`` of the texts of ``docs``."""
+    folder = run_folder(docs.sparkSession, "word_model")
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
+    model = word_model.fit(docs.where(F.octet_length("text") >= SHORT_BYTES).join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_semi"), folder)
+    if not model:
+        return docs.sparkSession.createDataFrame([], "text_key long, word_perplexity double")
+    return word_model.text_logs(docs.select(F.xxhash64("text").alias("text_key"), "text"), model, folder)
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, keep_text: bool = True) -> DataFrame:
-    """``docs`` with the columns ``ADDED``, the limits that hold for each text, and ``kept``."""
-    docs = docs.drop(*LIMITS, "kept")
-    scored = perplexities(docs, trusted.where(~_held_out()), keep_text)
+    """``docs`` with ``perplexity``, the columns ``ADDED``, the limits that hold for each text, and ``kept``."""
+    docs = docs.drop(*LIMITS, "perplexity", "text_key", "word_perplexity", "kept")
+    counted = trusted.where(~_held_out())
+    by_words = _word_perplexities(docs, counted)
+    scored = spellings(docs.withColumn("text_key", F.xxhash64("text")), counted, keep_text)
     folder = run_folder(docs.sparkSession, "quality_scores")
     scored.write.parquet(folder)
     scored = docs.sparkSession.read.schema(scored.schema).parquet(folder)
+    scored = scored.join(broadcast_if_small(by_words, BROADCAST_IDS), "text_key", "left").drop("text_key").withColumnRenamed("word_perplexity", "perplexity")
     limits = text_limits(scored, trusted).withColumnsRenamed({"lang": "of_lang", "size": "of_size"})
     joined = scored.join(F.broadcast(limits), scored["lang"].eqNullSafe(limits["of_lang"]) & (_size() == limits["of_size"]), "left").drop("of_lang", "of_size")
-    inside = F.col("perplexity").between(F.col("least"), F.col("greatest")) & (F.col("worst_passage") <= F.col("greatest_passage"))
-    return joined.withColumn("kept", (F.col("n_words") == 0) | F.coalesce(inside, F.lit(True)))
+    tests = [
+        F.col("spelling").between(F.col("least_spelling"), F.col("greatest_spelling")),
+        F.col("worst_passage") <= F.col("greatest_passage"),
+        F.col("perplexity") <= F.col("greatest"),
+    ]
+    inside = [F.coalesce(test, F.lit(True)) for test in tests]
+    return joined.withColumn("kept", (F.col("n_words") == 0) | (inside[0] & inside[1] & inside[2]))

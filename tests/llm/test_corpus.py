@@ -8,13 +8,14 @@ import random
 import re
 import tempfile
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventlens.llm import chat, decontaminate, jobs, mixing, page_text, similar_documents, token_files, url_rules, vector_search, warc
+from eventlens.llm import chat, decontaminate, jobs, mixing, page_text, similar_documents, token_files, url_rules, vector_search, warc, word_model
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, extra string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -244,6 +245,48 @@ def test_quality_drops_toxic_passages_in_fluent_text(spark, large_dir):
     assert short.first().kept < 0.5
 
 
+def _trigram_perplexity(trusted: list[str], text: str) -> float:
+    """Interpolated modified Kneser-Ney, written out with dictionaries."""
+    marked = lambda t: ["<s>", "<s>", *t.split(), "</s>"]
+    counts = {3: Counter(tuple(w[i - 2 : i + 1]) for w in map(marked, trusted) for i in range(2, len(w)))}
+    for k in (2, 1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    discounts = {}
+    for k, c in counts.items():
+        n = Counter(c.values())
+        discounts[k] = [0.5, 0.5, 0.5]
+        if n[1] and n[2]:
+            y = n[1] / (n[1] + 2 * n[2])
+            raw = [1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3] if n[3] else 1.0]
+            discounts[k] = [min(max(d, 0.05), j + 0.95) for j, d in enumerate(raw)]
+
+    def p(gram: tuple) -> float:
+        k = len(gram)
+        if k == 0:
+            return 1 / (len(counts[1]) + 1)
+        after = {g: n for g, n in counts[k].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return p(gram[1:])
+        d = lambda n: discounts[k][min(n, 3) - 1]
+        own = after[gram] - d(after[gram]) if gram in after else 0
+        return (own + sum(map(d, after.values())) * p(gram[1:])) / sum(after.values())
+
+    w = marked(text)
+    return float(np.exp(-np.mean([np.log(p(tuple(w[i - 2 : i + 1]))) for i in range(2, len(w))])))
+
+
+@pytest.mark.parametrize("busy", [1, 30, 1_000_000])
+def test_word_perplexity_equals_brute_force(spark, monkeypatch, busy):
+    monkeypatch.setattr(word_model, "BUSY", busy)
+    some = random.Random(5)
+    trusted = [" ".join(some.choices("abcdefghij", range(1, 11), k=30)) for _ in range(12)]
+    texts = [trusted[0], " ".join(reversed(trusted[1].split())), "a b unseen c a", "j", "unseen", "j"]
+    model = word_model.fit(spark.createDataFrame([(t,) for t in trusted], "text string"), _folder())
+    rows = spark.createDataFrame([(texts.index(t), t) for t in texts] + [(9, "?!"), (10, None)], "text_key long, text string")
+    got = {r.text_key: r.word_perplexity for r in word_model.text_logs(rows, model, _folder()).collect()}
+    assert got == pytest.approx({k: _trigram_perplexity(trusted, texts[k]) for k in range(5)})
+
+
 def test_pipeline_stages_take_odd_and_empty_documents(spark, docs, empty, odd_dir):
     for given in (docs, empty):
         rows = given
