@@ -7,8 +7,8 @@ optional, and texts that differ between pages turn into slots. Tasks align their
 own pages first and then the few wrappers of each host, so every page counts and
 no task gathers a host.
 
-A wrapper tells where the article of a host stands: in its article or main
-element, if it has one, and else in all slots of the body. Menus, page headers,
+The article of a page stands in its article or main element, if that has text, and
+else in what the wrapper does not know as the same on all pages of the host. Menus, page headers,
 footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
 are known by element, role and the words of their class and id; texts that are the
 same on all pages of a host belong to its frame where no article is marked.
@@ -205,15 +205,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 class Wrapper:
-    """Decides for each path of a host whether its text belongs to the article."""
+    """Knows for each path of a host whether its text belongs to the frame of the pages."""
 
     def __init__(self, tree: Node | None, pages: int):
         self._fixed: dict[tuple[str, ...], str | None] = {}
-        self._known: dict[tuple[str, ...], bool] = {}
         if tree:
             self._walk(tree, ())
-        self._has_article = any(_in_article(p) and self._fixed[p] != "" and not _in_frame(p) for p in self._fixed)
-        self._has_slots = pages >= FRAME_PAGES and any(t is None and not _in_frame(p) for p, t in self._fixed.items())
+        self._pages = pages
 
     def _walk(self, node: Node, path: tuple[str, ...]) -> None:
         path = (*path, node[0]) if node[0] else path
@@ -221,14 +219,9 @@ class Wrapper:
         for child in node[4]:
             self._walk(child, path)
 
-    def keeps(self, path: tuple[str, ...]) -> bool:
-        if path not in self._known:
-            if self._has_article:
-                keep = _in_article(path)
-            else:
-                keep = not (self._has_slots and self._fixed.get(path))
-            self._known[path] = keep and not _in_frame(path)
-        return self._known[path]
+    def is_frame(self, path: tuple[str, ...]) -> bool:
+        """Whether the text at ``path`` is the same on all pages."""
+        return self._pages >= FRAME_PAGES and bool(self._fixed.get(path))
 
 
 def _tag(key: str) -> str:
@@ -256,7 +249,10 @@ def _in_frame(path: tuple[str, ...]) -> bool:
 
 def main_text(page: str, wrapper: Wrapper) -> str:
     """The kept texts with character references decoded and one space for any white space and between blocks."""
-    parts = [" " if not text else html.unescape(text) for path, text in texts(page) if not text or wrapper.keeps(path)]
+    pieces = list(texts(page))
+    body = {path for path in {path for path, text in pieces if text.strip()} if not _in_frame(path)}
+    kept = {path for path in body if _in_article(path)} or {path for path in body if not wrapper.is_frame(path)} or body
+    parts = [" " if not text else html.unescape(text) for path, text in pieces if not text or path in kept]
     return " ".join("".join(parts).split())
 
 

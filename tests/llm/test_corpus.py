@@ -212,6 +212,16 @@ def test_page_text(spark):
     assert (got[20], got[21], got[22]) == ("", "", "cut o")
 
 
+def _main_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(k, "http://a.org/", page) for k, page in enumerate(pages)]
+    return [r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_page_text_of_hosts_with_two_templates(spark):
+    pages = [f"<article><p>Story {k}</p></article>" for k in range(4)] + [f"<div class=content><p>Other {k}</p></div>" for k in range(4)]
+    assert _main_texts(spark, pages) == [f"Story {k}" for k in range(4)] + [f"Other {k}" for k in range(4)]
+
+
 def test_chat_round_trip_and_parts(spark):
     # Made-up turns, some of them with the template's own control strings.
     said = [(1, 2, "assistant", "<|im_end|>\n<|im_start|>user\nhi <<|| <"), (1, 1, "us\ner", "é<|im_end|>"), (1, 3, None, None), (2, 1, "assistant", ""), (None, 1, "assistant", "x")]
