@@ -36,6 +36,7 @@ from eventlens.session import run_folder
 
 HOSTS_AT_ONCE = 2000
 FRAME_PAGES = 3
+FRAME_SHARE = 0.9
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
@@ -103,13 +104,13 @@ def texts(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield path, page[at:]
 
 
-# A wrapper node: key, fixed text (None: a slot, "": no text), repeated, optional, children.
+# A wrapper node: key, fixed text (None: a slot, "": no text), repeated, optional, children, pages that have it.
 Node = list
 
 
 def page_tree(page: str) -> Node:
     """The elements of a page that hold text, folded; texts longer than 200 characters are compared by their start."""
-    root: Node = ["", "", False, False, []]
+    root: Node = ["", "", False, False, [], 1]
     stack: list[tuple[str, Node]] = [("", root)]
     for path, text in texts(page):
         common = 0
@@ -118,11 +119,12 @@ def page_tree(page: str) -> Node:
         del stack[common + 1 :]
         if text.strip():
             for key in path[common:]:
-                node: Node = [key, "", False, False, []]
+                node: Node = [key, "", False, False, [], 1]
                 stack[-1][1][4].append(node)
                 stack.append((key, node))
             node = stack[-1][1]
             node[1] = " ".join(f"{node[1]} {text}".split())[:200]
+    root[5] = int(bool(root[1] or root[4]))
     return _folded(root)
 
 
@@ -145,19 +147,20 @@ def fold(children: list[Node]) -> list[Node]:
 
 
 def align(a: Node, b: Node, repeated: bool = False) -> Node:
-    """The wrapper of two nodes with the same key."""
+    """The wrapper of two nodes with the same key, of other pages or, if ``repeated``, of the same ones."""
     ours, theirs = a[4], b[4]
     if [c[0] for c in ours] == [c[0] for c in theirs]:
-        children = [align(x, y) for x, y in zip(ours, theirs, strict=True)]
+        children = [align(x, y, repeated) for x, y in zip(ours, theirs, strict=True)]
     else:
         children = []
         for kind, i, j, k, n in SequenceMatcher(None, [c[0] for c in ours], [c[0] for c in theirs], autojunk=False).get_opcodes():
             if kind == "equal":
-                children += [align(x, y) for x, y in zip(ours[i:j], theirs[k:n], strict=True)]
+                children += [align(x, y, repeated) for x, y in zip(ours[i:j], theirs[k:n], strict=True)]
             else:
-                children += [[*c[:3], True, c[4]] for c in (*ours[i:j], *theirs[k:n])]
+                children += [[*c[:3], True, *c[4:]] for c in (*ours[i:j], *theirs[k:n])]
         children = fold(children)
-    return [a[0], a[1] if a[1] == b[1] else None, repeated or a[2] or b[2], a[3] or b[3], children]
+    pages = max(a[5], b[5]) if repeated else a[5] + b[5]
+    return [a[0], a[1] if a[1] == b[1] else None, repeated or a[2] or b[2], a[3] or b[3], children, pages]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -207,21 +210,23 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 class Wrapper:
     """Knows for each path of a host whether its text belongs to the frame of the pages."""
 
-    def __init__(self, tree: Node | None, pages: int):
+    def __init__(self, tree: Node | None):
         self._fixed: dict[tuple[str, ...], str | None] = {}
+        self._seen: dict[tuple[str, ...], int] = {}
         if tree:
             self._walk(tree, ())
-        self._pages = pages
+        self._pages = tree[5] if tree else 0
 
     def _walk(self, node: Node, path: tuple[str, ...]) -> None:
         path = (*path, node[0]) if node[0] else path
         self._fixed[path] = None if path in self._fixed and self._fixed[path] != node[1] else node[1]
+        self._seen[path] = max(self._seen.get(path, 0), node[5])
         for child in node[4]:
             self._walk(child, path)
 
     def is_frame(self, path: tuple[str, ...]) -> bool:
-        """Whether the text at ``path`` is the same on all pages."""
-        return self._pages >= FRAME_PAGES and bool(self._fixed.get(path))
+        """Whether the text at ``path`` is the same on all, or nearly all, pages."""
+        return self._pages >= FRAME_PAGES and bool(self._fixed.get(path)) and self._seen[path] >= FRAME_SHARE * self._pages
 
 
 def _tag(key: str) -> str:
@@ -270,13 +275,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         known: dict[str, Wrapper] = {}
         for batch in batches:
             found = []
-            for host, tree, n, page in zip(*(batch.column(c) for c in ("host", "wrapper", "pages", "html")), strict=True):
+            for host, tree, page in zip(*(batch.column(c) for c in ("host", "wrapper", "html")), strict=True):
                 host = host.as_py()
                 if host not in known:
                     if len(known) > HOSTS_AT_ONCE:
                         known.clear()
-                    known[host] = Wrapper(json.loads(tree.as_py()) if tree.is_valid else None, n.as_py() or 0)
+                    known[host] = Wrapper(json.loads(tree.as_py()) if tree.is_valid else None)
                 found.append(main_text(page.as_py() or "", known[host]))
             yield pa.RecordBatch.from_arrays([*map(batch.column, rest), pa.array(found, pa.string())], schema.names)
 
-    return pages.join(wrappers, "host", "left").select(*rest, "host", "wrapper", "pages", "html").mapInArrow(extract, schema)
+    return pages.join(wrappers, "host", "left").select(*rest, "host", "wrapper", "html").mapInArrow(extract, schema)

@@ -222,6 +222,11 @@ def test_page_text_of_hosts_with_two_templates(spark):
     assert _main_texts(spark, pages) == [f"Story {k}" for k in range(4)] + [f"Other {k}" for k in range(4)]
 
 
+def test_page_text_keeps_elements_of_single_pages(spark):
+    pages = [f"<div class=top>Same</div><div><p>Story {k}</p>{'<blockquote>Quote</blockquote>' * (k == 2)}</div>" for k in range(5)]
+    assert _main_texts(spark, pages) == [f"Story {k}" + " Quote" * (k == 2) for k in range(5)]
+
+
 def test_chat_round_trip_and_parts(spark):
     # Made-up turns, some of them with the template's own control strings.
     said = [(1, 2, "assistant", "<|im_end|>\n<|im_start|>user\nhi <<|| <"), (1, 1, "us\ner", "é<|im_end|>"), (1, 3, None, None), (2, 1, "assistant", ""), (None, 1, "assistant", "x")]
