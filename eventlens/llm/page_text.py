@@ -20,6 +20,7 @@ through, and columns named like the results are replaced.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -104,14 +105,15 @@ def texts(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield path, page[at:]
 
 
-# A wrapper node: key, fixed text (None: a slot, "": no text), repeated, optional, children, pages that have it.
+# A wrapper node: key, hash of the fixed text (None: a slot, "": no text), repeated, optional, children, pages that have it.
 Node = list
 
 
 def page_tree(page: str) -> Node:
-    """The elements of a page that hold text, folded; texts longer than 200 characters are compared by their start."""
+    """The elements of a page that hold text, folded, with a hash of each block's whole text."""
     root: Node = ["", "", False, False, [], 1]
     stack: list[tuple[str, Node]] = [("", root)]
+    blocks: dict[int, tuple[Node, list[str]]] = {}
     for path, text in texts(page):
         common = 0
         while common < len(path) and common + 1 < len(stack) and stack[common + 1][0] == path[common]:
@@ -122,8 +124,9 @@ def page_tree(page: str) -> Node:
                 node: Node = [key, "", False, False, [], 1]
                 stack[-1][1][4].append(node)
                 stack.append((key, node))
-            node = stack[-1][1]
-            node[1] = " ".join(f"{node[1]} {text}".split())[:200]
+            blocks.setdefault(id(stack[-1][1]), (stack[-1][1], []))[1].append(text)
+    for node, parts in blocks.values():
+        node[1] = hashlib.blake2b(" ".join(" ".join(parts).split()).encode(errors="replace"), digest_size=8).hexdigest()
     root[5] = int(bool(root[1] or root[4]))
     return _folded(root)
 

@@ -227,6 +227,12 @@ def test_page_text_keeps_elements_of_single_pages(spark):
     assert _main_texts(spark, pages) == [f"Story {k}" + " Quote" * (k == 2) for k in range(5)]
 
 
+def test_page_text_of_blocks_with_the_same_start(spark):
+    start = "The same long introduction. " * 10
+    pages = [f"<div class=top>Same</div><p>{start}Story {k}</p>" for k in range(4)]
+    assert _main_texts(spark, pages) == [f"{start}Story {k}" for k in range(4)]
+
+
 def test_chat_round_trip_and_parts(spark):
     # Made-up turns, some of them with the template's own control strings.
     said = [(1, 2, "assistant", "<|im_end|>\n<|im_start|>user\nhi <<|| <"), (1, 1, "us\ner", "é<|im_end|>"), (1, 3, None, None), (2, 1, "assistant", ""), (None, 1, "assistant", "x")]
