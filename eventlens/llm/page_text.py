@@ -24,6 +24,7 @@ import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -240,14 +241,36 @@ def _in_article(path: tuple[str, ...]) -> bool:
     return any(_tag(k) in ARTICLE_ELEMENTS for k in path)
 
 
-def _in_frame(path: tuple[str, ...]) -> bool:
-    """Whether an element on the path is part of the page's frame; a header inside an article is not."""
+def _enclosing(lengths: dict[tuple[str, ...], int]) -> set[tuple[str, ...]]:
+    """The elements around a page's first article and main element with text or, without these, around most of its text."""
+    found: set[tuple[str, ...]] = set()
+    outside = [p for p in lengths if not any(_tag(key) in FRAME_ELEMENTS and _tag(key) != "form" for key in p)]
+    for element in ARTICLE_ELEMENTS:
+        first = next((p[: k + 1] for p in outside for k, key in enumerate(p) if _tag(key) == element), ())
+        found |= {first[:k] for k in range(1, len(first) + 1)}
+    if not found:
+        inside: Counter = Counter()
+        for path, length in lengths.items():
+            inside.update({path[:k]: length for k in range(1, len(path) + 1)})
+        found = {path for path, length in inside.items() if 2 * length > sum(lengths.values())}
+    return found
+
+
+def _in_frame(path: tuple[str, ...], enclosing: set[tuple[str, ...]]) -> bool:
+    """Whether an element on the path is part of the page's frame; a header inside an article is not.
+
+    Classes of article elements and of those in ``enclosing`` tell of the page's layout, and a form there holds the page.
+    """
     inside = False
-    for key in path:
+    for k, key in enumerate(path, 1):
         tag, *words = key.split(".")
         if tag in ("html", "body"):
             continue
         inside = inside or tag in ARTICLE_ELEMENTS
+        if tag in ARTICLE_ELEMENTS or path[:k] in enclosing:
+            words = []
+            if tag == "form":
+                continue
         if tag in FRAME_ELEMENTS or not FRAME_WORDS.isdisjoint(words):
             return True
         if not inside and (tag == "header" or not HEADER_WORDS.isdisjoint(words)):
@@ -258,7 +281,12 @@ def _in_frame(path: tuple[str, ...]) -> bool:
 def main_text(page: str, wrapper: Wrapper) -> str:
     """The kept texts with character references decoded and one space for any white space and between blocks."""
     pieces = list(texts(page))
-    body = {path for path in {path for path, text in pieces if text.strip()} if not _in_frame(path)}
+    lengths: dict[tuple[str, ...], int] = {}
+    for path, text in pieces:
+        if text.strip():
+            lengths[path] = lengths.get(path, 0) + len(text)
+    enclosing = _enclosing(lengths)
+    body = {path for path in lengths if not _in_frame(path, enclosing)}
     kept = {path for path in body if _in_article(path)} or {path for path in body if not wrapper.is_frame(path)} or body
     parts = [" " if not text else html.unescape(text) for path, text in pieces if not text or path in kept]
     return " ".join("".join(parts).split())

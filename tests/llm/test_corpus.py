@@ -233,6 +233,12 @@ def test_page_text_of_blocks_with_the_same_start(spark):
     assert _main_texts(spark, pages) == [f"{start}Story {k}" for k in range(4)]
 
 
+@pytest.mark.parametrize("around", ["<article class='post has-sidebar'>{}</article>", "<div class='layout with-comments'><article>{}</article></div>", "<form><div>{}</div></form>"])
+def test_page_text_inside_elements_with_frame_words(spark, around):
+    pages = [around.format(f"<p>A long story {k}</p><div class=sidebar>More</div>") for k in range(4)]
+    assert _main_texts(spark, pages) == [f"A long story {k}" for k in range(4)]
+
+
 def test_chat_round_trip_and_parts(spark):
     # Made-up turns, some of them with the template's own control strings.
     said = [(1, 2, "assistant", "<|im_end|>\n<|im_start|>user\nhi <<|| <"), (1, 1, "us\ner", "é<|im_end|>"), (1, 3, None, None), (2, 1, "assistant", ""), (None, 1, "assistant", "x")]
