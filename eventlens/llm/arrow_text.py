@@ -76,12 +76,12 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, row and 64-bit hash of every word; a word never crosses rows."""
+def words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, row and 64-bit hash of every run of ``word_bytes``; a word never crosses rows."""
     if len(data) == 0:
         none = np.zeros(0, np.int64)
         return none, none, none, none.astype(np.uint64)
-    inside = WORD_BYTES[data]
+    inside = word_bytes[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]

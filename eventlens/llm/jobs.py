@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontaminate, mixing, page_text, quality, similar_documents, token_files, url_rules, vector_search, warc
+from eventlens.llm import decontaminate, mixing, page_text, quality, similar_documents, suffix_tree, token_files, url_rules, vector_search, warc
 from eventlens.session import run_folder
 
 
@@ -101,3 +101,11 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page."""
     extracted = page_text.extract_main_text(_table(spark, base_dir, "pages").select("page_id", "url", "html"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document under a suffix tree that learns from six sevenths of them."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = suffix_tree.fit(docs.where(~held_out), run_folder(spark, "document_scores"))
+    return suffix_tree.score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
