@@ -38,17 +38,17 @@ GROUP BY 1
 
 
 def daily_pv_uv(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """PV and exact UV per UTC+8 day, computed by the streaming job and read from its output.
+    """PV and exact UV per UTC+8 day: the latest totals that the streaming job has written.
 
-    The stream reads the action table with its declared schema and writes the
-    ``(day, user)`` counts of every trigger; the per-day totals over them are returned.
+    The stream reads the action table with its declared schema. Every trigger writes its
+    ``(day, user)`` counts and then new totals for the days that it has touched.
     A later call with the same ``folder`` goes on where the last one stopped.
     """
     folder = folder or run_folder(spark, "daily_pv_uv")
     actions = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=FILES_PER_TRIGGER)
-    writer = traffic_stream.start_daily_pv_uv(actions, f"{folder}/updates", f"{folder}/checkpoint")
+    writer = traffic_stream.start_daily_pv_uv(actions, f"{folder}/updates", f"{folder}/checkpoint", totals_dir=f"{folder}/totals")
     drain(writer)
-    return traffic_stream.read_daily_pv_uv(spark, f"{folder}/updates")
+    return traffic_stream.read_latest_totals(spark, f"{folder}/totals")
 
 
 def daily_pv_uv_batch(spark: SparkSession, base_dir: str) -> DataFrame:

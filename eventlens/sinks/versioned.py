@@ -65,12 +65,18 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.load(f"{path.rstrip('/')}/v={version}")
 
 
-def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch attempt to its own new folder."""
+def batch_writer(path: str, fmt: str = "parquet", partition_by: str | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch attempt to its own new folder.
+
+    With ``partition_by`` the folder has one for each value of that column, so readers can pass over the others.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+        writer = batch.write.mode("errorifexists").format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.save(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
@@ -118,7 +124,8 @@ def latest_per_key_table(
 
 
 def compact_updates(
-    spark: SparkSession, updates: str, compacted: str, keys: list[str], values: list[str], *, additive: bool = False
+    spark: SparkSession, updates: str, compacted: str, keys: list[str], values: list[str], *, additive: bool = False,
+    partition_by: str | None = None,
 ) -> str | None:
     """Write the current latest-per-key (or, if ``additive``, summed) table as a new version under ``compacted``.
 
@@ -126,7 +133,7 @@ def compact_updates(
     this version and only read the micro-batches written after it. Nothing is deleted.
     """
     table = latest_per_key_table(spark, updates, compacted, keys, values, additive=additive)
-    return None if table is None else write_version(table, compacted)
+    return None if table is None else write_version(table, compacted, partition_by)
 
 
 def read_batches(

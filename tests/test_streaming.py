@@ -418,6 +418,27 @@ def test_pv_uv_totals_do_not_depend_on_file_order(spark, mid_dir):
     assert sorted(latest.values()) == sorted(tuple(r) for r in actions.daily_pv_uv_batch(spark, mid_dir).collect())
 
 
+def test_pv_uv_totals_read_only_the_days_they_touch(spark, mid_dir):
+    from eventlens.sinks.versioned import committed_batches
+    from eventlens.streaming import traffic as ts
+
+    work = tempfile.mkdtemp(prefix="touched-", dir="/tmp")
+    files = _split(spark, mid_dir, "user_actions", "arrival_ms", 3, f"{work}/all")
+    os.makedirs(f"{work}/src")
+    for f in files:
+        os.link(f, f"{work}/src/{os.path.basename(f)}")
+        drain(ts.start_daily_pv_uv(_stream_of(spark, "user_actions", f"{work}/src"), f"{work}/counts", f"{work}/ck", totals_dir=f"{work}/totals"))
+    last = max(committed_batches(spark, f"{work}/counts"))
+    touched = {r.day for r in read_batches(spark, f"{work}/counts").where(F.col("batch_id") == last).select("day").distinct().collect()}
+    totals = read_batches(spark, f"{work}/totals")
+    assert {r.day for r in totals.where(F.col("batch_id") == last).collect()} == touched
+    assert len(touched) < totals.select("day").distinct().count()
+    scan = ts._counts(spark, f"{work}/counts", None).where(F.col("day").isin(list(touched)))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [day" in plan or "PartitionFilters: [isnotnull(day" in plan
+    assert spark_rows(ts.read_latest_totals(spark, f"{work}/totals")) == spark_rows(ts.read_daily_pv_uv(spark, f"{work}/counts"))
+
+
 def test_alert_lines_reach_the_worker_output(tmp_path):
     import subprocess
     import sys
