@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from eventlens import tables
 from eventlens.functions.columns import ms_to_ts, tokens
 from eventlens.operators.joins import append_side_value
-from eventlens.operators.sequence import keyed_scan
 from eventlens.operators.windows import sliding_slots
 from eventlens.session import run_folder
-from eventlens.sinks.alerts import log_rows
 from eventlens.sources import files
+from eventlens.streaming import ticks
+from eventlens.streaming.runner import drain
+from eventlens.tables import FILES_PER_TRIGGER
 
 _TOKENS_SQL = """
 WITH t AS (
@@ -120,24 +121,9 @@ SELECT arrival_seq, line || (SELECT arg_min(line, line_id) FROM text_lines) AS e
 
 def shared_file_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the first line of a shared side file (the verse lines, by line id) to every tick line."""
-    ticks = tables.load(spark, base_dir, "tick_lines")
+    tick_lines = tables.load(spark, base_dir, "tick_lines")
     first_line = _lines(spark, base_dir).agg(F.min_by("line", "line_id").alias("first_line"))
-    return append_side_value(ticks, F.col("line"), first_line, "first_line", "enriched").select("arrival_seq", "enriched")
-
-
-def parse_ticks(lines: DataFrame) -> DataFrame:
-    """Parse ``key,millis`` lines: adds ``valid``, ``key``, ``t_text`` and ``t`` (epoch ms)."""
-    parts = F.split(F.col("line"), ",")
-    key = F.trim(F.get(parts, 0))
-    t_text = F.trim(F.get(parts, 1))
-    valid = (F.size(parts) >= 2) & (F.length(key) > 0) & F.coalesce(t_text.rlike(r"^-?[0-9]+$"), F.lit(False))
-    return lines.select(
-        "*",
-        valid.alias("valid"),
-        F.when(valid, key).alias("key"),
-        F.when(valid, t_text).alias("t_text"),
-        F.when(valid, t_text.try_cast("long")).alias("t"),
-    )
+    return append_side_value(tick_lines, F.col("line"), first_line, "first_line", "enriched").select("arrival_seq", "enriched")
 
 
 KEYED_TICK_WINDOWS_SQL = """
@@ -154,40 +140,38 @@ GROUP BY key, ws
 """
 
 
-def tick_windows(lines: DataFrame, delay_ms: int = 3000, size_ms: int = 5000) -> DataFrame:
-    """Per key and tumbling window, the ``-``-joined times of the lines that were not late.
+def _drained_ticks(spark: SparkSession, base_dir: str, folder: str, delay_ms: int = 3000, size_ms: int = 5000) -> None:
+    lines = tables.load_stream(spark, base_dir, "tick_lines", files_per_trigger=FILES_PER_TRIGGER)
+    drain(ticks.tick_writer(lines, folder, f"{folder}/checkpoint", delay_ms, size_ms))
 
-    ``lines`` holds ``arrival_seq`` and raw ``line`` text. The watermark before a line
-    is the highest time among earlier valid lines minus the delay: a running maximum
-    over arrival order excluding the line itself, computed as a balanced scan with no
-    key. A line is late when that watermark has reached its window's last millisecond.
-    Invalid lines are skipped and never move the watermark.
-    """
-    ticks = parse_ticks(lines).where("valid")
-    scanned = keyed_scan(ticks, [], [F.col("arrival_seq")], maxes={"_max_before": F.col("t")}, inclusive=False, ties=False)
-    windowed = scanned.withColumn("_ws", (F.floor(F.col("t") / size_ms) * size_ms).cast("long"))
-    watermark = F.col("_max_before") - delay_ms
-    kept = windowed.where(watermark.isNull() | (watermark < F.col("_ws") + size_ms - 1))
-    grouped = kept.groupBy("key", "_ws").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("arrival_seq", "t_text"))), lambda x: x["t_text"]), "-"
-        ).alias("vals")
-    )
-    return grouped.select("key", ms_to_ts("_ws").alias("window_start"), "vals")
 
+def keyed_tick_windows(spark: SparkSession, base_dir: str, delay_ms: int = 3000, size_ms: int = 5000, folder: str | None = None) -> DataFrame:
+    """Each key's times per 5 s window, from streamed ``key,millis`` lines; lines late for a 3 s watermark are left out.
 
-def keyed_tick_windows(spark: SparkSession, base_dir: str, delay_ms: int = 3000, size_ms: int = 5000) -> DataFrame:
-    """Parse ``key,millis`` lines, drop lines late for a 3 s watermark, join each key's times per 5 s window.
-
-    Lines that do not parse are written to the log.
+    Lines that no window takes are written to the log.
     """
-    log_rows(invalid_ticks(spark, base_dir), "invalid tick line")
-    return tick_windows(tables.load(spark, base_dir, "tick_lines"), delay_ms, size_ms)
+    folder = folder or run_folder(spark, "keyed_tick_windows")
+    _drained_ticks(spark, base_dir, folder, delay_ms, size_ms)
+    return ticks.read_windows(spark, folder)
+
+
+TICK_LINE_REJECTS_SQL = """
+WITH f AS (
+  SELECT *, string_split(line, ',') AS p FROM tick_lines),
+p AS (SELECT arrival_seq, line, CASE WHEN len(p) < 2 THEN 'fields' WHEN trim(p[1]) = '' THEN 'key'
+      WHEN NOT regexp_full_match(trim(p[2]), '-?[0-9]+') OR TRY_CAST(trim(p[2]) AS BIGINT) IS NULL THEN 'time' END AS reason,
+      CASE WHEN len(p) >= 2 AND trim(p[1]) <> '' AND regexp_full_match(trim(p[2]), '-?[0-9]+') THEN TRY_CAST(trim(p[2]) AS BIGINT) END AS t FROM f),
+w AS (SELECT *, max(t) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS wm FROM p)
+SELECT arrival_seq, line, coalesce(reason, 'late') AS reason FROM w
+WHERE reason IS NOT NULL OR wm >= CAST(floor(t / 5000) AS BIGINT) * 5000 + 4999
+"""
 
 
-def invalid_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The tick lines that do not parse, for reporting instead of failing the job."""
-    return parse_ticks(tables.load(spark, base_dir, "tick_lines")).where(~F.col("valid")).select("arrival_seq", "line")
+def tick_line_rejects(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Every line of the tick stream that its windows leave out, malformed or late, with the reason."""
+    folder = folder or run_folder(spark, "tick_line_rejects")
+    _drained_ticks(spark, base_dir, folder)
+    return ticks.read_rejected(spark, folder)
 
 
 def gate_csv_read(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from eventlens.operators import patterns as pat
 from eventlens.operators.sequence import keyed_scan
 from eventlens.operators.transform import computed_columns, route_by_rules
 from eventlens.operators.windows import tumbling
-from eventlens.plans.text import tick_windows
+from eventlens.operators.ticks import tick_windows
 
 
 def test_computed_columns_add_42_and_minus_1(spark):
