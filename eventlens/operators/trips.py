@@ -157,3 +157,26 @@ def heading_degrees(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> C
 def distinct_rides(rides: DataFrame, cols: list[str]) -> DataFrame:
     """One row per ride id with ``cols`` (a ride's START and END rows agree on them)."""
     return rides.select("ride_id", *cols).dropDuplicates(["ride_id"])
+
+
+def assembled(events: DataFrame, area: Area = NYC) -> DataFrame:
+    """One row per ride of START and END events; copies count once.
+
+    Where both events are there, all but the times is taken from START. Speed and distance are null
+    where they have no meaning: no positive duration, or a coordinate that is no finite number.
+    """
+    row = F.struct(*[c for c in events.columns if c not in ("ride_id", "is_start")])
+    rides = events.groupBy("ride_id").agg(F.min(F.when(F.col("is_start"), row)).alias("_start"), F.min(F.when(~F.col("is_start"), row)).alias("_end"))
+    start_time, end_time = F.col("_start.event_time"), F.col("_end.event_time")
+    rides = rides.select("ride_id", start_time.alias("start_time"), end_time.alias("end_time"), F.coalesce("_start", "_end").alias("r"))
+    x1, y1, x2, y2 = (d(F.col(f"r.{c}")) for c in ("start_lon", "start_lat", "end_lon", "end_lat"))
+    finite = F.lit(True)
+    for value in (x1, y1, x2, y2):
+        finite &= ~F.isnan(value) & (F.abs(value) < float("inf"))
+    distance = KM_PER_DEGREE * F.sqrt((y1 - y2) * (y1 - y2) + F.pow((x1 - x2) * F.cos(F.radians(y2)), F.lit(2.0)))
+    seconds = (F.unix_micros("end_time") - F.unix_micros("start_time")) / 1e6
+    return rides.select(
+        "ride_id", "r.driver_id", "r.taxi_id", "r.passenger_cnt", "start_time", "end_time", seconds.alias("duration_s"),
+        F.when(finite, distance).alias("distance_km"), F.when(seconds > 0, F.when(finite, distance) / (seconds / 3600)).alias("avg_kmh"),
+        cell_id(x1, y1, area).alias("start_cell"), cell_id(x2, y2, area).alias("end_cell"),
+    )

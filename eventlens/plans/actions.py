@@ -6,7 +6,7 @@ Each job takes ``(spark, base_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens import tables
@@ -454,3 +454,74 @@ def late_action_audit(spark: SparkSession, base_dir: str, delay_ms: int = 3_600_
         "action_id", "arrival_ms", "ts_ms", ms_to_ts("_ws").alias("window_start"), "watermark_ms",
         F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy"),
     ).drop("_copy")
+
+
+CATEGORY_PURCHASE_FUNNEL_SQL = """
+WITH a AS (SELECT CAST(DATE '1970-01-01' + CAST(floor((ts_ms + 28800000) / 86400000) AS INTEGER) AS DATE) AS day, category, user_id, ts_ms, lower(trim(action)) AS t
+           FROM user_actions WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL AND category IS NOT NULL AND action IS NOT NULL),
+v AS (SELECT day, category, user_id, min(ts_ms) FILTER (t = 'view') AS viewed, max(ts_ms) FILTER (t = 'purchase') AS bought FROM a GROUP BY ALL),
+u AS (SELECT v.day, v.category, v.user_id, bool_or(a.ts_ms >= v.viewed) AS carted, bool_or(a.ts_ms >= v.viewed AND a.ts_ms <= v.bought) AS buyer
+      FROM v LEFT JOIN a ON a.day = v.day AND a.category = v.category AND a.user_id = v.user_id AND a.t = 'cart' WHERE v.viewed IS NOT NULL GROUP BY ALL)
+SELECT day, category, count(*) AS viewers, count(*) FILTER (carted) AS carters, count(*) FILTER (buyer) AS buyers, count(*) FILTER (buyer) / count(*) AS conversion FROM u GROUP BY day, category
+"""
+
+
+def category_purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and category, how many users viewed, then put into the cart, then purchased.
+
+    A user's first view and last purchase bound the carts that count, so no user's actions are ever
+    gathered or sorted: one aggregate finds the bounds, and carts are held against them.
+    """
+    known = F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull() & F.col("category").isNotNull()
+    t = norm_action()
+    keys = ["day", "category", "user_id"]
+    steps = _actions(spark, base_dir).where(known & t.isin("view", "cart", "purchase")).select(utc8_day("ts_ms").alias("day"), "category", "user_id", "ts_ms", t.alias("t"))
+    time = F.col("ts_ms")
+    bounds = steps.groupBy(*keys).agg(
+        F.min(F.when(F.col("t") == "view", time)).alias("viewed"), F.max(F.when(F.col("t") == "purchase", time)).alias("bought"), F.max(F.when(F.col("t") == "cart", time)).alias("carted")
+    ).where("viewed is not null")
+    # Only carts of users who also bought after the first view need a closer look.
+    open_ = bounds.where("bought >= viewed and carted >= viewed").select(*keys, "viewed", "bought")
+    carts = steps.where("t = 'cart'").select(*keys, "ts_ms")
+    buyers = carts.join(open_, keys).where("ts_ms between viewed and bought").groupBy(*keys).agg(F.lit(True).alias("buyer"))
+    found = bounds.join(buyers, keys, "left").groupBy("day", "category").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("carted") >= F.col("viewed")).alias("carters"), F.count("buyer").alias("buyers")
+    )
+    return found.withColumn("conversion", F.col("buyers") / F.col("viewers"))
+
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(floor((ts_ms + 28800000) / 86400000) AS INTEGER) AS day FROM user_actions WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL),
+f AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM d),
+c AS (SELECT first_day, day - first_day AS days_since, count(*) AS visitors FROM f GROUP BY ALL)
+SELECT CAST(DATE '1970-01-01' + first_day AS DATE) AS first_day, days_since, visitors,
+       max(visitors) FILTER (days_since = 0) OVER (PARTITION BY first_day) AS new_visitors,
+       visitors / max(visitors) FILTER (days_since = 0) OVER (PARTITION BY first_day) AS retention FROM c
+"""
+
+
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each day's first-time visitors, how many come back on each later day."""
+    seen = _actions(spark, base_dir).where("user_id is not null and ts_ms is not null").select("user_id", utc8_day("ts_ms").alias("day")).distinct()
+    # A user has one row per day here, so a window over users is small for every one of them.
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    counts = seen.withColumn("first_day", first).groupBy("first_day", F.date_diff("day", "first_day").alias("days_since")).agg(F.count(F.lit(1)).alias("visitors"))
+    new = F.max(F.when(F.col("days_since") == 0, F.col("visitors"))).over(Window.partitionBy("first_day"))
+    return counts.withColumn("new_visitors", new).withColumn("retention", F.col("visitors") / F.col("new_visitors"))
+
+
+def active_users_from_sketches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily, weekly and monthly active users, estimated from one stored sketch per day.
+
+    Sketches go to ``out_dir``, a new version per run. Every day's sketch is handed to the 30 periods
+    that it belongs to and merged there; no action is read for a week or month again.
+    """
+    out = out_dir or run_folder(spark, "active_users_from_sketches")
+    timed = _actions(spark, base_dir).where("ts_ms is not null").select(utc8_day("ts_ms").alias("day"), "user_id")
+    write_version(timed.groupBy("day").agg(F.hll_sketch_agg("user_id", 12).alias("sketch")), out)
+    days = read_latest(spark, out)
+    reached = days.select(F.posexplode(F.sequence("day", F.date_add("day", 29))).alias("age", "last_day"), "sketch")
+    merged = reached.groupBy("last_day").agg(
+        *[F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("sketch")))).alias(name) for n, name in ((1, "daily_users"), (7, "weekly_users"), (30, "monthly_users"))]
+    )
+    return days.select("day").join(merged, F.col("day") == F.col("last_day")).drop("last_day")

@@ -343,3 +343,72 @@ def fn_compare_logic(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("size_class"),
         (~F.col("is_start")).alias("not_start"),
     )
+
+
+TRIP_TABLE_SQL = """
+WITH e AS (SELECT *, row_number() OVER (PARTITION BY ride_id, is_start) AS copy FROM ride_events),
+b AS (SELECT coalesce(s.ride_id, e.ride_id) AS ride_id, s.event_time AS start_time, e.event_time AS end_time,
+             CASE WHEN s.ride_id IS NULL THEN e ELSE s END AS r
+      FROM (SELECT * FROM e WHERE is_start AND copy = 1) s FULL JOIN (SELECT * FROM e WHERE NOT is_start AND copy = 1) e ON s.ride_id = e.ride_id),
+c AS (SELECT ride_id, start_time, end_time, r.driver_id, r.taxi_id, r.passenger_cnt, (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration_s,
+             CAST(r.start_lon AS DOUBLE) AS x1, CAST(r.start_lat AS DOUBLE) AS y1, CAST(r.end_lon AS DOUBLE) AS x2, CAST(r.end_lat AS DOUBLE) AS y2 FROM b),
+d AS (SELECT *, CASE WHEN isfinite(x1) AND isfinite(y1) AND isfinite(x2) AND isfinite(y2)
+                     THEN 110.25 * sqrt(pow(y1 - y2, 2) + pow((x1 - x2) * cos(radians(y2)), 2)) END AS distance_km FROM c),
+g AS (SELECT *, floor((x1 + 74.05) / 0.0014) AS cx1, floor((41.0 - y1) / 0.00125) AS cy1, floor((x2 + 74.05) / 0.0014) AS cx2, floor((41.0 - y2) / 0.00125) AS cy2 FROM d)
+SELECT ride_id, driver_id, taxi_id, passenger_cnt, start_time, end_time, duration_s, distance_km,
+       CASE WHEN duration_s > 0 THEN distance_km / (duration_s / 3600) END AS avg_kmh,
+       CASE WHEN cx1 >= 0 AND cx1 < 250 AND cy1 >= 0 AND cy1 < 400 THEN CAST(cx1 + 250 * cy1 AS INTEGER) END AS start_cell,
+       CASE WHEN cx2 >= 0 AND cx2 < 250 AND cy2 >= 0 AND cy2 < 400 THEN CAST(cx2 + 250 * cy2 AS INTEGER) END AS end_cell
+FROM g
+"""
+
+
+def trip_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One trip per ride from its START and END events, with duration, distance, speed and grid cells.
+
+    One aggregate with a partial step, so a ride that is delivered many times is reduced before the shuffle.
+    """
+    return trips.assembled(tables.load(spark, base_dir, "ride_events"))
+
+
+FLEET_PEAK_LOAD_SQL = """
+WITH r AS (SELECT ride_id, min(event_time) FILTER (is_start) AS s, min(event_time) FILTER (NOT is_start) AS e FROM ride_events GROUP BY ride_id),
+k AS (SELECT * FROM r WHERE e > s),
+m AS (SELECT s AS moment, 1 AS d FROM k UNION ALL SELECT e, -1 FROM k),
+p AS (SELECT moment, CAST(sum(d) AS BIGINT) AS d, count_if(d = 1) AS started, count_if(d = -1) AS ended FROM m GROUP BY moment),
+l AS (SELECT *, date_trunc('hour', moment) AS hour_start, CAST(sum(d) OVER (ORDER BY moment) AS BIGINT) AS load FROM p),
+h AS (SELECT hour_start, CAST(sum(started) AS BIGINT) AS started, CAST(sum(ended) AS BIGINT) AS ended,
+             max(load) AS peak, min(moment) AS first_at, arg_min(load - d, moment) AS carried FROM l GROUP BY hour_start)
+SELECT hour_start, started, ended, CASE WHEN first_at > hour_start THEN greatest(peak, carried) ELSE peak END AS peak_rides,
+       CASE WHEN first_at > hour_start AND carried >= peak THEN hour_start
+            ELSE (SELECT min(moment) FROM l WHERE l.hour_start = h.hour_start AND l.load = h.peak) END AS peak_time
+FROM h
+"""
+
+
+def fleet_peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every hour in which a ride starts or ends, the highest number of rides under way at one moment.
+
+    Starts and ends are summed up per moment first; the running load is then a scan over moments in
+    blocks, so no task reads the whole history.
+    """
+    rides = trips.assembled(tables.load(spark, base_dir, "ride_events")).where("end_time > start_time")
+    marks = F.explode(F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("change"))))
+    change = F.col("mark.change")
+    moments = rides.select(marks.alias("mark")).groupBy(F.col("mark.at").alias("at")).agg(
+        F.sum(change).alias("change"), F.count_if(change == 1).alias("started"), F.count_if(change == -1).alias("ended")
+    )
+    loads = keyed_scan(moments, [], [F.col("at")], sums={"rides": F.col("change")}, ties=False)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("at") / 3600) * 3600)
+    # The load at the full hour is what the moments before it have left, unless one lies on it.
+    carried = F.struct(F.col("hour_start").alias("at"), (F.col("rides") - F.col("change")).alias("rides"))
+    own = F.struct("at", "rides")
+    at_start = F.min_by(F.when(F.col("at") > F.col("hour_start"), carried).otherwise(own), "at")
+    best = F.max_by(own, F.struct("rides", -F.unix_micros("at")))
+    hours = loads.withColumn("hour_start", hour).groupBy("hour_start").agg(
+        F.sum("started").alias("started"), F.sum("ended").alias("ended"), at_start.alias("first"), best.alias("best")
+    )
+    peak = F.when(F.col("first.rides") >= F.col("best.rides"), F.col("first")).otherwise(F.col("best"))
+    return hours.withColumn("peak", peak).select(
+        "hour_start", "started", "ended", F.col("peak.rides").cast("long").alias("peak_rides"), F.col("peak.at").alias("peak_time")
+    )

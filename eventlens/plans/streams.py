@@ -255,3 +255,26 @@ def category_revenue_top3_stream(spark: SparkSession, base_dir: str, folder: str
     return read_batches(spark, f"{folder}/out").select(
         F.col("window.end").alias("window_end"), F.col("rank").cast("int").alias("rank"), "category", "revenue"
     )
+
+
+DRIVER_LIVE_BOARD_SQL = """
+WITH r AS (SELECT driver_id, ride_id, bool_or(is_start) AS has_start, bool_or(NOT is_start) AS has_end, count(*) AS n, max(event_time) AS last
+           FROM ride_events GROUP BY driver_id, ride_id)
+SELECT driver_id, CAST(sum(n) AS BIGINT) AS events, count_if(has_start AND has_end) AS finished_rides,
+       count_if(has_start AND NOT has_end) AS open_rides, max(last) AS last_event_time
+FROM r GROUP BY driver_id
+"""
+
+
+def driver_live_board(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Per driver, events so far, finished and open rides: each micro-batch writes the rows that it has changed.
+
+    A later call with the same ``folder`` goes on where the last one stopped.
+    """
+    from eventlens.streaming.state import driver_board
+
+    folder = folder or run_folder(spark, "driver_live_board")
+    rides = tables.load_stream(spark, base_dir, "ride_events", files_per_trigger=FILES_PER_TRIGGER)
+    drain(jobs.updates_writer(driver_board(rides), f"{folder}/out", f"{folder}/checkpoint"))
+    values = ["events", "finished_rides", "open_rides", "last_event_time"]
+    return latest_per_key_table(spark, f"{folder}/out", f"{folder}/compacted", ["driver_id"], values).drop("batch_id")

@@ -211,3 +211,56 @@ def expiring_pairs(rides: DataFrame, delay: str = "10 seconds", ttl_ms: int = 10
             timeMode="EventTime",
         )
     )
+
+
+BOARD_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("driver_id", "events", "finished_rides", "open_rides", "last_ms")]
+)
+
+
+class DriverBoardProcessor(StatefulProcessor):
+    """Per driver: events so far, finished and open rides, and the latest event time.
+
+    The map state has what is known of each ride: its START (1), its END (2) or both (3). It never
+    expires, so an END counts however late it comes, and a repeated event changes no ride.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        totals = T.StructType([T.StructField(c, T.LongType()) for c in ("events", "finished", "open", "last_ms")])
+        self.totals = handle.getValueState("totals", totals)
+        seen = T.StructType([T.StructField("seen", T.IntegerType())])
+        self.rides = handle.getMapState("rides", T.StructType([T.StructField("ride_id", T.LongType())]), seen)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        events, finished, open_, last_ms = self.totals.get() if self.totals.exists() else (0, 0, 0, None)
+        for pdf in rows:
+            events += len(pdf)
+            newest = int(pdf["event_ms"].max())
+            last_ms = newest if last_ms is None else max(last_ms, newest)
+            kinds = pdf["is_start"].map({True: 1, False: 2}).groupby(pdf["ride_id"]).agg(lambda k: sum(set(k)))
+            for ride_id, seen in kinds.items():
+                ride = (int(ride_id),)
+                before = self.rides.getValue(ride)[0] if self.rides.containsKey(ride) else 0
+                now = before | int(seen)
+                if now != before:
+                    self.rides.updateValue(ride, (now,))
+                    finished += now == 3
+                    open_ += (now == 1) - (before == 1)
+        self.totals.update((events, finished, open_, last_ms))
+        yield pd.DataFrame([(key[0], events, finished, open_, last_ms)], columns=BOARD_SCHEMA.fieldNames())
+
+    def close(self) -> None:
+        pass
+
+
+def driver_board(rides: DataFrame) -> DataFrame:
+    """The updated board row of every driver that a micro-batch has events of."""
+    use_rocksdb_state(rides.sparkSession)
+    board = (
+        rides.select("driver_id", "ride_id", "is_start", F.unix_millis("event_time").alias("event_ms"))
+        .groupBy("driver_id")
+        .transformWithStateInPandas(
+            statefulProcessor=DriverBoardProcessor(), outputStructType=BOARD_SCHEMA, outputMode="Update", timeMode="None"
+        )
+    )
+    return board.select("driver_id", "events", "finished_rides", "open_rides", F.timestamp_millis("last_ms").alias("last_event_time"))

@@ -13,7 +13,7 @@ from eventlens import tables
 from eventlens.operators import traffic
 from eventlens.operators.joins import broadcast_dim_join
 from eventlens.operators.transform import outputs_by_route, route_by_rules
-from eventlens.plans import text
+from eventlens.plans import actions
 from eventlens.sinks.keyvalue import latest_per_key, write_key_values
 from eventlens.sinks.versioned import read_latest, write_version
 from eventlens.sources import files, topics
@@ -90,11 +90,17 @@ def test_merged_day_sketches_estimate_the_period(spark, mid_dir):
     assert abs(est - exact) <= 0.1 * exact + 1
 
 
-def test_invalid_ticks_are_reported(spark, mid_dir):
-    bad = text.invalid_ticks(spark, mid_dir)
-    good = text.parse_ticks(tables.load(spark, mid_dir, "tick_lines")).where("valid")
-    assert bad.count() + good.count() == tables.load(spark, mid_dir, "tick_lines").count()
-    assert bad.count() > 0
+def test_active_users_stay_within_a_tenth(spark, mid_dir):
+    a = tables.load(spark, mid_dir, "user_actions").where("ts_ms is not null and user_id is not null")
+    seen = {}
+    for r in a.select(utc8_day("ts_ms").alias("day"), "user_id").distinct().collect():
+        seen.setdefault(r.day, set()).add(r.user_id)
+    got = actions.active_users_from_sketches(spark, mid_dir).collect()
+    assert {r.day for r in got} >= set(seen)
+    for r in got:
+        for estimate, days in ((r.daily_users, 1), (r.weekly_users, 7), (r.monthly_users, 30)):
+            exact = len(set().union(*[users for day, users in seen.items() if 0 <= (r.day - day).days < days]))
+            assert abs(estimate - exact) <= 0.1 * exact + 1
 
 
 def test_record_text_and_dimension_broadcast(spark):

@@ -473,3 +473,68 @@ def test_jobs_called_again_with_their_folder_go_on_where_they_stopped(spark, odd
     assert spark_rows(totals) == spark_rows(streams.restart_safe_action_counts(spark, odd_dir))
     assert changes.count() == changelog.changelog_rows(tables.load(spark, odd_dir, "order_changes")).count()
     assert spark_rows(views) == spark_rows(actions.daily_pv_uv_batch(spark, odd_dir))
+
+
+def test_tick_lines_are_taken_or_rejected_once_for_any_cut(spark, mid_dir):
+    from eventlens.operators.ticks import judged_ticks, tick_windows
+    from eventlens.streaming import ticks
+
+    lines = tables.load(spark, mid_dir, "tick_lines")
+    want = spark_rows(tick_windows(lines))
+    rejected = spark_rows(judged_ticks(lines, 3000, 5000).where("reason is not null").select("arrival_seq", "line", "reason"))
+    for parts in (1, 5):
+        work = tempfile.mkdtemp(prefix="ticks-", dir="/tmp")
+        _split(spark, mid_dir, "tick_lines", "arrival_seq", parts, f"{work}/src")
+        drain(ticks.tick_writer(_stream_of(spark, "tick_lines", f"{work}/src"), f"{work}/out", f"{work}/ck"))
+        _undo_last_commit(f"{work}/ck")
+        drain(ticks.tick_writer(_stream_of(spark, "tick_lines", f"{work}/src"), f"{work}/out", f"{work}/ck"))
+        windows = ticks.read_windows(spark, f"{work}/out")
+        assert spark_rows(windows) == want
+        assert spark_rows(ticks.read_rejected(spark, f"{work}/out")) == rejected
+        taken = windows.select(F.sum(F.size(F.filter(F.split("vals", r"(?<=\d)-"), lambda v: v != "")))).first()[0]
+        assert taken + len(rejected) == lines.count()
+
+
+def test_tick_lines_at_the_ends_of_their_range(spark):
+    """Made-up lines: the largest and smallest times, one that is too large, and lines without fields."""
+    from eventlens.operators.ticks import judged_ticks
+
+    lines = ["a,-9223372036854775808", "a,9223372036854775807", "a,9223372036854775808", "", "a", " ,5", "a, 7 ,x", "a,1.5"]
+    got = judged_ticks(spark.createDataFrame(list(enumerate(lines)), "arrival_seq long, line string"), 3000, 5000).collect()
+    assert [r.reason for r in sorted(got, key=lambda r: r.arrival_seq)] == [None, None, "time", "fields", "fields", "key", "late", "time"]
+
+
+def test_driver_board_with_shuffled_files_and_a_restart(spark, mid_dir):
+    from eventlens.plans.streams import DRIVER_LIVE_BOARD_SQL
+    from eventlens.sinks.versioned import latest_per_key_table
+    from eventlens.streaming.state import driver_board
+    from tests.conftest import assert_same_rows
+
+    work = tempfile.mkdtemp(prefix="board-", dir="/tmp")
+    files = _split(spark, mid_dir, "ride_events", "event_time", 4, f"{work}/all")
+    os.makedirs(f"{work}/src")
+    for k in (2, 0, 3, 1):  # many an END arrives before its START
+        os.link(files[k], f"{work}/src/{os.path.basename(files[k])}")
+        drain(jobs.updates_writer(driver_board(_stream_of(spark, "ride_events", f"{work}/src")), f"{work}/out", f"{work}/ck"))
+    values = ["events", "finished_rides", "open_rides", "last_event_time"]
+    board = latest_per_key_table(spark, f"{work}/out", f"{work}/compacted", ["driver_id"], values).drop("batch_id")
+    assert_same_rows(board, DRIVER_LIVE_BOARD_SQL, mid_dir)
+
+
+def test_order_versions_with_moved_keys_and_deletes(spark):
+    """Made-up changes: order 1 becomes 2 while 2 is open, 2 is deleted and comes back; a replay and changes without a key."""
+
+    def image(key, status):
+        return (key, 0, 0, None, status, None, 0, None, None)
+
+    def at(second):
+        return dt.datetime(2024, 3, 1, 0, 0, second, tzinfo=dt.timezone.utc)
+
+    rows = [
+        (1, "c", at(1), None, image(1, 0)), (2, "c", at(2), None, image(2, 0)), (3, "u", at(3), image(1, 0), image(2, 1)), (3, "u", at(3), image(1, 0), image(2, 1)),
+        (4, "d", at(4), image(2, 1), None), (5, "c", at(5), None, image(2, 2)), (6, "d", at(6), image(None, 1), None), (7, "u", at(7), image(2, 2), image(None, 3)),
+    ]
+    changes = spark.createDataFrame(rows[::-1], tables.SCHEMAS["order_changes"])
+    got = sorted((r.seq, r.order_id, r.version, r.order_status, r.valid_to and r.ended_by) for r in changelog.versions(changes).collect())
+    assert got == [(1, 1, 1, 0, 3), (2, 2, 1, 0, 3), (3, 2, 2, 1, 4), (5, 2, 3, 2, None)]
+    assert sorted(r.seq for r in changelog.without_effect(changes).collect()) == [6, 7]
