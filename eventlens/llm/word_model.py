@@ -1,11 +1,14 @@
 """Word trigrams of trusted text under interpolated modified Kneser-Ney, fitted and applied by joins.
 
-The logarithm of a text's probability is a sum over its n-grams: each seen one adds
-what it gains over backing off, each seen context the cost of backing off from it,
-and each word the probability of the unknown word, the class of all words that
-trusted text lacks. So one table of n-grams and one join score texts of any order.
+Words that make up at least one in ``SYMBOL_SHARE`` of all words are symbols; all rarer ones share a
+symbol, and each of them then has its share of that by its count. Three symbols make one integer, so
+only distinct trigrams are ever shuffled: shorter n-grams, contexts and suffixes are bit operations.
 
-N-grams grow with the corpus and stay in tables. Only those that make up more than
+The logarithm of a text's probability is a sum over its n-grams and rare words: each seen one adds
+what it gains over backing off, each seen context the cost of backing off from it, and each
+rare word first counts as unknown. So one table of integers and one join score texts of any order.
+
+Counts of n-grams and words grow with the corpus and stay in tables. Only those that make up more than
 one in ``BUSY`` of all words, at most ``BUSY`` for each order, go to every task;
 as keys of the join they would gather in single tasks.
 """
@@ -20,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.arrow_text import mix, text_bytes, text_slices, words
+from eventlens.llm.arrow_text import text_bytes, text_slices, words
 
-BUSY = 200_000
-_STEP = np.uint64(0xD6E8FEB86659FD93)
-_BEGIN, _END = np.uint64(1), np.uint64(2)
+SYMBOL_SHARE = 4000
+BUSY = 1_000_000
+_BITS = 12
+_BEGIN, _END, _RARE, _FIRST = 1, 2, 3, 4
+# Rare words are negative in the table of values, n-grams positive.
+_WORD = np.int64(-(1 << 63))
 
 
 class GramTable:
@@ -53,14 +59,16 @@ class GramTable:
 
 
 class WordModel(NamedTuple):
-    """``grams`` (gram, value, busy) and the logarithm of the unknown word's probability."""
+    """``values`` (gram, value, busy), the sorted hashes of words with a symbol of their own, and the logarithm
+    of an unknown word's share of the rare ones."""
 
-    grams: DataFrame
+    values: DataFrame
+    own: np.ndarray
     unknown: float
 
 
-def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Row, place in the row, and the hashes of the 1-, 2- and 3-gram that end there.
+def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and place of each word, and its hash.
 
     Two marks stand before a text's words and one after them; texts without words have none.
     """
@@ -70,25 +78,30 @@ def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarra
     first = np.cumsum(length) - length
     rows = np.repeat(np.arange(len(column)), length)
     place = np.arange(len(rows)) - first[rows]
-    one = np.full(len(rows), _BEGIN)
-    one[(place > 1) & (place < length[rows] - 1)] = word
-    one[place == length[rows] - 1] = _END
+    code = np.full(len(rows), _BEGIN, np.int64)
+    code[(place > 1) & (place < length[rows] - 1)] = word.view(np.int64)
+    code[place == length[rows] - 1] = _END
+    return rows, place, code
+
+
+def _grams(place: np.ndarray, code: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
+    """The 1-, 2- and 3-gram of symbols that end at each place."""
+    at = np.searchsorted(own, code)
+    one = np.where(np.r_[own, 0][at] == code, at + _FIRST, _RARE)
+    one[place < 2] = _BEGIN
+    one[code == _END] = _END
     two, three = one.copy(), one.copy()
-    two[1:] = mix(one[:-1] * _STEP + one[1:])
-    three[1:] = mix(two[:-1] * _STEP + one[1:])
-    return rows, place, [x.view(np.int64) for x in (one, two, three)]
+    two[1:] |= one[:-1] << _BITS
+    three[1:] |= two[:-1] << _BITS
+    return [one, two, three & ((1 << 3 * _BITS) - 1)]
 
 
-def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in text_slices(batch, "text"):
-            _, place, grams = _sequences(some.column("text"))
-            at = np.flatnonzero(place > 1)
-            for order in (2, 3):
-                gram, first, n = np.unique(grams[order - 1][at], return_index=True, return_counts=True)
-                here = at[first]
-                columns = [np.full(len(gram), order, np.int32), gram, grams[order - 2][here - 1], grams[order - 2][here], n]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["order", "gram", "context", "suffix", "seen"])
+            _, place, code = _sequences(some.column("text"))
+            found = np.unique(code[(place > 1) & (code != _END)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["gram", "n"])
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
@@ -104,58 +117,86 @@ def _discounted(counts: DataFrame) -> DataFrame:
 
 def fit(texts: DataFrame, folder: str) -> WordModel | None:
     """The model of ``texts`` (text), with its tables under ``folder``; None if they hold no word."""
+    spark = texts.sparkSession
 
     def kept(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
-        return texts.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
-
-    found = texts.select("text").mapInArrow(_counter, "order int, gram long, context long, suffix long, seen long")
-    found = kept(found.groupBy("order", "gram", "context", "suffix").agg(F.sum("seen").alias("seen")), "word_grams")
-    three = found.where("order = 3").withColumn("n", F.col("seen"))
-    before = three.groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    two = kept(found.where("order = 2").join(before, "gram"), "word_pairs")
-    one = two.groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("n"), F.sum("seen").alias("seen"))
-    one = _discounted(kept(one, "words"))
-    n_known, total, freed, n_seen = one.agg(F.count(F.lit(1)), F.sum("n"), F.sum("d"), F.sum("seen")).first()
-    if not n_known:
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    def counted(count, name: str) -> DataFrame:
+        return kept(texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), name)
+
+    seen = counted(_count_words, "words")
+    n_seen = seen.agg(F.sum("n")).first()[0]
+    if not n_seen:
         return None
-    unknown = freed / total / (n_known + 1)
-    p = one.select("gram", "seen", ((F.col("n") - F.col("d")) / total + unknown).alias("p"))
-    values = [p.select("gram", "seen", (F.log("p") - F.log(F.lit(unknown))).alias("value"))]
-    for name, counts in (("two", two), ("three", three)):
-        own = _discounted(counts)
-        contexts = own.groupBy("context").agg(F.sum("n").alias("total"), F.sum("d").alias("freed"), F.sum("seen").alias("context_seen"))
+    often = F.col("n") * SYMBOL_SHARE >= n_seen
+    own = seen.where(often).select("gram").orderBy("gram").toArrow().column("gram").to_numpy()
+    shared = spark.sparkContext.broadcast(own)
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in text_slices(batch, "text"):
+                _, place, code = _sequences(some.column("text"))
+                found = np.unique(_grams(place, code, shared.value)[2][place > 1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["gram", "n"])
+
+    # Lower orders count the distinct n-grams above them that end alike.
+    counts = [counted(count_grams, "trigrams").withColumn("seen", F.col("n"))]
+    for order in (2, 1):
+        suffix = F.col("gram").bitwiseAND((1 << order * _BITS) - 1).alias("gram")
+        counts.insert(0, kept(counts[0].groupBy(suffix).agg(F.count(F.lit(1)).alias("n"), F.sum("seen").alias("seen")), f"grams_{order}"))
+    one = _discounted(counts[0])
+    # The symbol of rare words is there even if trusted text has none.
+    has_rare, total, freed = one.agg(F.count_if(F.col("gram") == _RARE), F.sum("n"), F.sum("d")).first()
+    n_symbols = len(own) + 2
+    p = one.select("gram", "seen", ((F.col("n") - F.col("d")) / total + freed / total / n_symbols).alias("p"))
+    if not has_rare:
+        p = p.unionByName(spark.range(1).select(F.lit(_RARE).cast("long").alias("gram"), F.lit(0).cast("long").alias("seen"), F.lit(freed / total / n_symbols).alias("p")))
+    values = [p.select("gram", "seen", F.log("p").alias("value"))]
+    for order in (2, 3):
+        grams = _discounted(counts[order - 1]).withColumns({"context": F.shiftright("gram", _BITS), "suffix": F.col("gram").bitwiseAND((1 << (order - 1) * _BITS) - 1)})
+        contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum("d").alias("freed"), F.sum("seen").alias("context_seen"))
         backing = F.col("freed") / F.col("total")
         below = p.select(F.col("gram").alias("suffix"), F.col("p").alias("below"))
-        p = own.join(contexts, "context").join(below, "suffix").select(
+        p = grams.join(contexts, "context").join(below, "suffix").select(
             "gram", "seen", ((F.col("n") - F.col("d")) / F.col("total") + backing * F.col("below")).alias("p"), (backing * F.col("below")).alias("backed")
         )
-        p = kept(p, f"p_{name}")
+        p = kept(p, f"p_{order}")
         values += [p.select("gram", "seen", F.log(F.col("p") / F.col("backed")).alias("value"))]
         values += [contexts.select(F.col("context").alias("gram"), F.col("context_seen").alias("seen"), F.log(backing).alias("value"))]
+
+    rare = _discounted(seen.where(~often))
+    n_rare, freed, types = rare.agg(F.coalesce(F.sum("n"), F.lit(1)), F.coalesce(F.sum("d"), F.lit(1.0)), F.count(F.lit(1))).first()
+    # An unknown word is one more among the known ones, so it is never likelier than they are.
+    unknown = float(np.log(freed / n_rare / (types + 1)))
+    share = F.log((F.col("n") - F.col("d")) / n_rare + float(np.exp(unknown))) - unknown
+    values += [rare.select(F.col("gram").bitwiseOR(int(_WORD)).alias("gram"), F.col("n").alias("seen"), share.alias("value"))]
     table = values[0]
     for more in values[1:]:
         table = table.unionByName(more)
     table = table.groupBy("gram").agg(F.sum("value").alias("value"), (F.max("seen") > n_seen / BUSY).alias("busy"))
-    return WordModel(kept(table, "word_values"), float(np.log(unknown)))
+    return WordModel(kept(table, "word_values"), own, unknown)
 
 
 def text_logs(texts: DataFrame, model: WordModel, folder: str) -> DataFrame:
     """``text_key`` and ``word_perplexity`` of each distinct text of ``texts`` (text_key, text) that has words."""
-    busy = model.grams.where("busy").select("gram", "value").toArrow()
+    busy = model.values.where("busy").select("gram", "value").toArrow()
     shared = texts.sparkSession.sparkContext.broadcast((busy.column("gram").to_numpy(), busy.column("value").to_numpy()))
-    unknown = model.unknown
+    own, unknown = model.own, model.unknown
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = GramTable(*shared.value)
         for batch in batches:
             for some in text_slices(batch, "text"):
                 key = some.column("text_key").to_numpy()
-                rows, place, grams = _sequences(some.column("text"))
+                rows, place, code = _sequences(some.column("text"))
+                grams = _grams(place, code, own)
+                rare = np.flatnonzero(grams[0] == _RARE)
                 n = np.bincount(rows[place > 1], minlength=len(key))
-                logs = n * unknown
-                for order, gram in enumerate(grams, 1):
-                    at = np.flatnonzero(place > (order == 3))
+                logs = np.bincount(rows[rare], minlength=len(key)) * unknown
+                found = [(np.flatnonzero(place > (order == 3)), gram) for order, gram in enumerate(grams, 1)]
+                for at, gram in [*found, (rare, code | _WORD)]:
                     value = table.logs(gram[at])
                     logs += np.bincount(rows[at], value, len(key))
                     at = at[value == 0]
@@ -166,7 +207,7 @@ def text_logs(texts: DataFrame, model: WordModel, folder: str) -> DataFrame:
 
     names = ["text_key", "gram", "logs", "n"]
     parts = texts.mapInArrow(split, "text_key long, gram long, logs double, n long")
-    rest = model.grams.where("not busy").select("gram", "value")
+    rest = model.values.where("not busy").select("gram", "value")
     value = F.when(F.col("n").isNull(), F.col("value")).otherwise(F.col("logs"))
     # Copies of a text multiply both sums alike.
     found = parts.join(rest, "gram", "left").where("n is not null or value is not null").groupBy("text_key").agg(F.exp(-F.sum(value) / F.sum("n")).alias("word_perplexity"))

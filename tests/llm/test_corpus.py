@@ -274,7 +274,9 @@ def test_quality_drops_toxic_passages_in_fluent_text(spark, large_dir):
 
 def _trigram_perplexity(trusted: list[str], text: str) -> float:
     """Interpolated modified Kneser-Ney, written out with dictionaries."""
-    marked = lambda t: ["<s>", "<s>", *t.split(), "</s>"]
+    seen = Counter(w for t in trusted for w in t.split())
+    own = {w for w, n in seen.items() if n * word_model.SYMBOL_SHARE >= seen.total()}
+    marked = lambda t: ["<s>", "<s>", *[w if w in own else "<rare>" for w in t.split()], "</s>"]
     counts = {3: Counter(tuple(w[i - 2 : i + 1]) for w in map(marked, trusted) for i in range(2, len(w)))}
     for k in (2, 1):
         counts[k] = Counter(g[1:] for g in counts[k + 1])
@@ -290,21 +292,30 @@ def _trigram_perplexity(trusted: list[str], text: str) -> float:
     def p(gram: tuple) -> float:
         k = len(gram)
         if k == 0:
-            return 1 / (len(counts[1]) + 1)
+            return 1 / (len(own) + 2)
         after = {g: n for g, n in counts[k].items() if g[:-1] == gram[:-1]}
         if not after:
             return p(gram[1:])
         d = lambda n: discounts[k][min(n, 3) - 1]
-        own = after[gram] - d(after[gram]) if gram in after else 0
-        return (own + sum(map(d, after.values())) * p(gram[1:])) / sum(after.values())
-
+        held = after[gram] - d(after[gram]) if gram in after else 0
+        return (held + sum(map(d, after.values())) * p(gram[1:])) / sum(after.values())
+
+    # Which of the rare words it is: discounted like n-grams, the rest shared by the known and one unknown.
+    rare = {w: n for w, n in seen.items() if w not in own}
+    n = Counter(rare.values())
+    y = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else None
+    raw = [0.5] * 3 if y is None else [1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3] if n[3] else 1.0]
+    less = {w: min(max(raw[min(c, 3) - 1], 0.05), min(c, 3) - 0.05) if y else 0.5 for w, c in rare.items()}
+    share = lambda w: (rare.get(w, 0) - less.get(w, 0) + (sum(less.values()) or 1) / (len(rare) + 1)) / (sum(rare.values()) or 1)
     w = marked(text)
-    return float(np.exp(-np.mean([np.log(p(tuple(w[i - 2 : i + 1]))) for i in range(2, len(w))])))
+    logs = [np.log(p(tuple(w[i - 2 : i + 1]))) for i in range(2, len(w))] + [np.log(share(x)) for x in text.split() if x not in own]
+    return float(np.exp(-sum(logs) / (len(w) - 2)))
 
 
-@pytest.mark.parametrize("busy", [1, 30, 1_000_000])
-def test_word_perplexity_equals_brute_force(spark, monkeypatch, busy):
+@pytest.mark.parametrize("busy, symbols", [(1, 4000), (30, 4000), (1_000_000, 4000), (30, 11), (1, 5)])
+def test_word_perplexity_equals_brute_force(spark, monkeypatch, busy, symbols):
     monkeypatch.setattr(word_model, "BUSY", busy)
+    monkeypatch.setattr(word_model, "SYMBOL_SHARE", symbols)
     some = random.Random(5)
     trusted = [" ".join(some.choices("abcdefghij", range(1, 11), k=30)) for _ in range(12)]
     texts = [trusted[0], " ".join(reversed(trusted[1].split())), "a b unseen c a", "j", "unseen", "j"]
