@@ -10,7 +10,8 @@ through the ranks of a wavelet matrix, and their places come from sampled suffix
 positions. The places of a document merge into spans.
 
 Rules for odd input: a null text has no words; a null item text has no phrases;
-rows that repeat an item id are items of the same name; an empty benchmark marks
+rows that repeat an item id are items of the same name; an item
+without an id marks words, but is not listed; an empty benchmark marks
 nothing. Other columns pass through unchanged.
 """
 
@@ -238,7 +239,7 @@ def _marked(some: pa.RecordBatch, phrases: Phrases, rest: list[str], first: bool
     found = [
         pa.array(np.bincount(row, minlength=n)),
         pa.array(np.bincount(row[hit], minlength=n)),
-        pa.array([sorted(set(x)) for x in items], pa.list_(pa.string())),
+        pa.array([sorted(set(x) - {None}) for x in items], pa.list_(pa.string())),
         pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
         clean,
     ]

@@ -361,6 +361,8 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
         repeated = edges.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         if inner.isEmpty() and repeated.isEmpty():
             break
+    else:
+        raise RuntimeError("components are still open after 64 rounds")
     return edges.select(F.col("u").alias("set_id"), F.col("v").alias("label"))
 
 

@@ -70,13 +70,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
         .agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"].alias("token"))
     )
     fits = tokens.join(index, "token").where(F.expr("concat(host, path) rlike pattern"))
-    best = fits.groupBy("host", "path").agg(F.max(F.struct("tier", F.length("rule").alias("length"), "rule", "action")).alias("best"))
+    best = fits.groupBy("host", "path").agg(F.max(F.struct("tier", F.length("rule").alias("length"), "rule", "action")).alias("_best_rule"))
     judged = pages.join(best, ["host", "path"], "left")
     return judged.select(
         *rest,
         "host",
         "path",
-        F.when(F.col("best.tier") == 1, F.col("best.rule")).alias("rule"),
-        F.when(F.col("best.tier") == 0, F.col("best.rule")).alias("word_rule"),
-        F.coalesce("best.action", F.lit(default)).alias("verdict"),
+        F.when(F.col("_best_rule.tier") == 1, F.col("_best_rule.rule")).alias("rule"),
+        F.when(F.col("_best_rule.tier") == 0, F.col("_best_rule.rule")).alias("word_rule"),
+        F.coalesce("_best_rule.action", F.lit(default)).alias("verdict"),
     )

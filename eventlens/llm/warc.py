@@ -151,13 +151,15 @@ def resolved(records: DataFrame) -> DataFrame:
         .join(revisits.select(F.col("refers_to_record").alias("record_id")).distinct(), "record_id", "left_semi")
         .dropDuplicates(["record_id"])
         .select(
-            F.col("record_id").alias("refers_to_record"),
+            F.col("record_id").alias("original_id"),
             F.col("page_id").alias("refers_to"),
             F.col("payload_bytes").alias("original_bytes"),
             F.col("payload").alias("original_payload"),
         )
     )
-    joined = records.join(originals, "refers_to_record", "left")
+    # Responses refer to nothing. Their own ids, which match no original here, spread them over the tasks.
+    key = F.coalesce("refers_to_record", F.concat(F.lit("-"), "record_id"))
+    joined = records.join(originals, key == F.col("original_id"), "left")
     return joined.select(
         "page_id",
         F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),

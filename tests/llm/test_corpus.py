@@ -337,3 +337,17 @@ def test_pipeline_stages_take_odd_and_empty_documents(spark, docs, empty, odd_di
             if name == "near copies" and given is docs:
                 assert {r.doc_id for r in rows.collect()} & {5, 50, 51} <= {5}
         assert (rows.count() > 0) == (given is docs)
+
+
+def test_benchmark_items_without_an_id(spark):
+    """Their words count as hit; the list names only items that have an id."""
+    docs = spark.createDataFrame([(1, "one two three four")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "two three"), ("b", "three four")], "item_id string, text string")
+    found = decontaminate.find_passages(docs, items).first()
+    assert (found.n_hit, found["items"]) == (3, ["b"])
+
+
+def test_urls_with_clashing_columns(spark):
+    pages = spark.createDataFrame([("http://a.com/x", 1, "y")], "url string, best int, token string")
+    judged = url_rules.judge_urls(pages, url_rules.prefix_rules(spark, [("block", "com", "/")])).first()
+    assert (judged.best, judged.token, judged.verdict, judged.rule) == (1, "y", "block", "com/")
