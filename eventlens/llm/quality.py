@@ -40,6 +40,8 @@ from eventlens.session import run_folder
 
 ORDER = 5
 SHARD_GRAMS = 4_000_000
+# Bytes of text that a task scores together; it takes many times their size in memory.
+SLICE = 1 << 19
 PASSAGE = 8
 QUANTILES = (0.01, 0.99)
 # Limits come from at least so many trusted texts, the nearest in length, where a language has them.
@@ -161,7 +163,7 @@ def _scorer(shard, name: str, names: list[str], first: bool, last: bool):
             _tables.clear()
             _tables[name] = GramTable(*shard.value)
         for batch in batches:
-            for some in text_slices(batch, "text"):
+            for some in text_slices(batch, "text", SLICE):
                 code, offsets = _grams(some.column("text"))
                 logs = _tables[name].logs(code)
                 if not first:

@@ -27,6 +27,8 @@ from eventlens.llm.arrow_text import text_bytes, text_slices, words
 
 SYMBOL_SHARE = 4000
 BUSY = 1_000_000
+# Bytes of text that a task looks at together.
+SLICE = 1 << 20
 _BITS = 12
 _BEGIN, _END, _RARE, _FIRST = 1, 2, 3, 4
 # Rare words are negative in the table of values, n-grams positive.
@@ -98,7 +100,7 @@ def _grams(place: np.ndarray, code: np.ndarray, own: np.ndarray) -> list[np.ndar
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for some in text_slices(batch, "text"):
+        for some in text_slices(batch, "text", SLICE):
             _, place, code = _sequences(some.column("text"))
             found = np.unique(code[(place > 1) & (code != _END)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["gram", "n"])
@@ -136,7 +138,7 @@ def fit(texts: DataFrame, folder: str) -> WordModel | None:
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in text_slices(batch, "text"):
+            for some in text_slices(batch, "text", SLICE):
                 _, place, code = _sequences(some.column("text"))
                 found = np.unique(_grams(place, code, shared.value)[2][place > 1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["gram", "n"])
@@ -188,7 +190,7 @@ def text_logs(texts: DataFrame, model: WordModel, folder: str) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = GramTable(*shared.value)
         for batch in batches:
-            for some in text_slices(batch, "text"):
+            for some in text_slices(batch, "text", SLICE):
                 key = some.column("text_key").to_numpy()
                 rows, place, code = _sequences(some.column("text"))
                 grams = _grams(place, code, own)
