@@ -236,6 +236,35 @@ def route_cell_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     return passed.groupBy("cell_id").agg(F.count(F.lit(1)).alias("rides"))
 
 
+# The path rule stated over the rectangle between the end cells instead of a walk: a cell is passed if the
+# line between the two centres runs through its inside.
+ROUTE_CELL_TRAFFIC_SQL = """
+WITH p AS (
+  SELECT ride_id, (CAST(start_lon AS DOUBLE) + 74.05) / CAST(0.0014 AS DOUBLE) AS east1, (41.0 - CAST(start_lat AS DOUBLE)) / CAST(0.00125 AS DOUBLE) AS south1,
+         (CAST(end_lon AS DOUBLE) + 74.05) / CAST(0.0014 AS DOUBLE) AS east2, (41.0 - CAST(end_lat AS DOUBLE)) / CAST(0.00125 AS DOUBLE) AS south2
+  FROM ride_events),
+r AS (
+  SELECT DISTINCT ride_id, CAST(floor(east1) AS BIGINT) AS x1, CAST(floor(south1) AS BIGINT) AS y1, CAST(floor(east2) AS BIGINT) AS x2, CAST(floor(south2) AS BIGINT) AS y2
+  FROM p
+  WHERE east1 >= 0 AND east1 < 250 AND east2 >= 0 AND east2 < 250 AND south1 >= 0 AND south1 < 400 AND south2 >= 0 AND south2 < 400),
+xs AS (SELECT *, {explode}({series}(least(x1, x2), greatest(x1, x2))) AS x FROM r),
+c AS (SELECT *, {explode}({series}(least(y1, y2), greatest(y1, y2))) AS y FROM xs)
+SELECT CAST(x + 250 * y AS INTEGER) AS cell_id, count(DISTINCT ride_id) AS rides
+FROM c
+WHERE (x = x1 AND y = y1) OR (x = x2 AND y = y2)
+   OR 2 * abs((x - x1) * (y2 - y1) - (y - y1) * (x2 - x1)) < abs(x2 - x1) + abs(y2 - y1)
+GROUP BY 1
+"""
+# The same statement in the words of Spark and of DuckDB, which name the unfolding of a range differently.
+ROUTE_CELL_TRAFFIC_SPARK_SQL = ROUTE_CELL_TRAFFIC_SQL.format(explode="explode", series="sequence")
+ROUTE_CELL_TRAFFIC_DUCKDB_SQL = ROUTE_CELL_TRAFFIC_SQL.format(explode="unnest", series="generate_series")
+
+
+def route_cell_traffic_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides passing each grid cell, as one SQL statement over the ride events."""
+    return spark.sql(ROUTE_CELL_TRAFFIC_SPARK_SQL.replace("FROM ride_events", "FROM {ride_events}"), ride_events=tables.load(spark, base_dir, "ride_events"))
+
+
 RIDES_NEAR_POINT_SQL = """
 WITH p AS (SELECT ride_id, is_start,
                   CAST(CASE WHEN is_start THEN start_lon ELSE end_lon END AS DOUBLE) AS lon,
