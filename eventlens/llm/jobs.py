@@ -71,9 +71,11 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Words that the mix takes of each document, with the size and target of its source."""
-    documents, _ = mixing.mix_sources(_table(spark, base_dir, "documents"))
-    return documents.select("doc_id", "size", "source_size", "target", "taken")
+    """Write the mix of all sources as shards of packed blocks; returns the words they take of each document."""
+    docs = _table(spark, base_dir, "documents")
+    documents, takings = mixing.mix_sources(docs)
+    blocks = mixing.write_blocks(docs, documents, takings, run_folder(spark, "source_mix"))
+    return mixing.taken_words(documents, blocks).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ documents of a source are packed into one stream and cut into blocks of
 ``block_words``; the last one may be shorter. A source's target fixes how many
 slots it fills: whole passes over its blocks first, then part of another pass.
 Every slot draws its output shard at random, so the numbers of slots that a shard
-gets from the sources are multinomial, while each source meets its target. A
-pseudorandom permutation of the source's block numbers says which block fills
-which slot, and slots and blocks are joined by that number.
+gets from the sources are multinomial, while each source meets its target. A keyed
+permutation of the source's block numbers, another one for each pass, says which block
+fills which slot, and slots and blocks are joined by that number. ``write_blocks``
+writes the shards with their blocks in random order, ready to be read from end to end.
 
 Offsets inside a source come in two steps, from sums over about the square root of
 the number of documents and from running sums inside each such part, so that a
@@ -26,19 +27,34 @@ from pyspark.sql import functions as F
 from eventlens.session import run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2.0
-# Primes above 2^30: a number of blocks below 2^60 has no more than one of them as a factor.
-STEPS = (1_073_741_827, 1_073_741_831)
+# Rounds of the permutation; about four for each doubling of a source of a million blocks.
+ROUNDS = 80
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def permuted(index: Column, count: Column, *key: Column, rounds: int = ROUNDS) -> Column:
+    """Where a keyed permutation of the numbers below ``count`` takes ``index``.
+
+    Each round pairs every number with its mirror image around a random point and swaps
+    the two or not, by a hash that both share. That is a permutation for any ``count``.
+    """
+
+    def one_round(x: Column, step: Column) -> Column:
+        image = F.pmod(F.pmod(F.xxhash64(step, *key), count) - x, count)
+        return F.when(F.xxhash64(F.greatest(x, image), step, F.lit("swap"), *key) % 2 == 0, image).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index, one_round)
+
+
 def _kept(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
@@ -74,8 +90,9 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 11,
     """Documents with what the mix takes of each, and the takings one by one, of ``docs`` (doc_id, text, source).
 
     The first table holds ``key``, ``doc_id``, ``text_hash``, ``size``, ``source_size``,
-    ``target`` and ``taken``. The second holds ``key``, ``pass``, ``shard``, ``slot`` and the
-    words ``first`` to ``last`` of the document that a slot takes.
+    ``target`` and ``taken``. The second holds ``key``, ``pass``, the ``shard``, the ``place`` of
+    the block in it, the word ``at`` which the document's part begins there, and the words
+    ``first`` to ``last`` of the document that the block takes.
     """
     folder = run_folder(docs.sparkSession, "mix_sources")
     sizes = _kept(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash")), f"{folder}/sizes")
@@ -108,7 +125,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 11,
         pieces.join(slots, ["number", "block"])
         .withColumn("to", F.least("to", F.col("block") * n + F.col("words")))
         .where(F.col("to") > F.col("from"))
-        .select("key", "pass", "shard", "slot", (F.col("from") - F.col("begin")).alias("first"), (F.col("to") - F.col("begin") - 1).alias("last"))
+        .select("key", "pass", "shard", "place", (F.col("from") - F.col("block") * n).alias("at"), (F.col("from") - F.col("begin")).alias("first"), (F.col("to") - F.col("begin") - 1).alias("last"))
     )
     takings = _kept(takings, f"{folder}/takings")
     taken = takings.groupBy("key").agg(F.sum(F.col("last") - F.col("first") + 1).alias("taken"))
@@ -132,10 +149,11 @@ def _slots(sums: DataFrame, bases: DataFrame, sources: DataFrame, block_words: i
     blocks = F.ceil(F.col("source_size") / n)
     ends = F.col("base") + F.col("part_size")
     last = F.when(ends == F.col("source_size"), blocks).otherwise(F.floor(ends / n))
-    step = F.when(whole % STEPS[0] != 0, STEPS[0]).otherwise(STEPS[1]).cast("decimal(20,0)")
-    shift = F.pmod(F.xxhash64("number", "pass", F.lit(seed)), F.greatest(whole, F.lit(1)))
-    mapped = F.pmod(F.col("slot").cast("decimal(20,0)") * step + shift, F.greatest(whole, F.lit(1))).cast("long")
+    mapped = permuted(F.col("slot"), whole, F.col("number"), F.col("pass"), F.lit(seed))
     shards = F.ceil(F.sum(total).over(Window.partitionBy()) / (n * SHARD_BLOCKS))
+    draw = F.xxhash64("number", "pass", "slot", F.lit(seed + 1))
+    # A shard has about SHARD_BLOCKS blocks, whatever the size of the corpus, so this window stays small.
+    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("number", "pass", "slot", F.lit(seed + 2)), "number", "pass", "slot")
     return (
         sums.join(bases, ["number", "part"])
         .join(sources.withColumn("shards", shards), "number")
@@ -149,11 +167,44 @@ def _slots(sums: DataFrame, bases: DataFrame, sources: DataFrame, block_words: i
             "number",
             "pass",
             "slot",
-            F.pmod(F.xxhash64("number", "pass", "slot", F.lit(seed + 1)), F.col("shards")).alias("shard"),
+            F.pmod(draw, F.col("shards")).alias("shard"),
             F.when(F.col("slot") < whole, mapped).otherwise(F.col("slot")).alias("block"),
             F.least("left", n).alias("words"),
         )
+        .withColumn("place", F.row_number().over(in_shard))
+    )
+
+
+def write_blocks(docs: DataFrame, documents: DataFrame, takings: DataFrame, path: str) -> DataFrame:
+    """Write the mix as Parquet, one row per block, and return it as read back.
+
+    A block has its ``shard``, its ``place`` in it (from 1), its ``text`` with one line feed
+    between documents, and ``parts``: whose words ``first`` to ``last`` these are. A shard lies
+    in one file in the order of its places. Blocks are of equal length but for the last
+    ones of a source and of its target.
+    """
+    ranges = takings.groupBy("key").agg(F.collect_list(F.struct("shard", "place", "at", "first", "last")).alias("ranges"))
+    wanted = documents.join(ranges, "key").select("key", F.col("doc_id").alias("taken_id"), F.col("text_hash").alias("taken_hash"), "ranges")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).dropDuplicates(["doc_id", "text_hash"])
+    joined = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["taken_id"]) & (texts["text_hash"] == wanted["taken_hash"]))
+    # The words are found once for each document, before its ranges are unfolded.
+    words = joined.select("key", "doc_id", "ranges", F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)).alias("words"))
+    cut = words.select("key", "doc_id", "words", F.explode("ranges").alias("r")).select(
+        "r.shard", "r.place", "r.at", "key", "doc_id", "r.first", "r.last",
+        F.array_join(F.slice("words", (F.col("r.first") + 1).cast("int"), (F.col("r.last") - F.col("r.first") + 1).cast("int")), "").alias("text"),
     )
+    parts = F.sort_array(F.collect_list(F.struct("at", "key", "doc_id", "first", "last", "text")))
+    blocks = cut.repartition("shard").groupBy("shard", "place").agg(parts.alias("parts")).select(
+        "shard", "place", F.array_join("parts.text", "\n").alias("text"),
+        F.transform("parts", lambda p: F.struct(p["key"].alias("key"), p["doc_id"].alias("doc_id"), p["first"].alias("first"), p["last"].alias("last"))).alias("parts"),
+    )
+    return _kept(blocks.sortWithinPartitions("shard", "place"), path)
+
+
+def taken_words(documents: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``documents`` with ``taken`` as counted in the written ``blocks``."""
+    parts = blocks.select(F.explode("parts").alias("p")).groupBy("p.key").agg(F.sum(F.col("p.last") - F.col("p.first") + 1).alias("in_blocks"))
+    return documents.join(parts, "key", "left").withColumn("taken", F.coalesce("in_blocks", F.lit(0))).drop("in_blocks")
 
 
 def mixed_texts(docs: DataFrame, documents: DataFrame, takings: DataFrame) -> DataFrame:
@@ -167,7 +218,7 @@ def mixed_texts(docs: DataFrame, documents: DataFrame, takings: DataFrame) -> Da
     numbered = chosen.groupBy("taken_id", "text_hash").agg(
         F.collect_list("ranges").alias("cut"), F.count_if(F.col("ranges").isNull()).alias("whole")
     )
-    tokens = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    tokens = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
     once = docs.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"])
     joined = once.join(numbered, once["doc_id"].eqNullSafe(numbered["taken_id"]) & (once["text_key"] == numbered["text_hash"]))
     copies = F.concat(F.array_repeat(F.lit(None).cast("array<struct<first:bigint,last:bigint>>"), F.col("whole").cast("int")), "cut")

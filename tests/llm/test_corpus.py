@@ -145,6 +145,56 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mix_sources(empty)[0].count() == 0
 
 
+def test_mix_weights_and_limits(spark):
+    rows = [(k, f"s{k % 4}", 1000) for k in range(400)] + [(900, "s0", 50_000), (901, None, 70)]
+    got = mixing.source_targets(spark.createDataFrame(rows, "doc_id long, source string, size long"), share=0.5).orderBy("number").collect()
+    size = {r.source: r.source_size for r in got}
+    assert [r.source for r in got] == ["s0", "s1", "s2", "s3", None]
+    # Weights 3, 1, 2, 3, 1; the source without a name stops at twice its size and the rest is shared by the others.
+    level = (0.5 * sum(size.values()) - 2 * size[None]) / (3 + 1 + 2 + 3)
+    assert [r.target for r in got] == pytest.approx([3 * level, level, 2 * level, 3 * level, 140])
+
+
+def test_mix_blocks_hold_what_the_mix_takes(spark, docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 64)
+    documents, takings = mixing.mix_sources(docs, block_words=64)
+    path = _folder()
+    blocks = mixing.write_blocks(docs, documents, takings, path)
+    rows = blocks.collect()
+    word = re.compile(mixing.WORD)
+    texts = {(r.doc_id, len(word.findall(r.text or ""))): word.findall(r.text or "") for r in docs.collect()}
+    sizes = {tuple(r.key): r["size"] for r in documents.collect()}
+    lengths, shards = [], {}
+    for r in rows:
+        found = word.findall(r.text)
+        assert found == [w for p in r.parts for w in texts[p.doc_id, sizes[tuple(p.key)]][p.first : p.last + 1]]
+        assert len({p.key.number for p in r.parts}) == 1
+        lengths.append(len(found))
+        shards.setdefault(r.shard, []).append((r.place, r.parts[0].key.number))
+    sources = documents.select("key.number").distinct().count()
+    assert max(lengths) == 64 and sum(n < 64 for n in lengths) <= 3 * sources
+    assert len(shards) > 5 and all(sorted(p for p, _ in places) == list(range(1, len(places) + 1)) for places in shards.values())
+    assert sum(len({number for _, number in places}) > 1 for places in shards.values()) > len(shards) / 2
+    files = spark.read.parquet(path).select("_metadata.file_path", "shard", "place").collect()
+    assert len({(r.file_path, r.shard) for r in files}) == len(shards)
+    want = {tuple(r.key): r.taken for r in documents.collect()}
+    assert {tuple(r.key): r.taken for r in mixing.taken_words(documents, blocks).collect()} == want
+
+
+def test_permutation_is_one_for_any_length(spark):
+    firsts = set()
+    for count in (1, 2, 7, 354, 1000):
+        for key in (1, 2):
+            row = spark.range(count).select(mixing.permuted(F.col("id"), F.lit(count).cast("long"), F.lit(key)).alias("to"), "id").orderBy("id")
+            to = [r.to for r in row.collect()]
+            assert sorted(to) == list(range(count))
+            if count == 354:
+                firsts.add(tuple(to))
+                # No mere shift: neighbours do not stay neighbours.
+                assert sum((b - a) % count == (to[1] - to[0]) % count for a, b in zip(to, to[1:])) < 10
+    assert len(firsts) == 2
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "é payload\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(3, "http://a/\r\nb", page), (1, None, page), (2, "u", page), (None, "u", page), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (1, None, page)]
