@@ -33,8 +33,8 @@ SHARD_BLOCKS = 4096
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2.0
-# Rounds of the permutation; about four for each doubling of a source of a million blocks.
-ROUNDS = 80
+# Rounds of the permutation. Each halves what is left of a block's former place.
+ROUNDS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -183,10 +183,12 @@ def write_blocks(docs: DataFrame, documents: DataFrame, takings: DataFrame, path
     in one file in the order of its places. Blocks are of equal length but for the last
     ones of a source and of its target.
     """
+    # Ids as text, with a word of their own for null, let removing repeats and the join share one shuffle of the texts.
+    row_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("row_id")
     ranges = takings.groupBy("key").agg(F.collect_list(F.struct("shard", "place", "at", "first", "last")).alias("ranges"))
-    wanted = documents.join(ranges, "key").select("key", F.col("doc_id").alias("taken_id"), F.col("text_hash").alias("taken_hash"), "ranges")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).dropDuplicates(["doc_id", "text_hash"])
-    joined = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["taken_id"]) & (texts["text_hash"] == wanted["taken_hash"]))
+    wanted = documents.join(ranges, "key").select(row_id, "text_hash", "key", "ranges")
+    texts = docs.select(row_id, F.xxhash64("text").alias("text_hash"), "doc_id", "text").dropDuplicates(["row_id", "text_hash"])
+    joined = texts.join(wanted, ["row_id", "text_hash"])
     # The words are found once for each document, before its ranges are unfolded.
     words = joined.select("key", "doc_id", "ranges", F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)).alias("words"))
     cut = words.select("key", "doc_id", "words", F.explode("ranges").alias("r")).select(
@@ -198,7 +200,9 @@ def write_blocks(docs: DataFrame, documents: DataFrame, takings: DataFrame, path
         "shard", "place", F.array_join("parts.text", "\n").alias("text"),
         F.transform("parts", lambda p: F.struct(p["key"].alias("key"), p["doc_id"].alias("doc_id"), p["first"].alias("first"), p["last"].alias("last"))).alias("parts"),
     )
-    return _kept(blocks.sortWithinPartitions("shard", "place"), path)
+    blocks = blocks.sortWithinPartitions("shard", "place")
+    blocks.write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(blocks.schema).parquet(path)
 
 
 def taken_words(documents: DataFrame, blocks: DataFrame) -> DataFrame:
