@@ -41,7 +41,7 @@ def keyed_lookup_join(
     so each task holds a contiguous key range and calls ``fetch`` with sorted batches
     of at most ``batch_size`` keys: every key is fetched exactly once per run, and a
     store laid out by key (a database index, sorted files) is read by ranges, never
-    whole. ``fetch`` returns a pandas frame with ``key`` and the columns of
+    whole (see ``eventlens.sources.key_store``). ``fetch`` returns a pandas frame with ``key`` and the columns of
     ``result_schema``; missing keys are simply absent.
     """
     distinct = facts.where(F.col(key).isNotNull()).select(key).distinct()
@@ -75,26 +75,6 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence
     return dealt.join(copied, [key, "_part"]).drop("_part")
 
 
-def parquet_key_store(path: str, key: str, columns: Sequence[str]) -> Callable[[list], pd.DataFrame]:
-    """A fetch function reading only the rows of the given keys from a Parquet dataset.
-
-    Stands for an external key-value or database store: each call filters by key
-    (row-group pruning by the key's statistics) and returns the matching rows.
-    """
-
-    def fetch(keys: list) -> pd.DataFrame:
-        import pyarrow.dataset as ds
-
-        dataset = ds.dataset(path, format="parquet")
-        # The range test lets row groups outside the batch's key range be skipped by their statistics.
-        lo, hi = min(keys), max(keys)
-        wanted = (ds.field(key) >= lo) & (ds.field(key) <= hi) & ds.field(key).isin(keys)
-        table = dataset.to_table(columns=[key, *columns], filter=wanted)
-        return table.to_pandas()
-
-    return fetch
-
-
 def append_side_value(df: DataFrame, value_col: Column, side: DataFrame, side_value: str, out: str) -> DataFrame:
     """Append the single value of a one-row ``side`` frame to every row (a scalar subquery).
 
