@@ -71,6 +71,14 @@ def bloom_dedup_actions(spark: SparkSession, base_dir: str, folder: str | None =
     return jobs.read_first_deliveries(spark, f"{folder}/state")
 
 
+def user_session_stream(spark: SparkSession, base_dir: str, folder: str | None = None, delay: str = "1 hour") -> DataFrame:
+    """Activity sessions per user, each written when it is over; sessions still open at the end are kept for the next call."""
+    folder = folder or run_folder(spark, "user_session_stream")
+    stream = tables.load_stream(spark, base_dir, "user_actions", files_per_trigger=FILES_PER_TRIGGER).select("user_id", "ts_ms", "action")
+    drain(jobs.session_writer(stream, f"{folder}/out", f"{folder}/checkpoint", delay=delay))
+    return read_batches(spark, f"{folder}/out").drop("batch_id")
+
+
 TOPIC_LINE_RELAY_SQL = "SELECT line_id, line FROM text_lines"
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens import tables
 from eventlens.operators import changelog
-from eventlens.plans import actions
+from eventlens.plans import actions, streams
 from eventlens.sinks import jdbc
 from eventlens.sinks.versioned import read_batches
 from eventlens.streaming import jobs
@@ -538,3 +538,33 @@ def test_order_versions_with_moved_keys_and_deletes(spark):
     got = sorted((r.seq, r.order_id, r.version, r.order_status, r.valid_to and r.ended_by) for r in changelog.versions(changes).collect())
     assert got == [(1, 1, 1, 0, 3), (2, 2, 1, 0, 3), (3, 2, 2, 1, 4), (5, 2, 3, 2, None)]
     assert sorted(r.seq for r in changelog.without_effect(changes).collect()) == [6, 7]
+
+
+def test_streamed_sessions_equal_the_batch_for_files_in_time_order(spark, mid_dir):
+    """Files in time order, with a row of its own that moves the watermark past everything at the end."""
+    work = tempfile.mkdtemp(prefix="sessions-", dir="/tmp")
+    rows = spark.read.parquet(f"{mid_dir}/user_actions.parquet").where("ts_ms is not null")
+    low, high = rows.agg(F.min("ts_ms"), F.max("ts_ms")).first()
+    third = (high - low) // 3 + 1
+    last = rows.limit(1).withColumn("ts_ms", F.lit(high + 86_400_000)).withColumn("user_id", F.lit("the last one"))
+    cuts = [rows.where(F.floor((F.col("ts_ms") - low) / third) == n) for n in range(3)] + [last]
+    want = actions.user_session_windows(spark, mid_dir)
+    for n, part in enumerate(cuts):
+        part.coalesce(1).write.mode("append").parquet(f"{work}/user_actions.parquet")
+        got = streams.user_session_stream(spark, work, folder=f"{work}/run")
+        if n == 1:
+            assert 0 < got.count() < want.count()
+    assert spark_rows(got.select(want.columns)) == spark_rows(want)
+
+
+def test_sessions_a_gap_apart_join_and_late_rows_bridge_open_ones(spark):
+    work = tempfile.mkdtemp(prefix="sessions-", dir="/tmp")
+    minute = 60_000
+    schema = tables.SCHEMAS["user_actions"]
+    batches = [[("a", 0), ("a", 30), ("b", 0), ("b", 31), ("c", 0), ("c", 50)], [("c", 25), (None, 3)], [("z", 10_000)]]
+    for batch in batches:
+        rows = [{"action_id": 1, "user_id": u, "ts_ms": t * minute, "action": " Purchase"} for u, t in batch]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/user_actions.parquet")
+        got = streams.user_session_stream(spark, work, folder=f"{work}/run")
+    found = sorted((r.user_id, r.session_end.timestamp() - r.session_start.timestamp(), r.events, r.purchases) for r in got.collect())
+    assert found == [("a", 3600, 2, 2), ("b", 1800, 1, 1), ("b", 1800, 1, 1), ("c", 4800, 3, 3)]
