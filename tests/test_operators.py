@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import csv
 import io
 import random
@@ -214,6 +215,24 @@ def test_bloom_summary_has_no_false_negatives(spark):
     assert false_pos < 1000
 
 
+def test_bloom_chain_keeps_its_error_rate_as_keys_come_in(spark):
+    from eventlens.operators import bloom
+
+    total, parts, links = 0, [], {}
+    for size in (500, 400, 3_000, 100, 7_000, 9_000):
+        keys = spark.range(total, total + size).select(F.col("id").alias("k"))
+        total += size
+        at = bloom.link_for(total, 1_000)
+        links[at.number] = at
+        parts.append(bloom.summary(keys, "k", at.bits, at.hashes).withColumn("link", F.lit(at.number)))
+    filters = functools.reduce(lambda a, b: a.unionByName(b), parts).groupBy("link", "word").agg(F.bit_or("bits").alias("bits"))
+    probes = spark.range(0, 3 * total).select(F.col("id").alias("k"))
+    found = bloom.chain_contains(probes, "k", filters, list(links.values())).where("maybe_seen").agg(
+        F.count_if(F.col("k") < total).alias("seen"), F.count_if(F.col("k") >= total).alias("unseen")
+    ).first()
+    assert len(links) == 4 and found.seen == total and found.unseen < 0.02 * 2 * total
+
+
 def test_chained_scan_reusing_blocks(spark):
     rng = random.Random(5)
     df = spark.createDataFrame(_hot_rows(rng), "k string, t int, id int, v int, flag boolean")

@@ -66,10 +66,10 @@ def test_bloom_dedup_over_batches_equals_first_delivery(spark, odd_dir):
     _split(spark, odd_dir, "user_actions", "arrival_ms", 5, f"{work}/src")
     cols = ["action_id", "user_id", "ts_ms", "action", "arrival_ms"]
     stream = _stream_of(spark, "user_actions", f"{work}/src").select(*cols)
-    drain(jobs.bloom_dedup_writer(stream, f"{work}/state", f"{work}/ck", bits=1 << 10, hashes=3))
+    drain(jobs.bloom_dedup_writer(stream, f"{work}/state", f"{work}/ck", first_keys=20))
     _undo_last_commit(f"{work}/ck")
     stream = _stream_of(spark, "user_actions", f"{work}/src").select(*cols)
-    drain(jobs.bloom_dedup_writer(stream, f"{work}/state", f"{work}/ck", bits=1 << 10, hashes=3))
+    drain(jobs.bloom_dedup_writer(stream, f"{work}/state", f"{work}/ck", first_keys=20))
     got = read_batches(spark, f"{work}/state/out").select(*cols)
     want = actions.action_dedup_first(spark, odd_dir).select(*cols)
     assert spark_rows(got) == spark_rows(want)
@@ -92,6 +92,16 @@ def test_bloom_dedup_keeps_the_first_delivery_when_files_come_out_of_order(spark
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_bloom_dedup_goes_on_after_batches_without_new_ids(spark):
+    work = tempfile.mkdtemp(prefix="bloom-", dir="/tmp")
+    for ids in ([], [1, 2], [1, 2], [2, 3], []):
+        rows = spark.createDataFrame([(k, 5) for k in ids], "action_id long, arrival_ms long")
+        rows.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{work}/in")
+        drain(jobs.bloom_dedup_writer(stream, f"{work}/state", f"{work}/ck", first_keys=2, buckets=2))
+    assert sorted(r.action_id for r in read_batches(spark, f"{work}/state/out").collect()) == [1, 2, 3]
+
+
 def test_repeated_ride_events_do_not_reopen_a_decided_ride(spark):
     from eventlens.streaming.state import ride_alerts
 
