@@ -117,3 +117,20 @@ def test_hat_then_shoes_with_small_buckets(spark):
     pairs = [i for i in range(len(seq) - 1) if seq[i] == seq[i + 1] == "shoes"]
     want = sorted((h, j, j + 1) for j in pairs for h in hats if h < j)
     assert got == want
+
+
+def test_matches_with_one_shoe_pair_come_together(spark):
+    seq = ["hat"] * 40 + ["shoes"] * 31
+    df = _search(spark, [("u", p) for p in seq])
+    m = pat.any_then_adjacent_pair(df, ["user"], [F.col("i")], F.col("product") == "hat", F.col("product") == "shoes", ["i"], bucket=20)
+    # Both sides are joined as if they were too large to broadcast.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = [r.i for r in m.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(pairs) == 40 * 30
+    changes = sum(a != b for a, b in zip(pairs, pairs[1:]))
+    # Each pair meets two buckets of hats, and each bucket's matches lie side by side.
+    assert changes < 30 * 2
