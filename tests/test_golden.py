@@ -134,3 +134,13 @@ def test_matches_with_one_shoe_pair_come_together(spark):
     changes = sum(a != b for a, b in zip(pairs, pairs[1:]))
     # Each pair meets two buckets of hats, and each bucket's matches lie side by side.
     assert changes < 30 * 2
+
+
+def test_runs_of_hats_are_searched_among_candidates_alone(spark, monkeypatch):
+    seq = ["x", "hat", "hat", "hat", "hat", "x", "x", "hat", "x", "hat", "hat", "hat"]
+    df = _search(spark, [("u", p) for p in seq])
+    scanned = []
+    monkeypatch.setattr(pat, "keyed_scan", lambda rows, *a, **b: scanned.append(rows) or keyed_scan(rows, *a, **b))
+    kept = pat.adjacent_pairs_skip_past_last(df, ["user"], [F.col("i")], F.col("product") == "hat", ["i"])
+    assert sorted((r.i, r.next_i) for r in kept.collect()) == [(1, 2), (3, 4), (9, 10)]
+    assert [rows.count() for rows in scanned] == [12, 5]
