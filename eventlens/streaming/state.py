@@ -1,15 +1,17 @@
-"""Keyed stateful processors for streams (``transformWithStateInPandas``).
+"""Keyed stateful processors for streams.
 
-``RideAlertProcessor`` keeps, per ride, the START time and driver (value state)
-and the END time (map state keyed by event kind), with event-time timers:
+``RideAlertProcessor`` keeps the rides of a group, by what is known of them (map state), and
+the group's next deadline (value state) with an event-time timer:
 
-- START and END both seen: report the ride if it lasted more than the limit,
-  then clear its state;
+- START and END both seen: report the ride if it lasted more than the limit;
 - START seen, no END when the watermark passes START + limit: report ``no_end``;
 - END seen first: wait for the START; if none comes within the limit, forget the ride.
 
 A decided ride is remembered until its limit has passed, so that a repeated START or END
-does not open it again; later repeats are behind the watermark. Then its state is deleted.
+does not open it again; later repeats are behind the watermark. Then it is forgotten.
+
+Every call of the state is a message to the JVM and costs more than a ride's own work. Rides are
+therefore dealt to groups by a hash of their id, and a group reads and writes its state once a batch.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -43,67 +45,67 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
+RIDE_GROUPS = 2048
+_LONGS = T.ArrayType(T.LongType())
+
+
 class RideAlertProcessor(StatefulProcessor):
-    """Per-ride state machine for long or unfinished rides (event-time timers)."""
+    """State machine for long or unfinished rides, for a group of rides (event-time timers)."""
 
     def __init__(self, limit_ms: int = 2 * 3_600_000):
         self.limit_ms = limit_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.start = handle.getValueState(
-            "start", T.StructType([T.StructField("ms", T.LongType()), T.StructField("driver_id", T.LongType())])
-        )
-        self.ends = handle.getMapState(
-            "ends", T.StructType([T.StructField("kind", T.StringType())]), T.StructType([T.StructField("ms", T.LongType())])
+        self.deadline = handle.getValueState("deadline", T.StructType([T.StructField("ms", T.LongType())]))
+        # By kind (started, ended, decided): ids, the times from which the limit counts, and drivers of the rides.
+        self.rides = handle.getMapState(
+            "rides",
+            T.StructType([T.StructField("kind", T.StringType())]),
+            T.StructType([T.StructField(c, _LONGS) for c in ("ride_ids", "since_ms", "driver_ids")]),
         )
 
-    def _alert(self, ride_id: int, driver_id: int, start_ms: int, reason: str) -> pd.DataFrame:
-        return pd.DataFrame({"ride_id": [ride_id], "driver_id": [driver_id], "start_ms": [start_ms], "reason": [reason]})
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        ride_id = key[0]
-        if self.ends.containsKey(("decided",)):
-            return
-        # Read the state once, fold this batch's rows in Python, write it back once.
-        start = self.start.get() if self.start.exists() else None
-        end_ms = self.ends.getValue(("end",))[0] if self.ends.containsKey(("end",)) else None
-        had_start, had_end = start is not None, end_ms is not None
-        for pdf in rows:
-            for is_start, ms, driver_id in zip(pdf["is_start"], pdf["event_ms"], pdf["driver_id"]):
-                ms = int(ms)
-                if is_start and start is None:
-                    start = (ms, int(driver_id))
-                elif not is_start and end_ms is None:
-                    end_ms = ms
-        if start is not None and end_ms is not None:
-            # Decided: keep only a mark, which the timer at START + limit deletes.
-            if had_start:
-                self.start.clear()
-            else:
-                self.handle.registerTimer(start[0] + self.limit_ms)
-            if had_end:
-                self.ends.clear()
-            self.ends.updateValue(("decided",), (end_ms,))
-            if end_ms - start[0] > self.limit_ms:
-                yield self._alert(ride_id, start[1], start[0], "long")
-            return
-        if start is not None and not had_start:
-            self.start.update(start)
-            self.handle.registerTimer(start[0] + self.limit_ms)
-        if end_ms is not None and not had_end:
-            self.ends.updateValue(("end",), (end_ms,))
-            self.handle.registerTimer(end_ms + self.limit_ms)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.start.exists():
-            start_ms, driver_id = self.start.get()
-            self.start.clear()
-            self.ends.clear()
-            yield self._alert(key[0], driver_id, start_ms, "no_end")
-        elif self.ends.containsKey(("end",)) or self.ends.containsKey(("decided",)):
-            # Decided, or an END without a START within the limit: forget the ride.
-            self.ends.clear()
+    def _read(self) -> dict[str, dict[int, tuple[int, int]]]:
+        kinds = {"started": {}, "ended": {}, "decided": {}}
+        for (kind,), (ride_ids, since_ms, driver_ids) in self.rides.iterator():
+            kinds[kind] = dict(zip(ride_ids, zip(since_ms, driver_ids)))
+        return kinds
+
+    def _write(self, kinds: dict[str, dict[int, tuple[int, int]]]) -> None:
+        """Keep the rides, with one timer at the first time when one of them is due."""
+        for kind, rides in kinds.items():
+            since = list(rides.values())
+            self.rides.updateValue((kind,), (list(rides), [ms for ms, _ in since], [driver for _, driver in since]))
+        due = min((ms for rides in kinds.values() for ms, _ in rides.values()), default=None)
+        before = self.deadline.get()
+        if due is None:
+            self.rides.clear()
+            self.deadline.clear()
+        elif before is None or before[0] != due + self.limit_ms:
+            self.deadline.update((due + self.limit_ms,))
+            self.handle.registerTimer(due + self.limit_ms)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        kinds = self._read()
+        started, ended, decided = kinds["started"], kinds["ended"], kinds["decided"]
+        for row in rows:
+            ride_id = row.ride_id
+            if ride_id in decided:
+                continue
+            (started if row.is_start else ended).setdefault(ride_id, (row.event_ms, row.driver_id))
+            if ride_id in started and ride_id in ended:
+                start_ms, driver_id = decided[ride_id] = started.pop(ride_id)
+                if ended.pop(ride_id)[0] - start_ms > self.limit_ms:
+                    yield Row(ride_id=ride_id, driver_id=driver_id, start_ms=start_ms, reason="long")
+        self._write(kinds)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        kinds = self._read()
+        passed = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs()) - self.limit_ms
+        for ride_id, (start_ms, driver_id) in kinds["started"].items():
+            if start_ms <= passed:
+                yield Row(ride_id=ride_id, driver_id=driver_id, start_ms=start_ms, reason="no_end")
+        self._write({kind: {i: v for i, v in rides.items() if v[0] > passed} for kind, rides in kinds.items()})
 
     def close(self) -> None:
         pass
@@ -118,8 +120,9 @@ def ride_alerts(rides: DataFrame, delay: str = "60 seconds", limit_ms: int = 2 *
     alerts = (
         rides.withWatermark("event_time", delay)
         .withColumn("event_ms", F.unix_millis("event_time"))
-        .groupBy("ride_id")
-        .transformWithStateInPandas(
+        .withColumn("ride_group", F.pmod(F.xxhash64("ride_id"), F.lit(RIDE_GROUPS)))
+        .groupBy("ride_group")
+        .transformWithState(
             statefulProcessor=RideAlertProcessor(limit_ms),
             outputStructType=ALERT_SCHEMA,
             outputMode="Append",

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 import tempfile
+from unittest.mock import MagicMock
 
 from pyspark.sql import functions as F
 
@@ -578,3 +579,21 @@ def test_sessions_a_gap_apart_join_and_late_rows_bridge_open_ones(spark):
         got = streams.user_session_stream(spark, work, folder=f"{work}/run")
     found = sorted((r.user_id, r.session_end.timestamp() - r.session_start.timestamp(), r.events, r.purchases) for r in got.collect())
     assert found == [("a", 3600, 2, 2), ("b", 1800, 1, 1), ("b", 1800, 1, 1), ("c", 4800, 3, 3)]
+
+
+def test_ride_state_is_read_and_written_once_for_all_rides_of_a_group():
+    from pyspark.sql import Row
+
+    from eventlens.streaming.state import RideAlertProcessor
+
+    handle = MagicMock()
+    state = handle.getMapState.return_value
+    state.iterator.return_value = iter([])
+    handle.getValueState.return_value.get.return_value = None
+    processor = RideAlertProcessor()
+    processor.init(handle)
+    handle.reset_mock()
+    # Made-up rides of one minute, but for ride 7, which takes three hours.
+    rows = [Row(ride_id=i, driver_id=1, is_start=start, event_ms=0 if start else 10_800_000 if i == 7 else 60_000) for start in (True, False) for i in range(500)]
+    assert [(r.ride_id, r.reason) for r in processor.handleInputRows((0,), iter(rows), None)] == [(7, "long")]
+    assert len(handle.mock_calls) < 10
