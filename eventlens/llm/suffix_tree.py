@@ -7,12 +7,17 @@ whole training text. A context becomes a state if its own distribution explains
 it better than its suffix's does, by more than ``COST`` for each follower that it keeps
 (a divergence test). States are smoothed: every count gives up ``DISCOUNT``, and the mass
 that this and the followers below the threshold leave goes to the suffix's distribution.
-Scoring finds the longest state that ends at each place of the text.
+The longest state that ends at each place of the text decides what follows.
 
 Up to five symbols of 12 bits make one integer, so contexts, suffixes and followers are bit
-operations on it. States have at most ``GRAM_SHARE`` followers for each length of context
-and therefore fit every task, as do words with at least one in ``WORD_SHARE`` of all tokens. The
-counts of all other words grow with the corpus; they meet the texts in a join.
+operations on it. The logarithm of a text's probability is a sum over these: each state adds
+the cost of falling back to its suffix, and each follower that it keeps what it gains over
+that. So one table of integers holds the tree, and the order of the sum does not matter.
+
+The table and the counts of words grow with the corpus. Runs of symbols with at least one in
+``GRAM_SHARE`` of all tokens, and words with one in ``WORD_SHARE``, go to every task; all others
+meet the texts in a join. A filter of at most ``FILTER_BITS`` bits keeps most runs that the table
+lacks out of that join. Once it is full, more rows are joined, with the same result.
 
 Like words, all words that training lacks are one outcome, the unknown word, so that
 probabilities sum to one.
@@ -25,6 +30,7 @@ ignored; without training text there is no model, and scoring raises an error.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -42,18 +48,23 @@ LEAST_SEEN = 10  # of a follower of a context
 DEPTH = 4  # symbols in the longest context
 DISCOUNT = 0.75
 COST = 4.0  # natural logarithm
+FILTER_BITS = 27  # binary logarithm
 _BITS = 12
 _BEGIN, _RARE, _FIRST = 1, 2, 3
-_END_WORD = 2  # stands for the end among the hashes of words
+# Hashes of words are negative, runs of symbols positive, so that one join can look up both.
+_WORD = np.int64(-(1 << 63))
+_END_WORD = _WORD | 2  # stands for the end
 
 TOKEN_BYTES = np.ones(256, bool)
 TOKEN_BYTES[[0x20, *range(0x09, 0x0E)]] = False
 
 
 class SuffixTree(NamedTuple):
-    """Counts of all words (``words``: word, n), their totals, and what every task gets (``shared``)."""
+    """Counts of all words (``words``: word, n), their totals, the ``values`` (gram, value, busy) of runs of
+    symbols, and what every task gets (``shared``)."""
 
     words: DataFrame
+    values: DataFrame
     n_tokens: int
     n_words: int
     rare_tokens: int
@@ -70,7 +81,7 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = np.repeat(np.arange(len(column)), length)
     place = np.arange(len(rows)) - first[rows]
     code = np.full(len(rows), _END_WORD, np.int64)
-    code[(place > 0) & (place < length[rows] - 1)] = word.view(np.int64)
+    code[(place > 0) & (place < length[rows] - 1)] = word.view(np.int64) | _WORD
     return rows, place, code
 
 
@@ -110,6 +121,33 @@ def _columns(table: DataFrame) -> list[np.ndarray]:
     return [c.to_numpy() for c in table.toArrow().columns]
 
 
+def _slot(gram: np.ndarray, bits: int) -> np.ndarray:
+    return ((gram.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _filter(grams: DataFrame) -> np.ndarray:
+    """Bits, 64 to an integer, of which each of ``grams`` (gram) sets one; their number is a power of two."""
+    bits = min(FILTER_BITS, max(10, (8 * grams.count()).bit_length()))
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.unique(_slot(batch.column("gram").to_numpy(), bits))
+            if len(at):
+                first = np.flatnonzero(np.r_[True, at[1:] >> 6 != at[:-1] >> 6])
+                some = np.bitwise_or.reduceat(np.uint64(1) << (at & 63).astype(np.uint64), first)
+                yield pa.RecordBatch.from_arrays([pa.array(at[first] >> 6), pa.array(some.view(np.int64))], ["at", "bits"])
+
+    at, some = _columns(grams.select("gram").mapInArrow(set_bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits")))
+    found = np.zeros(1 << (bits - 6), np.int64)
+    found[at] = some
+    return found
+
+
+def _may_hold(found: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    at = _slot(gram, len(found).bit_length() + 5)
+    return (found[at >> 6] >> (at & 63)) & 1 == 1
+
+
 def fit(texts: DataFrame, folder: str) -> SuffixTree:
     """The model of ``texts`` (text), with its tables under ``folder``, a new one that all executors share."""
     spark = texts.sparkSession
@@ -133,13 +171,12 @@ def fit(texts: DataFrame, folder: str) -> SuffixTree:
     n_outcomes = n_tokens + len(own) + 1
     root = np.log(np.r_[0.5, 0.5, rare_tokens + 1, own_seen + 1] / n_outcomes)
     below = spark.createDataFrame([(int(s), float(p)) for s, p in enumerate(np.exp(root))], "suffix long, below double")
-    states, followers = [], []
+    values = []
     for k in range(1, DEPTH + 1):
         length = grams.where((F.col("gram") >= 1 << (_BITS * k)) & (F.shiftright("gram", _BITS * (k + 1)) == 0))
         length = length.withColumn("context", F.shiftright("gram", _BITS))
         seen = length.groupBy("context").agg(F.sum("n").alias("seen"), F.max("n").alias("most"))
-        least = max(LEAST_SEEN, n_tokens / GRAM_SHARE)
-        often = length.where(F.col("n") >= least).join(seen.where(F.col("most") >= least).drop("most"), "context")
+        often = length.where(F.col("n") >= LEAST_SEEN).join(seen.where(F.col("most") >= LEAST_SEEN).drop("most"), "context")
         often = often.withColumn("suffix", F.col("gram").bitwiseAND((1 << (_BITS * k)) - 1)).join(below, "suffix")
         # A context's own share of a follower, and what it leaves to its suffix.
         own_share = (F.col("n") - DISCOUNT) / F.col("seen")
@@ -148,15 +185,18 @@ def fit(texts: DataFrame, folder: str) -> SuffixTree:
         found = often.withColumn("share", own_share).join(left, "context").withColumn("p", p)
         gain = F.sum(F.col("n") * F.log(F.col("p") / F.col("below"))) + (F.max("seen") - F.sum("n")) * F.log(F.max("left"))
         tested = found.groupBy("context").agg((gain > COST * F.count(F.lit(1))).alias("is_state"))
-        found = _kept(found.join(tested, "context").select("gram", "context", "left", "below", "p", "is_state"), f"{folder}/contexts_{k}")
-        own_states = found.where("is_state")
-        states.append(_columns(own_states.groupBy("context").agg(F.log(F.max("left")).alias("value"))))
-        followers.append(_columns(own_states.select("gram", F.log("p"))))
+        found = _kept(found.join(tested, "context").select("gram", "context", "n", "seen", "left", "below", "p", "is_state"), f"{folder}/contexts_{k}")
+        states = found.where("is_state")
+        values.append(states.groupBy(F.col("context").alias("gram")).agg(F.max("seen").alias("n"), F.log(F.max("left")).alias("value")))
+        values.append(states.select("gram", "n", (F.log(F.col("p") / F.col("below")) - F.log("left")).alias("value")))
         below = found.select(F.col("gram").alias("suffix"), F.when(F.col("is_state"), F.col("p")).otherwise(F.col("below")).alias("below"))
+    table = reduce(DataFrame.unionByName, values).groupBy("gram").agg(F.sum("value").alias("value"), (F.max("n") * GRAM_SHARE >= n_tokens).alias("busy"))
+    table = _kept(table, f"{folder}/values")
+    busy = _columns(table.where("busy").select("gram", "value"))
     frequent = _columns(counts.where(F.col("n") * WORD_SHARE >= n_tokens).select("word", F.col("n").cast("double")))
-    shared = {"own": own, "root": root, "states": states, "followers": followers, "frequent": frequent}
+    shared = {"own": own, "root": root, "busy": busy, "seldom": _filter(table.where("not busy")), "frequent": frequent}
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    return SuffixTree(counts, n_tokens, n_words, rare_tokens, rare_words, discount, shared)
+    return SuffixTree(counts, table, n_tokens, n_words, rare_tokens, rare_words, discount, shared)
 
 
 def score(texts: DataFrame, model: SuffixTree) -> DataFrame:
@@ -173,19 +213,20 @@ def score(texts: DataFrame, model: SuffixTree) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
-        states, followers = [[GramTable(*t) for t in tree[name]] for name in ("states", "followers")]
-        frequent = GramTable(*tree["frequent"])
+        busy, frequent = GramTable(*tree["busy"]), GramTable(*tree["frequent"])
         for batch in batches:
             for some in text_slices(batch, "text"):
                 rows, place, code = _tokens(some.column("text"))
                 symbol = _symbols(place, code, tree["own"])
-                logs = tree["root"][symbol]
-                for (at, gram), state, follower in zip(_grams(place, symbol), states, followers):
-                    left = state.logs(gram >> _BITS)
-                    at, gram, left = at[left != 0], gram[left != 0], left[left != 0]
-                    p = follower.logs(gram)
-                    logs[at] = np.where(p != 0, p, left + logs[at])
-                logs[place == 0] = 0
+                logs = np.where(place > 0, tree["root"][symbol], 0)
+                open_rows, open_keys = [], []
+                for at, gram in [(np.arange(len(symbol)), symbol), *_grams(place, symbol)]:
+                    value = busy.logs(gram)
+                    logs[at] += value
+                    missed = np.flatnonzero(value == 0)
+                    missed = missed[_may_hold(tree["seldom"], gram[missed])]
+                    open_rows.append(rows[at[missed]])
+                    open_keys.append(gram[missed])
                 n = len(some)
                 count = np.where(place > 0, frequent.logs(code), -1)
                 known = count > 0
@@ -199,8 +240,9 @@ def score(texts: DataFrame, model: SuffixTree) -> DataFrame:
                 # A text's own row has its key as word, so that these rows spread evenly.
                 yield pa.RecordBatch.from_arrays([doc_id, key, key, pa.nulls(n, pa.int32()), each], names)
                 open_ = np.flatnonzero(count == 0)
-                open_ = open_[np.lexsort((code[open_], rows[open_]))]
-                row, word = rows[open_], code[open_]
+                row, word = np.concatenate([*open_rows, rows[open_]]), np.concatenate([*open_keys, code[open_]])
+                order = np.lexsort((word, row))
+                row, word = row[order], word[order]
                 new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (word[1:] != word[:-1])][: len(row)])
                 times = np.diff(np.r_[new, len(row)]).astype(np.int32)
                 at = pa.array(row[new])
@@ -208,10 +250,12 @@ def score(texts: DataFrame, model: SuffixTree) -> DataFrame:
 
     keyed = texts.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     parts = keyed.mapInArrow(split, "doc_id long, text_key long, word long, times int, own array<double>")
-    seldom = model.words.where(F.col("n") * WORD_SHARE < model.n_tokens)
-    n, times = F.col("n"), F.col("times")
-    logs = times * F.when(n.isNull(), unknown).otherwise(F.log((n - discount) / rare_tokens))
-    base = times * F.log((F.coalesce(n, F.lit(0)) + 1) / outcomes)
+    seldom_words = model.words.where(F.col("n") * WORD_SHARE < model.n_tokens)
+    seldom_grams = model.values.where("not busy").select(F.col("gram").alias("word"), "value")
+    seldom = seldom_words.unionByName(seldom_grams, allowMissingColumns=True)
+    n, times, is_gram = F.col("n"), F.col("times"), F.col("word") >= 0
+    logs = times * F.when(is_gram, F.coalesce("value", F.lit(0.0))).when(n.isNull(), unknown).otherwise(F.log((n - discount) / rare_tokens))
+    base = F.when(~is_gram, times * F.log((F.coalesce(n, F.lit(0)) + 1) / outcomes))
     sums = {"score": logs, "base_score": base, "n_tokens": F.lit(None), "n_known": F.when(n.isNotNull(), times)}
     joined = parts.join(seldom, "word", "left")
     totals = [F.sum(F.coalesce(F.get("own", F.lit(k)), e)).alias(name) for k, (name, e) in enumerate(sums.items())]

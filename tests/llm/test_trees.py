@@ -159,6 +159,22 @@ def test_suffix_tree_scores(spark):
     assert all(by_id[k].score > by_id[k + 20].score for k in range(20))
 
 
+def test_suffix_tree_keeps_rare_followers(spark, monkeypatch):
+    """Scores are the same whether every task holds the whole tree, a part of it or nothing."""
+    some = random.Random(6)
+    texts = spark.createDataFrame([(k, _prose(100, some)) for k in range(200)] + [(7, "the cat"), (None, None)], "doc_id long, text string").repartition(3)
+
+    def scores():
+        found = suffix_tree.score(texts, suffix_tree.fit(texts, _folder())).collect()
+        return sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score) for r in found)
+
+    whole = scores()
+    for share, bits in ((100, 27), (1, 27), (1, 10)):
+        monkeypatch.setattr(suffix_tree, "GRAM_SHARE", share)
+        monkeypatch.setattr(suffix_tree, "FILTER_BITS", bits)
+        assert [pytest.approx(row) for row in scores()] == whole
+
+
 def test_suffix_tree_without_text(spark):
     with pytest.raises(ValueError, match="no text"):
         suffix_tree.fit(spark.createDataFrame([], "text string"), _folder())
