@@ -75,6 +75,8 @@ def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
         gram, n = np.concatenate(grams), np.concatenate(counts)
+        grams.clear()
+        counts.clear()
         order = np.argsort(gram, kind="stable")
         gram, n = gram[order], n[order]
         first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]]) if len(gram) else np.zeros(0, np.int64)
@@ -195,7 +197,9 @@ def spellings(docs: DataFrame, trusted: DataFrame, keep_text: bool = True) -> Da
     out = docs.select(*rest)
     for k in range(shards):
         table = p.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == k).select("gram", F.log("p").cast("float").alias("log_p")).toArrow()
-        shard = docs.sparkSession.sparkContext.broadcast((table.column("gram").to_numpy(), table.column("log_p").to_numpy()))
+        gram, log_p = table.column("gram").to_numpy(), table.column("log_p").to_numpy()
+        order = np.argsort(gram)
+        shard = docs.sparkSession.sparkContext.broadcast((gram[order], log_p[order]))
         last = k == shards - 1
         fields = [f for f in docs.select(*rest).schema.fields if keep_text or not last or f.name != "text"]
         added = ADDED if last else {"logs": "binary"}

@@ -27,6 +27,7 @@ from eventlens.llm.arrow_text import text_bytes, text_slices, words
 
 SYMBOL_SHARE = 4000
 BUSY = 1_000_000
+_PIECE = 1 << 16  # n-grams that are hashed at a time
 _BITS = 12
 _BEGIN, _END, _RARE, _FIRST = 1, 2, 3, 4
 # Rare words are negative in the table of values, n-grams positive.
@@ -34,14 +35,21 @@ _WORD = np.int64(-(1 << 63))
 
 
 class GramTable:
-    """Looks up the logarithms of n-grams: one probe of a hash table, then binary search for the rest."""
+    """Looks up the logarithms of n-grams: one probe of a hash table, then binary search for the rest.
+
+    Arrays that are sorted by n-gram are used as they are, so a task holds a large table once.
+    """
 
     def __init__(self, gram: np.ndarray, log_p: np.ndarray):
-        order = np.argsort(gram)
-        self.gram, self.log_p = gram[order], log_p[order].astype(np.float64)
+        if (gram[1:] < gram[:-1]).any():
+            order = np.argsort(gram)
+            gram, log_p = gram[order], log_p[order]
+        self.gram, self.log_p = gram, log_p
         self.bits = max(10, int(2 * len(gram)).bit_length())
         self.slot = np.zeros(1 << self.bits, np.int32)
-        self.slot[self._hash(self.gram)] = np.arange(len(gram))
+        for first in range(0, len(gram), _PIECE):
+            some = gram[first : first + _PIECE]
+            self.slot[self._hash(some)] = np.arange(first, first + len(some))
 
     def _hash(self, gram: np.ndarray) -> np.ndarray:
         return (gram.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
@@ -53,7 +61,7 @@ class GramTable:
         missed = np.flatnonzero(self.gram[at] != gram)
         found = np.minimum(np.searchsorted(self.gram, gram[missed]), len(self.gram) - 1)
         at[missed] = found
-        out = self.log_p[at]
+        out = self.log_p[at].astype(np.float64)
         out[missed[self.gram[found] != gram[missed]]] = 0
         return out
 

@@ -181,6 +181,15 @@ def test_mix_blocks_hold_what_the_mix_takes(spark, docs, monkeypatch):
     assert {tuple(r.key): r.taken for r in mixing.taken_words(documents, blocks).collect()} == want
 
 
+def test_gram_table_holds_sorted_arrays_once():
+    gram, log_p = np.arange(5, 400_000, 3), np.linspace(-9, -1, 133_332, dtype=np.float32)
+    table = word_model.GramTable(gram, log_p)
+    assert np.shares_memory(table.gram, gram) and np.shares_memory(table.log_p, log_p)
+    order = np.random.RandomState(1).permutation(len(gram))
+    for found in (table, word_model.GramTable(gram[order], log_p[order])):
+        assert (found.logs(gram[order]) == log_p[order].astype(np.float64)).all() and not found.logs(gram + 1).any()
+
+
 def test_permutation_is_one_for_any_length(spark):
     firsts = set()
     for count in (1, 2, 7, 354, 1000):
