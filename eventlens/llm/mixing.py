@@ -4,11 +4,14 @@ Sizes are in words (runs of characters other than ASCII white space). The
 documents of a source are packed into one stream and cut into blocks of
 ``block_words``; the last one may be shorter. A source's target fixes how many
 slots it fills: whole passes over its blocks first, then part of another pass.
-Every slot draws its output shard at random, so the numbers of slots that a shard
-gets from the sources are multinomial, while each source meets its target. A keyed
-permutation of the source's block numbers, another one for each pass, says which block
-fills which slot, and slots and blocks are joined by that number. ``write_blocks``
-writes the shards with their blocks in random order, ready to be read from end to end.
+A keyed permutation of the source's block numbers, another one for each pass, says which
+block fills which slot, and slots and blocks are joined by that number.
+
+A hash of id and text deals the documents of all sources to groups, and each group has
+``GROUP_SHARDS`` output shards. A block goes to a random shard of the group in which it begins,
+and to the next one in its next pass. So each shard is a random part of the mix, and a text
+moves only once, to its group, however often it is taken. ``write_blocks`` writes the
+shards with their blocks in random order, ready to be read from end to end.
 
 Offsets inside a source come in two steps, from sums over about the square root of
 the number of documents and from running sums inside each such part, so that a
@@ -21,15 +24,21 @@ their own; an empty table gives an empty mix; other columns are ignored.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.joins import broadcast_if_small
 from eventlens.session import run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
+GROUP_SHARDS = 2
+# So many texts that blocks of another group need too are found by a broadcast; more by a shuffle of the texts.
+BROADCAST_IDS = 4_000_000
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2.0
@@ -60,6 +69,15 @@ def _kept(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _part(doc_id: Column, text_hash: Column, seed: Column, parts: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id, text_hash, seed), parts).cast("int")
+
+
+def _group(part: Column, parts: Column, groups: Column) -> Column:
+    """Parts in a row make a group."""
+    return F.floor(part.cast("long") * groups / parts)
+
+
 def source_targets(sizes: DataFrame, share: float = SHARE, most: float = MOST_REPEATS, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """Number, size and target of each source: by weight, at most ``most`` times its size, the excess shared anew.
 
@@ -92,13 +110,17 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 11,
     The first table holds ``key``, ``doc_id``, ``text_hash``, ``size``, ``source_size``,
     ``target`` and ``taken``. The second holds ``key``, ``pass``, the ``shard``, the ``place`` of
     the block in it, the word ``at`` which the document's part begins there, and the words
-    ``first`` to ``last`` of the document that the block takes.
+    ``first`` to ``last`` of the document that the block takes. Its ``layout`` is the same in all
+    rows and tells ``write_blocks`` how documents were dealt to groups.
     """
     folder = run_folder(docs.sparkSession, "mix_sources")
     sizes = _kept(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash")), f"{folder}/sizes")
-    parts = max(1, int(sizes.count() ** 0.5))
     sources = _kept(source_targets(sizes, **targets), f"{folder}/sources")
-    spread = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit(seed)), F.lit(parts)).cast("int")
+    words = sources.agg(F.sum(F.round("target"))).first()[0] or 0
+    groups = max(1, math.ceil(words / (block_words * SHARD_BLOCKS * GROUP_SHARDS)))
+    parts = max(groups, int(sizes.count() ** 0.5))
+    layout = F.struct(F.lit(seed).alias("seed"), F.lit(parts).alias("parts"), F.lit(groups).alias("groups")).alias("layout")
+    spread = _part(F.col("doc_id"), F.col("text_hash"), F.lit(seed), F.lit(parts))
     placed = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select("doc_id", "text_hash", "size", "number", spread.alias("part"))
     sums = placed.groupBy("number", "part").agg(F.sum("size").alias("part_size"))
     earlier = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,7 +135,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 11,
         .select("key", "number", "doc_id", "text_hash", "size", "begin")
     )
     packed = _kept(packed, f"{folder}/packed")
-    slots = _slots(sums, bases, sources, block_words, seed)
+    slots = _slots(sums.join(bases, ["number", "part"]), sources, _group(F.col("part"), F.lit(parts), F.lit(groups)), block_words, seed)
     n = F.lit(block_words)
     pieces = (
         packed.where("size > 0")
@@ -125,7 +147,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 11,
         pieces.join(slots, ["number", "block"])
         .withColumn("to", F.least("to", F.col("block") * n + F.col("words")))
         .where(F.col("to") > F.col("from"))
-        .select("key", "pass", "shard", "place", (F.col("from") - F.col("block") * n).alias("at"), (F.col("from") - F.col("begin")).alias("first"), (F.col("to") - F.col("begin") - 1).alias("last"))
+        .select("key", "pass", "shard", "place", (F.col("from") - F.col("block") * n).alias("at"), (F.col("from") - F.col("begin")).alias("first"), (F.col("to") - F.col("begin") - 1).alias("last"), layout)
     )
     takings = _kept(takings, f"{folder}/takings")
     taken = takings.groupBy("key").agg(F.sum(F.col("last") - F.col("first") + 1).alias("taken"))
@@ -137,8 +159,8 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 11,
     return result, takings
 
 
-def _slots(sums: DataFrame, bases: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Slots of each source: pass, output shard, the block that fills it and how many of its words count.
+def _slots(parts: DataFrame, sources: DataFrame, group: Column, block_words: int, seed: int) -> DataFrame:
+    """Slots of each source: pass, the block that fills it, its output shard and how many of its words count.
 
     A part of a source brings as many slots as whole blocks end in it, so no row
     makes all slots of a large source. The short last block has the last slot.
@@ -150,27 +172,24 @@ def _slots(sums: DataFrame, bases: DataFrame, sources: DataFrame, block_words: i
     ends = F.col("base") + F.col("part_size")
     last = F.when(ends == F.col("source_size"), blocks).otherwise(F.floor(ends / n))
     mapped = permuted(F.col("slot"), whole, F.col("number"), F.col("pass"), F.lit(seed))
-    shards = F.ceil(F.sum(total).over(Window.partitionBy()) / (n * SHARD_BLOCKS))
-    draw = F.xxhash64("number", "pass", "slot", F.lit(seed + 1))
-    # A shard has about SHARD_BLOCKS blocks, whatever the size of the corpus, so this window stays small.
-    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("number", "pass", "slot", F.lit(seed + 2)), "number", "pass", "slot")
-    return (
-        sums.join(bases, ["number", "part"])
-        .join(sources.withColumn("shards", shards), "number")
+    slots = (
+        parts.join(sources, "number")
         .where("source_size > 0 and part_size > 0")
         .withColumn("slots", F.when(last > F.floor(F.col("base") / n), F.sequence(F.floor(F.col("base") / n), last - 1)))
         .withColumn("slot", F.explode("slots"))
         .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(total / F.col("source_size")))))
         .withColumn("left", total - F.col("pass") * F.col("source_size") - F.col("slot") * n)
         .where("left > 0")
-        .select(
-            "number",
-            "pass",
-            "slot",
-            F.pmod(draw, F.col("shards")).alias("shard"),
-            F.when(F.col("slot") < whole, mapped).otherwise(F.col("slot")).alias("block"),
-            F.least("left", n).alias("words"),
-        )
+        .select("number", "pass", "slot", F.when(F.col("slot") < whole, mapped).otherwise(F.col("slot")).alias("block"), F.least("left", n).alias("words"))
+    )
+    begun = F.ceil(F.col("base") / n)
+    begins = parts.where(F.ceil(ends / n) > begun).select("number", group.alias("group"), F.explode(F.sequence(begun, F.ceil(ends / n) - 1)).alias("block"))
+    draw = F.pmod(F.xxhash64("number", "block", F.lit(seed + 1)) % GROUP_SHARDS + F.col("pass"), F.lit(GROUP_SHARDS))
+    # A shard has about SHARD_BLOCKS blocks, whatever the size of the corpus, so this window stays small.
+    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("number", "pass", "slot", F.lit(seed + 2)), "number", "pass", "slot")
+    return (
+        slots.join(begins, ["number", "block"])
+        .select("number", "pass", "slot", "block", "words", (F.col("group") * GROUP_SHARDS + draw).alias("shard"))
         .withColumn("place", F.row_number().over(in_shard))
     )
 
@@ -183,20 +202,34 @@ def write_blocks(docs: DataFrame, documents: DataFrame, takings: DataFrame, path
     in one file in the order of its places. Blocks are of equal length but for the last
     ones of a source and of its target.
     """
-    # Ids as text, with a word of their own for null, let removing repeats and the join share one shuffle of the texts.
     row_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("row_id")
-    ranges = takings.groupBy("key").agg(F.collect_list(F.struct("shard", "place", "at", "first", "last")).alias("ranges"))
-    wanted = documents.join(ranges, "key").select(row_id, "text_hash", "key", "ranges")
-    texts = docs.select(row_id, F.xxhash64("text").alias("text_hash"), "doc_id", "text").dropDuplicates(["row_id", "text_hash"])
-    joined = texts.join(wanted, ["row_id", "text_hash"])
+    seed, n_parts, groups = [F.lit(x) for x in takings.select("layout.*").first() or (0, 1, 1)]
+    ranges = (
+        takings.groupBy("key", F.floor(F.col("shard") / GROUP_SHARDS).alias("group"))
+        .agg(F.collect_list(F.struct("shard", "place", "at", "first", "last")).alias("ranges"))
+    )
+    wanted = documents.join(ranges, "key").select("group", row_id, "text_hash", F.struct("key", "doc_id", "ranges").alias("wanted"))
+    # A block that begins in one group and ends in another needs texts of both.
+    outside = wanted.where(F.col("group") != _group(F.col("wanted.key.part"), n_parts, groups))
+    guests = broadcast_if_small(outside.groupBy("row_id", "text_hash").agg(F.collect_set("group").alias("guest_of")), BROADCAST_IDS)
+    home = _group(_part(F.col("doc_id"), F.col("text_hash"), seed, n_parts), n_parts, groups)
+    texts = (
+        docs.where("text is not null").select("doc_id", row_id, F.xxhash64("text").alias("text_hash"), "text")
+        .join(guests, ["row_id", "text_hash"], "left")
+        .select(F.explode(F.concat(F.array(home), F.coalesce("guest_of", F.array().cast("array<bigint>")))).alias("group"), "row_id", "text_hash", "text")
+    )
+    # Texts and what is wanted of them meet in their group, which also holds all of its blocks: one shuffle does for both.
+    met = texts.unionByName(wanted, allowMissingColumns=True).repartition("group")
+    same = Window.partitionBy("group", "row_id", "text_hash").orderBy(F.col("wanted").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    joined = met.withColumn("text", F.last("text", ignorenulls=True).over(same)).where("wanted is not null").select("group", "wanted.*", "text")
     # The words are found once for each document, before its ranges are unfolded.
-    words = joined.select("key", "doc_id", "ranges", F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)).alias("words"))
-    cut = words.select("key", "doc_id", "words", F.explode("ranges").alias("r")).select(
-        "r.shard", "r.place", "r.at", "key", "doc_id", "r.first", "r.last",
+    words = joined.select("group", "key", "doc_id", "ranges", F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)).alias("words"))
+    cut = words.select("group", "key", "doc_id", "words", F.explode("ranges").alias("r")).select(
+        "group", "r.shard", "r.place", "r.at", "key", "doc_id", "r.first", "r.last",
         F.array_join(F.slice("words", (F.col("r.first") + 1).cast("int"), (F.col("r.last") - F.col("r.first") + 1).cast("int")), "").alias("text"),
     )
     parts = F.sort_array(F.collect_list(F.struct("at", "key", "doc_id", "first", "last", "text")))
-    blocks = cut.repartition("shard").groupBy("shard", "place").agg(parts.alias("parts")).select(
+    blocks = cut.groupBy("group", "shard", "place").agg(parts.alias("parts")).select(
         "shard", "place", F.array_join("parts.text", "\n").alias("text"),
         F.transform("parts", lambda p: F.struct(p["key"].alias("key"), p["doc_id"].alias("doc_id"), p["first"].alias("first"), p["last"].alias("last"))).alias("parts"),
     )

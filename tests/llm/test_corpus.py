@@ -181,6 +181,20 @@ def test_mix_blocks_hold_what_the_mix_takes(spark, docs, monkeypatch):
     assert {tuple(r.key): r.taken for r in mixing.taken_words(documents, blocks).collect()} == want
 
 
+def test_mix_takes_each_text_to_one_group_of_shards(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 64)
+    documents, takings = mixing.mix_sources(docs, block_words=64)
+    groups, shards = {}, {}
+    for r in takings.collect():
+        groups.setdefault(tuple(r.key), set()).add(r.shard // mixing.GROUP_SHARDS)
+        shards.setdefault((tuple(r.key), r.first), []).append(r.shard)
+    n_groups = len(set().union(*groups.values()))
+    # Only a text that lies across the border of two groups is needed in both.
+    assert n_groups > 2 and sum(len(g) > 1 for g in groups.values()) < n_groups * documents.select("key.number").distinct().count()
+    repeated = [s for s in shards.values() if len(s) > 1]
+    assert repeated and all(len(set(s)) == len(s) for s in repeated)
+
+
 def test_gram_table_holds_sorted_arrays_once():
     gram, log_p = np.arange(5, 400_000, 3), np.linspace(-9, -1, 133_332, dtype=np.float32)
     table = word_model.GramTable(gram, log_p)
