@@ -12,11 +12,14 @@ hash; an empty table gives an empty file set. Other columns are not stored.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from eventlens.llm.arrow_text import gather, text_bytes, text_slices
 
 STRIPE_BYTES = 16 << 20
 FILE_TEXT_BYTES = 32 << 20
-CACHED_PIECES = 700_000
+CACHED_PIECES = 400_000
 ENCODED_AT_ONCE = 4 << 20
 FILE_SCHEMA = "doc_id long, file_part int, start_in_part long, n_tokens long, ids array<int>"
 
@@ -35,7 +38,7 @@ class PieceEncoder:
 
     Byte-level BPE splits a text into pretokens first. Texts are cut where one
     surely begins, each distinct piece is encoded once, and the ids of a text are
-    those of its pieces.
+    those of its pieces. When too many pieces are known, those met only once go.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -43,27 +46,39 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._forget()
+        # A normalizer, or an added token that is a word, is known to the whole tokenizer only.
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._plain = self._tokenizer.normalizer is None and not any(map(_ONE_WORD, added))
+        # How the vocabulary spells the bytes of a letter or space.
+        self._spelling = {ord(c): self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in " " + _LATIN} if self._plain else {}
+        self._known = pa.array([], pa.large_string())
+        self._length, self._ids, self._met_again = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool)
+
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece; one word is one pretoken, so it goes straight to the BPE model."""
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        ids = [[t.id for t in merge(p.translate(spelling))] if self._plain and _ONE_WORD(p) else None for p in pieces]
+        rest = [k for k, found in enumerate(ids) if found is None]
+        for k, e in zip(rest, self._tokenizer.encode_batch_fast([pieces[k] for k in rest], add_special_tokens=False), strict=True):
+            ids[k] = e.ids
+        return ids
+
+    def _learn(self, pieces: pa.Array) -> None:
+        encoded = self._encode_pieces(pieces.to_pylist())
+        length = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self._known = pa.concat_arrays([self._known, pieces])
+        self._length = np.r_[self._length, length]
+        self._ids = np.r_[self._ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(length.sum()))]
+        self._met_again = np.r_[self._met_again, np.zeros(len(pieces), bool)]
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._start, self._length = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
-        self._ids, self._used = np.zeros(1 << 18, np.int32), 0
-
-    def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        length = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(length.sum()))
-        first = len(self._known)
-        while first + len(pieces) > len(self._start):
-            self._start, self._length = np.resize(self._start, 2 * len(self._start)), np.resize(self._length, 2 * len(self._length))
-        while self._used + len(flat) > len(self._ids):
-            self._ids = np.resize(self._ids, 2 * len(self._ids))
-        self._start[first : first + len(pieces)] = self._used + np.cumsum(length) - length
-        self._length[first : first + len(pieces)] = length
-        self._ids[self._used : self._used + len(flat)] = flat
-        self._used += len(flat)
-        self._known.update(zip(pieces, range(first, first + len(pieces)), strict=True))
+        """Keep the pieces met again since the last time, or none if they alone take half of the room."""
+        keep = self._met_again
+        if 2 * np.count_nonzero(keep) > CACHED_PIECES:
+            keep = np.zeros(len(keep), bool)
+        self._ids = self._ids[np.repeat(keep, self._length)]
+        self._known, self._length = self._known.filter(pa.array(keep)), self._length[keep]
+        self._met_again = np.zeros(len(self._length), bool)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows, one after another, and the number of ids in each row."""
@@ -76,14 +91,16 @@ class PieceEncoder:
         ).dictionary_encode()
         if len(self._known) > CACHED_PIECES:
             self._forget()
-        distinct = pieces.dictionary.to_pylist()
-        new = [p for p in distinct if p not in self._known]
-        if new:
-            self._learn(new)
-        known = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))
-        number = known[pieces.indices.to_numpy(zero_copy_only=False)]
-        length = self._length[number].astype(np.int64)
-        ids = self._ids[gather(self._start[number], length)]
+        found = pc.index_in(pieces.dictionary, value_set=self._known)
+        known = found.fill_null(-1).to_numpy()
+        self._met_again[known[known >= 0]] = True
+        if found.null_count:
+            known = known.copy()
+            known[known < 0] = len(self._known) + np.arange(found.null_count)
+            self._learn(pieces.dictionary.filter(found.is_null()))
+        number = known[pieces.indices.to_numpy()]
+        length = self._length[number]
+        ids = self._ids[gather((np.cumsum(self._length) - self._length)[number], length)]
         before = np.r_[0, np.cumsum(length)]
         bounds = before[np.searchsorted(starts, offsets)]
         return ids, np.diff(bounds)
@@ -96,24 +113,37 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     ASCII letter, a line break after any visible ASCII character, and an ASCII
     letter after such a line break.
     """
-    before = np.r_[np.uint8(0), data[:-1]]
-    lead = np.r_[np.zeros(2, np.uint8), data[:-2]][: len(data)]
-    letter = _LETTER[before]
-    seen = (before > 32) & (before < 127)
-    cut = (data == 32) & (seen | ((before >= 128) & (lead > 0xC2) & (lead < 0xE0)))
-    cut |= letter & _SIGN[data]
-    cut |= seen & (data == 10)
-    cut |= (before == 10) & (lead > 32) & (lead < 127) & _LETTER[data]
+    pair = data.astype(np.uint16)
+    pair[1:] |= pair[:-1] << 8
+    kind = _CUTS[pair]
+    cut = kind == _SURE
+    at = np.flatnonzero(kind > _SURE)
+    at = at[at > 1]
+    lead = data[at - 2]
+    cut[at] = np.where(kind[at] == _AFTER_TWO_BYTES, (lead > 0xC2) & (lead < 0xE0), (lead > 32) & (lead < 127))
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
 
-_LETTER = np.zeros(256, bool)
-_LETTER[65:91] = _LETTER[97:123] = True
-_SIGN = np.zeros(256, bool)
-_SIGN[33:48] = _SIGN[58:65] = _SIGN[91:97] = _SIGN[123:127] = True
-# Added tokens are matched before pretokens are; their text stays in one piece.
-_SIGN[[60, 62, 124]] = False
+def _cuts() -> np.ndarray:
+    """For each byte and the one before it: whether a pretoken begins there, or what the byte before both decides."""
+    letter, sign, seen = np.zeros((3, 256), bool)
+    letter[65:91] = letter[97:123] = True
+    sign[33:48] = sign[58:65] = sign[91:97] = sign[123:127] = True
+    # Added tokens are matched before pretokens are; their text stays in one piece.
+    sign[[60, 62, 124]] = False
+    seen[33:127] = True
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_(letter, sign)] = cuts[seen, 32] = cuts[seen, 10] = _SURE
+    cuts[128:, 32] = _AFTER_TWO_BYTES
+    cuts[10, letter] = _AFTER_SEEN
+    return cuts.ravel()
+
+
+_SURE, _AFTER_TWO_BYTES, _AFTER_SEEN = 1, 2, 3
+_CUTS = _cuts()
+_LATIN = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
+_ONE_WORD = re.compile(f" ?[{_LATIN}]+").fullmatch
 
 
 _encoders: dict[str, PieceEncoder] = {}

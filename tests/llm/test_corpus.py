@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,30 @@ def test_token_files_equal_whole_text_encoding(spark, docs, empty):
     assert token_files.read_token_files(spark, path).count() == 0
 
 
+def test_pieces_equal_whole_text_encoding():
+    from tokenizers import Tokenizer
+
+    tokenizer, encoder, some = Tokenizer.from_file(jobs.tokenizer_file()), token_files.PieceEncoder(jobs.tokenizer_file()), random.Random(3)
+    parts = [*"aZé×ªßɏɐжا漢е\u0301'’.,<|>_-#09\t\n\r\0\u00a0\u2003😀", " ", " ", "  ", "'s", "'ll", " the", "Größe", "<|endoftext|>", "\n\n"]
+    texts = ["".join(some.choices(parts, k=some.randint(0, 30))) for _ in range(5000)]
+    ids, length = encoder.encode(pa.array(texts))
+    want = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(length)[:-1])] == want
+
+
+def test_pieces_in_use_stay_known(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 60)
+    encoder, learned = token_files.PieceEncoder(jobs.tokenizer_file()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (learned.append(len(pieces)), learn(pieces)))
+    common = "".join(f" {a}{b}" for a in "bdfg" for b in "aeiou")
+    for k in range(10):
+        rare = "".join(f" {chr(97 + k)}{chr(97 + n)}zq" for n in range(20))
+        ids, length = encoder.encode(pa.array([common + rare]))
+        assert ids.tolist() == encoder._tokenizer.encode(common + rare, add_special_tokens=False).ids
+    assert sum(learned) == 20 + 10 * 20
+
+
 def test_passages_equal_brute_force(spark, docs, empty):
     text = {r.doc_id: r.text for r in docs.collect()}
     piece = lambda k, a, b: " ".join(text[k].split(" ")[a:b]).upper().replace("É", "é")
